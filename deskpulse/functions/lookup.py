@@ -33,30 +33,32 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> Dat
 
 
 def left_lookup(left: DataFrame, key: str, right: DataFrame, right_key: str,
-                columns: dict[str, str]) -> DataFrame:
+                columns: dict[str, str], salt_by: list[str] | None = None) -> DataFrame:
     """Left-join ``right``'s ``columns`` (source -> output name) onto ``left`` by key.
 
-    ``right_key`` must be unique in ``right``. NULL keys match nothing and are
-    spread over ``NULL_KEY_SALTS`` partitions instead of one.
+    ``right_key`` must be unique in ``right``. Rows with a NULL key match
+    nothing; their salt (a hash of ``salt_by``, default all columns, computed
+    only for those rows) spreads them over ``NULL_KEY_SALTS`` partitions.
     """
-    salt = F.when(F.col(key).isNull(), F.lit(1) + F.pmod(F.xxhash64(*left.columns),
-                                                          F.lit(NULL_KEY_SALTS))).otherwise(0)
-    tagged = left.withColumn("_lk_key", F.coalesce(F.col(key).cast("long"), F.lit(0))) \
-        .withColumn("_lk_salt", salt)
+    basis = [F.col(c) for c in (salt_by or left.columns)]
+    salt = F.when(F.col(key).isNull(), F.lit(1) + F.pmod(F.xxhash64(*basis), F.lit(NULL_KEY_SALTS))) \
+        .otherwise(F.lit(0))
+    tagged = left.withColumn("_lk_salt", salt)
     side = right.select(
-        F.col(right_key).cast("long").alias("_lk_key"),
-        F.lit(0).alias("_lk_salt"),
+        F.col(right_key).alias("_lk_key"),
+        F.lit(0).alias("_lk_rsalt"),
         *[F.col(src).alias(dst) for src, dst in columns.items()],
     ).where(F.col("_lk_key").isNotNull())
-    return tagged.join(side, ["_lk_key", "_lk_salt"], "left").drop("_lk_key", "_lk_salt")
+    cond = (tagged[key] == side["_lk_key"]) & (tagged["_lk_salt"] == side["_lk_rsalt"])
+    return tagged.join(side, cond, "left").drop("_lk_key", "_lk_salt", "_lk_rsalt")
 
 
 def key_exists(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str,
-               flag: str) -> DataFrame:
+               flag: str, salt_by: list[str] | None = None) -> DataFrame:
     """Add boolean ``flag``: the key is not NULL and occurs in ``lookup``."""
     side = lookup.select(F.col(lookup_key).alias("_ke")).where(F.col("_ke").isNotNull()) \
         .distinct().withColumn(flag, F.lit(True))
-    return left_lookup(df, key, side, "_ke", {flag: flag}) \
+    return left_lookup(df, key, side, "_ke", {flag: flag}, salt_by) \
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

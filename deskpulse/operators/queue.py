@@ -58,7 +58,7 @@ def with_names(tickets: DataFrame, users: DataFrame) -> DataFrame:
     """customer_name (inner: unknown customers drop out) and agent_name (NULL if unassigned or unknown)."""
     customers = users.select(F.col("id").alias("_cid"), F.col("username").alias("customer_name"))
     named = tickets.join(customers, tickets["customer_id"] == customers["_cid"], "inner").drop("_cid")
-    return left_lookup(named, "agent_id", users, "id", {"username": "agent_name"})
+    return left_lookup(named, "agent_id", users, "id", {"username": "agent_name"}, salt_by=["id"])
 
 
 def enrich_tickets(tickets: DataFrame, users: DataFrame, categories: DataFrame,
@@ -99,7 +99,7 @@ def reassignment_candidates(tickets: DataFrame, users: DataFrame) -> DataFrame:
     """Tickets not yet resolved or closed (NULL status excluded) with their agent's name."""
     open_ones = tickets.where(F.col("status").isNotNull() & ~F.col("status").isin(TERMINAL_STATUSES))
     return left_lookup(open_ones.select("id", "title", "agent_id"), "agent_id", users, "id",
-                       {"username": "agent_name"}).select("id", "title", "agent_name")
+                       {"username": "agent_name"}, salt_by=["id"]).select("id", "title", "agent_name")
 
 
 def customer_queue(tickets: DataFrame, users: DataFrame, customer_id: int) -> DataFrame:
