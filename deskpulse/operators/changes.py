@@ -80,11 +80,14 @@ class ChangeResult:
 
 
 def check_changes(tickets: DataFrame, changes: DataFrame, users: DataFrame,
-                  categories: DataFrame, priorities: DataFrame) -> DataFrame:
+                  categories: DataFrame, priorities: DataFrame,
+                  deleted_before: DataFrame | None = None) -> DataFrame:
     """Every distinct change with the patch flags, ``accepted`` and the first failing ``reason``.
 
     Also carries the ticket's snapshot status and agent (``snap_status``,
-    ``snap_agent_id``) for the notification rules.
+    ``snap_agent_id``) for the notification rules. ``deleted_before`` lists
+    ticket ids (column ``ticket_id``) removed by earlier batches; their
+    changes are rejected as ``deleted_ticket``.
     """
     c = distinct_changes(changes)
     c = c.withColumns({f"sets_{f}": _sets(f) for f in PATCH_FIELDS})
@@ -102,11 +105,18 @@ def check_changes(tickets: DataFrame, changes: DataFrame, users: DataFrame,
                             F.col("customer_id").alias("snap_customer_id"),
                             F.lit(True).alias("ticket_known"))
              .join(first_delete, "ticket_id", "left"))
+    if deleted_before is not None:
+        gone = deleted_before.select("ticket_id").distinct().withColumn("_gone", F.lit(True))
+        facts = facts.join(gone, "ticket_id", "full_outer")
+    else:
+        facts = facts.withColumn("_gone", F.lit(None).cast("boolean"))
     c = c.join(facts, "ticket_id", "left")
+    gone_before = F.coalesce(F.col("_gone"), F.lit(False))
 
     status_ok = ~F.col("sets_status") | F.col("status").isNull() | F.col("status").isin(TICKET_STATUSES)
-    reason = (F.when(~F.coalesce(F.col("ticket_known"), F.lit(False)), "unknown_ticket")
-              .when(F.coalesce(F.col("first_delete") < change_order(), F.lit(False)), "deleted_ticket")
+    reason = (F.when(~F.coalesce(F.col("ticket_known"), F.lit(False)) & ~gone_before, "unknown_ticket")
+              .when(gone_before | F.coalesce(F.col("first_delete") < change_order(), F.lit(False)),
+                    "deleted_ticket")
               .when(~F.coalesce(F.col("op").isin(list(TICKET_OPS)), F.lit(False)), "unknown_op")
               .when(~F.coalesce(status_ok, F.lit(False)), "invalid_status")
               .when(F.col("sets_agent_id") & F.col("agent_id").isNotNull() & ~F.col("agent_known"),
@@ -114,7 +124,7 @@ def check_changes(tickets: DataFrame, changes: DataFrame, users: DataFrame,
               .when(F.col("sets_category") & ~F.col("category_known"), "invalid_category")
               .when(F.col("sets_priority") & ~F.col("priority_known"), "invalid_priority"))
     return c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()) \
-        .drop("first_delete", "ticket_known", "agent_known", "category_known", "priority_known")
+        .drop("first_delete", "ticket_known", "agent_known", "category_known", "priority_known", "_gone")
 
 
 def _last_set(field: str) -> Column:

@@ -60,13 +60,16 @@ def high_water_mark(df: DataFrame, col: str = "id") -> int:
 def new_tickets_from(accepted: DataFrame, id_base: int) -> DataFrame:
     """Accepted submissions as Open, unassigned tickets with ids above ``id_base``.
 
-    The id is the high-water mark plus the submission's offset in seq, so ids
-    are distinct without any global numbering; gaps are allowed.
+    The id is the high-water mark plus one plus the submission's seq, so ids
+    are distinct without any global numbering, and a stream that sees the
+    submissions in several batches gives every ticket the same id as one
+    batch run would. Gaps are allowed; a negative seq is refused.
     """
-    first_seq = accepted.agg(F.min("seq")).first()[0]
-    offset = F.col("seq") - F.lit(first_seq if first_seq is not None else 0)
+    seq = F.col("seq")
+    new_id = F.when(seq >= 0, F.lit(id_base + 1) + seq).otherwise(
+        F.raise_error(F.lit("submission seq must not be negative")))
     return accepted.select(
-        "seq", (F.lit(id_base + 1) + offset).cast("long").alias("id"), "title", "description",
+        "seq", new_id.cast("long").alias("id"), "title", "description",
         "customer_id", "category", "priority", F.lit("Open").alias("status"),
         F.lit(None).cast("long").alias("agent_id"), F.col("submitted_at").alias("created_at"),
         F.col("submitted_at").alias("updated_at"), F.lit(None).cast("timestamp_ntz").alias("resolved_at"))

@@ -162,9 +162,8 @@ def load_and_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = intake.high_water_mark(t.tickets)
     subs = intake.distinct_submissions(t.new_tickets).select("seq", "description", "category",
                                                               "priority", "submitted_at")
-    first_seq = loaded.agg(F.min("seq")).first()[0] or 0
     rows = loaded.join(subs, "seq", "left").select(
-        (F.lit(base + 1) + F.col("seq") - F.lit(first_seq)).cast("long").alias("id"), "title",
+        (F.lit(base + 1) + F.col("seq")).cast("long").alias("id"), "title",
         "description", "category", "priority", F.lit("Open").alias("status"), "customer_id", "agent_id",
         F.col("submitted_at").alias("created_at"), F.col("submitted_at").alias("updated_at"),
         F.lit(None).cast("timestamp_ntz").alias("resolved_at"))
