@@ -1,4 +1,4 @@
-"""The value most recently set before (or at) each row of a per-key sequence.
+"""The values most recently set before (or at) each row of a per-key sequence.
 
 "The ticket's agent just before this change" is a running ``last`` over each
 ticket's changes in time order. A plain window partitioned by ticket puts all
@@ -6,45 +6,71 @@ changes of one busy ticket into a single task. Here the sequence is cut into
 chunks of one key and one minute of ``changed_at``:
 
 1. inside each chunk a window gives the last value set earlier in the chunk;
-2. one summary row per chunk (a partial aggregate) holds the chunk's last set
-   value, and a window over the summaries of one key carries it forward into
-   later chunks. A key has at most one summary row per minute spanned by the
-   feed, so this window stays small however hot the key is;
+2. one summary row per chunk (an aggregate over the same partitioning) holds
+   the chunk's last set value, and a window over the summaries of one key
+   carries it forward into later chunks. A key has at most one summary row
+   per minute spanned by the feed, so this window stays small however hot
+   the key is;
 3. the carried value fills rows whose own chunk had nothing earlier.
 
-Both windows are partitioned on (key, chunk) or run over the small summary,
-so no task holds a whole busy key.
+Several tracked values share the same windows, aggregate and join, so the
+whole computation costs one shuffle of the rows, one of the summaries and
+one join back, and no task holds a whole busy key.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+@dataclass
+class Tracked:
+    """One tracked value: rows where ``sets`` holds set it to ``value``; result goes to ``out``.
+
+    ``out`` is ``struct(v)`` of the last setting row (NULL if none), so a value
+    set to NULL stays apart from "never set". With ``inclusive`` the row
+    itself counts.
+    """
+
+    sets: Column
+    value: Column
+    out: str
+    inclusive: bool = False
+
+
 def minute_chunk(ts: Column) -> Column:
     return F.date_trunc("minute", ts)
 
 
+def with_previous_values(df: DataFrame, key: str, order: Column, chunk: Column,
+                         tracked: list[Tracked]) -> DataFrame:
+    """Add one column per ``Tracked`` entry; ``chunk`` must not decrease along ``order``."""
+    d = df.withColumn("_sq_o", order).withColumn("_sq_c", chunk)
+    for i, t in enumerate(tracked):
+        d = d.withColumn(f"_sq_v{i}", F.when(t.sets, F.struct(t.value.alias("v"))))
+    within = Window.partitionBy(key, "_sq_c").orderBy("_sq_o")
+    d = d.select("*", *[
+        F.last(f"_sq_v{i}", ignorenulls=True).over(
+            within.rowsBetween(Window.unboundedPreceding, 0 if t.inclusive else -1)).alias(f"_sq_in{i}")
+        for i, t in enumerate(tracked)])
+    summary = d.groupBy(key, "_sq_c").agg(*[
+        F.max_by(f"_sq_v{i}", F.when(F.col(f"_sq_v{i}").isNotNull(), F.col("_sq_o"))).alias(f"_sq_l{i}")
+        for i in range(len(tracked))])
+    earlier = Window.partitionBy(key).orderBy("_sq_c").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(key, "_sq_c", *[
+        F.last(f"_sq_l{i}", ignorenulls=True).over(earlier).alias(f"_sq_k{i}")
+        for i in range(len(tracked))])
+    d = d.join(carry, [key, "_sq_c"], "left")
+    d = d.withColumns({t.out: F.coalesce(F.col(f"_sq_in{i}"), F.col(f"_sq_k{i}"))
+                       for i, t in enumerate(tracked)})
+    helpers = ["_sq_o", "_sq_c"] + [f"_sq_{p}{i}" for i in range(len(tracked)) for p in ("v", "in", "k")]
+    return d.drop(*helpers)
+
+
 def with_previous_value(df: DataFrame, key: str, order: Column, chunk: Column, sets: Column,
                         value: Column, out: str, inclusive: bool = False) -> DataFrame:
-    """Add ``out``: ``struct(v)`` of the last row (same key, by ``order``) where ``sets`` holds.
-
-    With ``inclusive`` the row itself counts. NULL when no such row exists, so
-    a set-to-NULL value (``struct(v=NULL)``) stays apart from "never set".
-    ``chunk`` must not decrease along ``order`` within a key.
-    """
-    d = (df.withColumn("_sq_o", order).withColumn("_sq_c", chunk)
-         .withColumn("_sq_v", F.when(sets, F.struct(value.alias("v")))))
-    upto = 0 if inclusive else -1
-    inside = Window.partitionBy(key, "_sq_c").orderBy("_sq_o").rowsBetween(
-        Window.unboundedPreceding, upto)
-    d = d.withColumn("_sq_in", F.last("_sq_v", ignorenulls=True).over(inside))
-    summary = d.groupBy(key, "_sq_c").agg(
-        F.max_by("_sq_v", F.when(F.col("_sq_v").isNotNull(), F.col("_sq_o"))).alias("_sq_last"))
-    earlier = Window.partitionBy(key).orderBy("_sq_c").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(key, "_sq_c",
-                           F.last("_sq_last", ignorenulls=True).over(earlier).alias("_sq_carry"))
-    return (d.join(carry, [key, "_sq_c"], "left")
-            .withColumn(out, F.coalesce(F.col("_sq_in"), F.col("_sq_carry")))
-            .drop("_sq_o", "_sq_c", "_sq_v", "_sq_in", "_sq_carry"))
+    """Single-value form of :func:`with_previous_values`."""
+    return with_previous_values(df, key, order, chunk, [Tracked(sets, value, out, inclusive)])

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.lookup import broadcast_if_small, key_exists, left_lookup
-from deskpulse.functions.sequence import minute_chunk, with_previous_value
+from deskpulse.functions.sequence import Tracked, minute_chunk, with_previous_values
 from deskpulse.functions.text import shown
 from deskpulse.schemas import TERMINAL_STATUSES, TICKET_COLUMNS, TICKET_STATUSES
 
@@ -43,9 +43,13 @@ def change_order(prefix: str = "") -> Column:
     return F.struct(F.col(f"{prefix}changed_at").alias("at"), F.col(f"{prefix}change_id").alias("id"))
 
 
-def distinct_changes(changes: DataFrame, key: str = "change_id") -> DataFrame:
-    """Replayed deliveries repeat whole rows under one id; keep one of each."""
-    return changes.dropDuplicates([key])
+def distinct_changes(changes: DataFrame) -> DataFrame:
+    """Replayed deliveries repeat whole rows under one change_id; keep one of each.
+
+    The rows are exact copies, so a plain ``distinct`` (a hash aggregate with
+    map-side pre-aggregation) removes them.
+    """
+    return changes.distinct()
 
 
 def _sets(field: str) -> Column:
@@ -96,7 +100,8 @@ def check_changes(tickets: DataFrame, changes: DataFrame, users: DataFrame,
                    "category_known")
     c = _name_flag(c, "priority", priorities, "priority_known")
 
-    first_delete = (c.where(F.col("op") == "delete").groupBy("ticket_id")
+    # min ignores replayed copies, so the raw delete rows suffice.
+    first_delete = (changes.where(F.col("op") == "delete").groupBy("ticket_id")
                     .agg(F.min(change_order()).alias("first_delete")))
     facts = (tickets.select(F.col("id").alias("ticket_id"), F.col("status").alias("snap_status"),
                             F.col("agent_id").alias("snap_agent_id"),
@@ -183,30 +188,31 @@ def change_audit_rows(accepted: DataFrame) -> DataFrame:
 EVENT_COLUMNS = ["event", "source_id", "ticket_id", "event_at"]
 
 
-def with_state_before(accepted: DataFrame) -> DataFrame:
-    """Add ``agent_before`` and ``status_before``: the ticket's values just before each change."""
-    d = with_previous_value(accepted, "ticket_id", change_order(), minute_chunk(F.col("changed_at")),
-                            F.col("sets_agent_id"), F.col("agent_id"), "_prev_agent")
-    d = with_previous_value(d, "ticket_id", change_order(), minute_chunk(F.col("changed_at")),
-                            F.col("sets_status") & (F.col("op") == "update"), F.col("status"),
-                            "_prev_status")
+def _with_states(d: DataFrame) -> DataFrame:
+    """Agent and status just before each change, and priority just after it (one shared scan)."""
+    d = with_previous_values(d, "ticket_id", change_order(), minute_chunk(F.col("changed_at")), [
+        Tracked(F.col("sets_agent_id"), F.col("agent_id"), "_prev_agent"),
+        Tracked(F.col("sets_status"), F.col("status"), "_prev_status"),
+        Tracked(F.col("sets_priority"), F.col("priority"), "_prio_after", inclusive=True),
+    ])
     return d.withColumns({
         "agent_before": F.when(F.col("_prev_agent").isNotNull(), F.col("_prev_agent.v"))
         .otherwise(F.col("snap_agent_id")),
         "status_before": F.when(F.col("_prev_status").isNotNull(), F.col("_prev_status.v"))
         .otherwise(F.col("snap_status")),
-    }).drop("_prev_agent", "_prev_status")
+        "priority_after": F.when(F.col("_prio_after").isNotNull(), F.col("_prio_after.v"))
+        .otherwise(F.col("snap_priority")),
+    }).drop("_prev_agent", "_prev_status", "_prio_after")
 
 
 def change_event_context(accepted: DataFrame) -> DataFrame:
     """assigned and resolved events with the ticket as it stands right after the firing change.
 
     Besides the event columns: title, customer_id, agent_id (the agent just
-    set) and priority (after the change).
+    set) and priority (after the change). Deletes end a ticket's sequence and
+    set none of the tracked fields, so only updates and reassignments are scanned.
     """
-    d = with_state_before(accepted.where(F.col("op").isin("update", "reassign")))
-    d = with_previous_value(d, "ticket_id", change_order(), minute_chunk(F.col("changed_at")),
-                            F.col("sets_priority"), F.col("priority"), "_prio_after", inclusive=True)
+    d = _with_states(accepted.where(F.col("op").isin("update", "reassign")))
     op = F.col("op")
     assigned = F.col("agent_id").isNotNull() & (
         (op == "reassign")
@@ -214,12 +220,10 @@ def change_event_context(accepted: DataFrame) -> DataFrame:
     resolved = ((op == "update") & F.col("sets_status") & (F.col("status") == "Resolved")
                 & ~F.coalesce(F.col("status_before") == "Resolved", F.lit(False)))
     kinds = F.array(F.when(assigned, F.lit("assigned")), F.when(resolved, F.lit("resolved")))
-    priority_after = F.when(F.col("_prio_after").isNotNull(), F.col("_prio_after.v")) \
-        .otherwise(F.col("snap_priority"))
     return (d.select(F.explode(kinds).alias("event"), F.col("change_id").alias("source_id"),
                      "ticket_id", F.col("changed_at").alias("event_at"),
                      F.col("snap_title").alias("title"), F.col("snap_customer_id").alias("customer_id"),
-                     "agent_id", priority_after.alias("priority"))
+                     "agent_id", F.col("priority_after").alias("priority"))
             .where(F.col("event").isNotNull()))
 
 
