@@ -36,6 +36,13 @@ def _split_feed(spark, src, dst, cuts):
     return parts
 
 
+def _arrive(src, target, order):
+    """Copy a file into the stream folder; the file source takes files in modification-time order."""
+    shutil.copy(src, target)
+    stamp = 1_700_000_000 + order * 60
+    os.utime(target, (stamp, stamp))
+
+
 def _place(parts, dst, upto):
     os.makedirs(f"{dst}/ticket_changes.parquet", exist_ok=True)
     for i, path in enumerate(parts[:upto]):
@@ -43,7 +50,7 @@ def _place(parts, dst, upto):
             if f.endswith(".parquet"):
                 target = f"{dst}/ticket_changes.parquet/slice-{i}-{f}"
                 if not os.path.exists(target):
-                    shutil.copy(f"{path}/{f}", target)
+                    _arrive(f"{path}/{f}", target, i)
 
 
 def test_stream_equals_batch_with_restart(spark, small_dir, scratch_dir):
@@ -54,8 +61,8 @@ def test_stream_equals_batch_with_restart(spark, small_dir, scratch_dir):
     tables = load_tables(spark, data)
     run_ticket_stream(tables, f"{scratch_dir}/state", f"{scratch_dir}/ck", max_files_per_trigger=1)
     _place(parts, data, len(parts))
-    shutil.copy(next(f"{parts[0]}/{f}" for f in os.listdir(parts[0]) if f.endswith(".parquet")),
-                f"{data}/ticket_changes.parquet/replay-0.parquet")
+    _arrive(next(f"{parts[0]}/{f}" for f in os.listdir(parts[0]) if f.endswith(".parquet")),
+            f"{data}/ticket_changes.parquet/replay-0.parquet", len(parts))
     job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/state", f"{scratch_dir}/ck",
                             max_files_per_trigger=1)
     assert len(job.state.commits()) >= 4
