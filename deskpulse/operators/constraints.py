@@ -55,16 +55,17 @@ def table_violations(tables: dict[str, DataFrame], table: str) -> list[DataFrame
     """Violations of one table's own rules (not-null, unique, allowed values, references)."""
     df = tables[table]
     out = []
-    nulls = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL[table]]
+    # Row-local rules (not-null and allowed values) in one pass over the table.
+    local = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL[table]]
+    local += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(allowed), F.lit(f"check:{c}"))
+              for c, allowed in CHECKS.get(table, {}).items()]
     out.append(df.select(F.lit(table).alias("table_name"),
                          F.col(KEY_COLUMNS[table]).cast("string").alias("row_key"),
-                         F.explode(F.array(*nulls)).alias("rule")).where(F.col("rule").isNotNull()))
+                         F.explode(F.array(*local)).alias("rule")).where(F.col("rule").isNotNull()))
     for c in UNIQUE[table]:
         dup = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")) \
             .where(F.col("_n") > 1).select(c)
         out.append(_rows(df.join(dup, c, "left_semi"), table, F.lit(True), f"unique:{c}"))
-    for c, allowed in CHECKS.get(table, {}).items():
-        out.append(_rows(df, table, F.col(c).isNotNull() & ~F.col(c).isin(allowed), f"check:{c}"))
     for src, col, dst, dst_col in REFERENCES:
         if src != table:
             continue
@@ -103,3 +104,28 @@ def ticket_quarantine_reason(tickets: DataFrame, users: DataFrame) -> DataFrame:
               .when(~F.col("_cust_ok"), "customer_unknown")
               .when(F.col("agent_id").isNotNull() & ~F.col("_agent_ok"), "agent_unknown"))
     return t.withColumn("reason", reason).drop("_repeated", "_cust_ok", "_agent_ok")
+
+
+def _audit_sql() -> str:
+    parts = []
+    for table, key in KEY_COLUMNS.items():
+        rk = f"CAST({key} AS VARCHAR)"
+        for c in NOT_NULL[table]:
+            parts.append(f"SELECT '{table}' AS table_name, {rk} AS row_key, 'not_null:{c}' AS rule "
+                         f"FROM {table} WHERE {c} IS NULL")
+        for c in UNIQUE[table]:
+            parts.append(f"SELECT '{table}', {rk}, 'unique:{c}' FROM {table} WHERE {c} IN "
+                         f"(SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)")
+        for c, allowed in CHECKS.get(table, {}).items():
+            values = ", ".join(f"'{v}'" for v in allowed)
+            parts.append(f"SELECT '{table}', {rk}, 'check:{c}' FROM {table} "
+                         f"WHERE {c} IS NOT NULL AND {c} NOT IN ({values})")
+    for src, col, dst, dst_col in REFERENCES:
+        rk = f"CAST({KEY_COLUMNS[src]} AS VARCHAR)"
+        parts.append(f"SELECT '{src}', {rk}, 'fk:{col}' FROM {src} WHERE {col} IS NOT NULL AND {col} NOT IN "
+                     f"(SELECT {dst_col} FROM {dst} WHERE {dst_col} IS NOT NULL)")
+    return "\nUNION\n".join(parts)
+
+
+# DuckDB statement of the same rules, one SELECT per rule, for the tests.
+CONSTRAINT_AUDIT_SQL = _audit_sql()

@@ -162,6 +162,8 @@ def distinct_action_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return directory.distinct_action_types(load_tables(spark, tables_dir).activity_logs)
 
 
+CONSTRAINT_AUDIT_SQL = constraints.CONSTRAINT_AUDIT_SQL
+
 CONSTRAINT_TABLES = ("tickets", "users", "categories", "priorities", "sla_settings",
                      "system_settings", "activity_logs")
 

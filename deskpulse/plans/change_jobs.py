@@ -169,3 +169,59 @@ def load_and_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("resolved_at"))
     _write(t.tickets.unionByName(rows), f"{out}/tickets")
     return loaded
+
+
+TICKET_INTAKE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM new_tickets)
+SELECT seq, (SELECT coalesce(max(id), 0) FROM tickets) + 1 + seq AS id, title, description, customer_id,
+       category, priority, 'Open' AS status, CAST(NULL AS BIGINT) AS agent_id,
+       submitted_at AS created_at, submitted_at AS updated_at, CAST(NULL AS TIMESTAMP) AS resolved_at
+FROM s
+WHERE title IS NOT NULL AND title <> '' AND description IS NOT NULL AND description <> ''
+  AND customer_id IN (SELECT id FROM users)
+  AND category IN (SELECT name FROM categories WHERE NOT archived)
+  AND (priority IS NULL OR priority IN (SELECT name FROM priorities))
+"""
+
+LOAD_AND_ASSIGN_SQL = """
+WITH s AS (SELECT DISTINCT seq, title, description, customer_id FROM new_tickets),
+n AS (SELECT *, row_number() OVER (ORDER BY seq) - 1 AS i FROM s),
+ok AS (SELECT * FROM n
+       WHERE title IS NOT NULL AND description IS NOT NULL AND customer_id IN (SELECT id FROM users)
+         AND NOT EXISTS (SELECT 1 FROM tickets t WHERE t.title = n.title AND t.customer_id = n.customer_id)),
+first AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY title, customer_id ORDER BY seq) = 1),
+ag AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS slot, count(*) OVER () AS n
+       FROM users WHERE role = 'agent' AND status = 'active')
+SELECT f.seq, f.title, f.customer_id, a.id AS agent_id FROM first f LEFT JOIN ag a ON a.slot = f.i % a.n
+"""
+
+TICKET_CHANGE_REJECTS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM ticket_changes),
+fd AS (SELECT ticket_id, changed_at AS d_at, change_id AS d_id FROM c WHERE op = 'delete'
+       QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at, change_id) = 1),
+x AS (
+  SELECT c.*,
+         c.op = 'update' AND list_contains(c.set_fields, 'status') AS s_status,
+         (c.op = 'update' AND list_contains(c.set_fields, 'agent_id')) OR c.op = 'reassign' AS s_agent,
+         c.op = 'update' AND list_contains(c.set_fields, 'category') AS s_category,
+         c.op = 'update' AND list_contains(c.set_fields, 'priority') AS s_priority,
+         fd.d_at, fd.d_id
+  FROM c LEFT JOIN fd ON fd.ticket_id = c.ticket_id)
+SELECT change_id, ticket_id, op, reason FROM (
+  SELECT change_id, ticket_id, op,
+         CASE WHEN ticket_id NOT IN (SELECT id FROM tickets) THEN 'unknown_ticket'
+              WHEN d_at IS NOT NULL AND (changed_at > d_at OR (changed_at = d_at AND change_id > d_id))
+                THEN 'deleted_ticket'
+              WHEN op IS NULL OR op NOT IN ('update', 'reassign', 'delete') THEN 'unknown_op'
+              WHEN s_status AND status IS NOT NULL
+                   AND status NOT IN ('Open', 'In Progress', 'Resolved', 'Closed') THEN 'invalid_status'
+              WHEN s_agent AND agent_id IS NOT NULL AND agent_id NOT IN (SELECT id FROM users)
+                THEN 'invalid_agent'
+              WHEN s_category AND (category IS NULL OR category NOT IN
+                   (SELECT name FROM categories WHERE NOT archived)) THEN 'invalid_category'
+              WHEN s_priority AND (priority IS NULL OR priority NOT IN (SELECT name FROM priorities))
+                THEN 'invalid_priority'
+         END AS reason
+  FROM x)
+WHERE reason IS NOT NULL
+"""

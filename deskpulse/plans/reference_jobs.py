@@ -86,3 +86,61 @@ def upsert_system_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
            f"{out}/system_settings")
     _write(reference_data.setting_audit_rows(t.setting_changes), f"{out}/audit_rows")
     return spark.read.parquet(f"{out}/system_settings")
+
+
+APPLY_PRIORITY_UPDATES_SQL = """
+WITH c AS (SELECT * FROM dimension_changes WHERE op = 'update_priority'
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT p.id, p.name, CASE WHEN c.id IS NULL THEN p.description ELSE c.description END AS description,
+       CASE WHEN c.id IS NULL THEN p.color ELSE c.color END AS color, p.sort_order, p.created_at
+FROM priorities p LEFT JOIN c ON c.id = p.id
+"""
+
+UPSERT_SYSTEM_SETTINGS_SQL = """
+WITH w AS (SELECT * FROM setting_changes WHERE kind = 'system'
+           QUALIFY row_number() OVER (PARTITION BY setting_key ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT coalesce(s.setting_key, w.setting_key) AS setting_key,
+       CASE WHEN w.change_id IS NULL THEN s.setting_value ELSE w.setting_value END AS setting_value,
+       CASE WHEN w.change_id IS NULL THEN s.updated_at ELSE w.changed_at END AS updated_at,
+       CASE WHEN w.change_id IS NULL THEN s.updated_by ELSE w.actor_id END AS updated_by
+FROM system_settings s FULL OUTER JOIN w ON w.setting_key = s.setting_key
+"""
+
+UPSERT_SLA_SETTINGS_SQL = """
+WITH r AS (SELECT * FROM setting_changes WHERE kind = 'sla'),
+bad AS (SELECT DISTINCT batch_id FROM r
+        WHERE response_time_hours IS NULL OR resolution_time_hours IS NULL OR response_time_hours < 0
+           OR resolution_time_hours < 0 OR priority_id IS NULL
+           OR priority_id NOT IN (SELECT id FROM priorities)),
+w AS (SELECT * FROM r WHERE batch_id NOT IN (SELECT batch_id FROM bad)
+      QUALIFY row_number() OVER (PARTITION BY priority_id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT s.id, s.priority_id, coalesce(w.response_time_hours, s.response_time_hours) AS response_time_hours,
+       coalesce(w.resolution_time_hours, s.resolution_time_hours) AS resolution_time_hours,
+       coalesce(w.changed_at, s.updated_at) AS updated_at
+FROM sla_settings s LEFT JOIN w ON w.priority_id = s.priority_id
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM sla_settings) + row_number() OVER (ORDER BY w.priority_id),
+       w.priority_id, w.response_time_hours, w.resolution_time_hours, w.changed_at
+FROM w WHERE w.priority_id NOT IN (SELECT priority_id FROM sla_settings)
+"""
+
+DELETE_USERS_SQL = """
+WITH d AS (SELECT change_id, changed_at, user_id FROM user_changes WHERE op = 'delete'),
+b AS (
+  SELECT d.*,
+         CASE WHEN d.user_id IS NULL OR d.user_id NOT IN (SELECT id FROM users) THEN 'unknown_user'
+              WHEN d.user_id IN (SELECT customer_id FROM tickets WHERE customer_id IS NOT NULL
+                                 UNION SELECT agent_id FROM tickets WHERE agent_id IS NOT NULL)
+                THEN 'has_tickets'
+              WHEN d.user_id IN (SELECT user_id FROM activity_logs WHERE user_id IS NOT NULL)
+                THEN 'has_log_rows'
+              WHEN d.user_id IN (SELECT updated_by FROM system_settings WHERE updated_by IS NOT NULL)
+                THEN 'has_settings'
+              ELSE 'deleted' END AS base
+  FROM d)
+SELECT change_id, user_id,
+       CASE WHEN base = 'deleted'
+                 AND row_number() OVER (PARTITION BY user_id, base ORDER BY changed_at, change_id) > 1
+            THEN 'unknown_user' ELSE base END AS outcome
+FROM b
+"""
