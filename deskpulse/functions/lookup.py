@@ -36,21 +36,22 @@ def left_lookup(left: DataFrame, key: str, right: DataFrame, right_key: str,
                 columns: dict[str, str], salt_by: list[str] | None = None) -> DataFrame:
     """Left-join ``right``'s ``columns`` (source -> output name) onto ``left`` by key.
 
-    ``right_key`` must be unique in ``right``. Rows with a NULL key match
-    nothing; their salt (a hash of ``salt_by``, default all columns, computed
-    only for those rows) spreads them over ``NULL_KEY_SALTS`` partitions.
+    ``right_key`` must be unique in ``right``. The join key is the struct
+    ``(key, salt)``: lookup rows carry salt 0, rows with a non-NULL key salt 0,
+    and rows with a NULL key a hash of ``salt_by`` (default all columns,
+    computed only for those rows) spread over ``NULL_KEY_SALTS`` values. A NULL
+    key still matches nothing, but the shuffle hashes the whole struct, so
+    those rows spread over many partitions instead of one.
     """
     basis = [F.col(c) for c in (salt_by or left.columns)]
     salt = F.when(F.col(key).isNull(), F.lit(1) + F.pmod(F.xxhash64(*basis), F.lit(NULL_KEY_SALTS))) \
-        .otherwise(F.lit(0))
-    tagged = left.withColumn("_lk_salt", salt)
-    side = right.select(
-        F.col(right_key).alias("_lk_key"),
-        F.lit(0).alias("_lk_rsalt"),
+        .otherwise(F.lit(0)).cast("int")
+    tagged = left.withColumn("_lk_jk", F.struct(F.col(key).alias("k"), salt.alias("s")))
+    side = right.where(F.col(right_key).isNotNull()).select(
+        F.struct(F.col(right_key).alias("k"), F.lit(0).alias("s")).alias("_lk_rk"),
         *[F.col(src).alias(dst) for src, dst in columns.items()],
-    ).where(F.col("_lk_key").isNotNull())
-    cond = (tagged[key] == side["_lk_key"]) & (tagged["_lk_salt"] == side["_lk_rsalt"])
-    return tagged.join(side, cond, "left").drop("_lk_key", "_lk_salt", "_lk_rsalt")
+    )
+    return tagged.join(side, tagged["_lk_jk"] == side["_lk_rk"], "left").drop("_lk_jk", "_lk_rk")
 
 
 def key_exists(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str,
