@@ -225,3 +225,29 @@ SELECT change_id, ticket_id, op, reason FROM (
   FROM x)
 WHERE reason IS NOT NULL
 """
+
+
+def _apply_ops(spark: SparkSession, tables_dir: str, ops: tuple[str, ...], job: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    out = run_dir(spark, job)
+    feed = t.ticket_changes.where(F.col("op").isin(list(ops)))
+    checked = ch.check_changes(t.tickets, feed, t.users, t.categories, t.priorities)
+    _write(checked, f"{out}/checked_changes")
+    checked = _reread(spark, f"{out}/checked_changes")
+    accepted = checked.where("accepted")
+    _write(ch.fold_accepted(t.tickets, accepted), f"{out}/tickets")
+    _write(checked.where(~F.col("accepted")).select("change_id", "ticket_id", "op", "reason"),
+           f"{out}/rejected_changes")
+    _write(ch.change_audit_rows(accepted), f"{out}/audit_rows")
+    _write(ch.change_events(accepted), f"{out}/notification_events")
+    return _reread(spark, f"{out}/tickets", TICKETS)
+
+
+def reassign_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply only the reassignments of the feed: agent set or cleared, updated_at untouched."""
+    return _apply_ops(spark, tables_dir, ("reassign",), "reassign_tickets")
+
+
+def delete_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply only the deletes of the feed; audit rows of deleted tickets stay in the log."""
+    return _apply_ops(spark, tables_dir, ("delete",), "delete_tickets")

@@ -144,3 +144,11 @@ SELECT change_id, user_id,
             THEN 'unknown_user' ELSE base END AS outcome
 FROM b
 """
+
+
+def upsert_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run both settings upserts; return (table, rows) of the written tables."""
+    sla = upsert_sla_settings(spark, tables_dir)
+    system = upsert_system_settings(spark, tables_dir)
+    return spark.createDataFrame([("sla_settings", sla.count()), ("system_settings", system.count())],
+                                 "table string, rows bigint")
