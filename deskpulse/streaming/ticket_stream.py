@@ -2,8 +2,10 @@
 
 Each micro-batch runs the batch operators under ``foreachBatch``:
 
-* the batch's change rows are de-duplicated by change_id, and change_ids
-  handled by any committed earlier batch are dropped (replayed deliveries);
+* replayed deliveries are dropped by the stream itself
+  (``dropDuplicates`` on change_id, or on seq for submissions): the ids seen
+  so far live in the checkpointed state store, partitioned by id, so a
+  replay is dropped whichever batch it arrives in, also after a restart;
 * the changes are checked and folded into the latest committed snapshot;
 * the batch writes its outputs (snapshot, rejects, audit rows, events,
   outbox) into a fresh folder and then appends one commit record
@@ -13,8 +15,9 @@ A batch that is replayed after a restart finds its commit record and does
 nothing, so outputs are published once. Readers only follow committed
 folders, so a crash between writing and committing leaves an unreferenced
 folder and no visible effect. The stream's own checkpoint records which
-source files were consumed. State is the latest snapshot plus the ids seen,
-so changes must arrive in order per ticket across batches.
+source files were consumed and holds the de-duplication state (RocksDB
+state store). The ticket state is the latest committed snapshot, so changes
+must arrive in order per ticket across batches.
 """
 
 from __future__ import annotations
@@ -85,8 +88,6 @@ class StreamState:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-SEEN_SCHEMA = StructType([StructField("change_id", LongType(), False)])
-SEEN_SEQ_SCHEMA = StructType([StructField("seq", LongType(), False)])
 DELETED_SCHEMA = StructType([StructField("ticket_id", LongType(), False)])
 
 
@@ -109,8 +110,8 @@ class TicketChangeStream:
             return self.t.tickets
         return self.spark.read.schema(TICKETS).parquet(f"{commits[-1][1]}/tickets")
 
-    def _seen(self, part: str, schema: StructType) -> DataFrame | None:
-        return self.state.union_of(part, schema)
+    def _deleted(self) -> DataFrame | None:
+        return self.state.union_of("deleted", DELETED_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.committed(batch_id):
@@ -125,11 +126,8 @@ class TicketChangeStream:
         mails = []
         if has_changes:
             rows = batch.where(F.col("kind") == "change") if kinds is not None else batch
-            rows = ch.distinct_changes(rows.select(*[f.name for f in TICKET_CHANGES.fields]))
-            seen = self._seen("seen_changes", SEEN_SCHEMA)
-            if seen is not None:
-                rows = rows.join(seen, "change_id", "left_anti")
-            deleted = self._seen("deleted", DELETED_SCHEMA)
+            rows = rows.select(*[f.name for f in TICKET_CHANGES.fields])
+            deleted = self._deleted()
             checked = ch.check_changes(current, rows, self.t.users, self.t.categories,
                                        self.t.priorities, deleted)
             checked.write.parquet(f"{folder}/checked_changes")
@@ -140,7 +138,6 @@ class TicketChangeStream:
                 .write.parquet(f"{folder}/rejected_changes")
             ch.change_audit_rows(accepted).write.parquet(f"{folder}/audit_rows")
             ch.change_events(accepted).write.parquet(f"{folder}/notification_events")
-            checked.select("change_id").write.parquet(f"{folder}/seen_changes")
             accepted.where(F.col("op") == "delete").select("ticket_id") \
                 .write.parquet(f"{folder}/deleted")
             if self.with_outbox and self.email_on:
@@ -149,16 +146,11 @@ class TicketChangeStream:
         else:
             current.write.parquet(f"{folder}/tickets")
         if has_subs:
-            subs = intake.distinct_submissions(batch.where(F.col("kind") == "submission")
-                                               .select(*[f.name for f in NEW_TICKETS.fields]))
-            seen = self._seen("seen_submissions", SEEN_SEQ_SCHEMA)
-            if seen is not None:
-                subs = subs.join(seen, "seq", "left_anti")
+            subs = batch.where(F.col("kind") == "submission").select(*[f.name for f in NEW_TICKETS.fields])
             checked = intake.check_submissions(subs, self.t.users, self.t.categories, self.t.priorities)
             created = intake.new_tickets_from(checked.where("accepted"), self.id_base)
             created.write.parquet(f"{folder}/accepted_submissions")
             created = spark.read.parquet(f"{folder}/accepted_submissions")
-            checked.select("seq").write.parquet(f"{folder}/seen_submissions")
             if self.with_outbox and self.email_on:
                 mails.append(created.select(
                     F.lit("created").alias("event"), F.col("seq").alias("source_id"),
@@ -196,8 +188,10 @@ def run_ticket_stream(tables: DeskTables, state_root: str, checkpoint: str,
             if f.name not in {c.name for c in TICKET_CHANGES.fields}]
         subs = stream_source(spark, tables.tables_dir, "new_tickets", NEW_TICKETS, max_files_per_trigger)
         source = _tagged(changes, "change", cols).unionByName(_tagged(subs, "submission", cols))
+        source = source.withColumn("_id", F.coalesce(F.col("change_id"), F.col("seq"))) \
+            .dropDuplicates(["kind", "_id"]).drop("_id")
     else:
-        source = changes
+        source = changes.dropDuplicates(["change_id"])
     query = (source.writeStream.foreachBatch(job.process)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
