@@ -267,3 +267,34 @@ SELECT count(*) AS total,
                         AND left_us <= 86400000000) AS at_risk
 FROM status WHERE (agent_id = 12 OR agent_id IS NULL) AND customer_id IN (SELECT id FROM users)
 """
+
+
+def sla_breach_summary(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per priority (NULL included): unfinished tickets on track, breached, at risk and without a deadline.
+
+    Unfinished means any status other than Resolved or Closed (NULL status
+    included). One aggregate over the deadline columns.
+    """
+    df, _ = _deadlines(spark, tables_dir)
+    status = sla.resolution_status(F.col("status"), F.col("resolution_due"), as_of)
+    left = F.timestamp_diff("MICROSECOND", F.lit(as_of).cast("timestamp_ntz"), F.col("resolution_due"))
+    risky = (status == "On Track") & (left > 0) & (left <= F.lit(24 * 3_600_000_000))
+    unfinished = ~F.coalesce(F.col("status").isin("Resolved", "Closed"), F.lit(False))
+    return (df.where(unfinished).groupBy("priority").agg(
+        F.count(F.lit(1)).alias("open_tickets"),
+        F.count_if(status == "On Track").alias("on_track"),
+        F.count_if(status == "Breached").alias("breached"),
+        F.count_if(F.coalesce(risky, F.lit(False))).alias("at_risk"),
+        F.count_if(F.col("resolution_due").isNull()).alias("no_deadline")))
+
+
+SLA_BREACH_SUMMARY_SQL = _SLA_CTE + """
+SELECT priority, count(*) AS open_tickets,
+       count(*) FILTER (WHERE resolution_status = 'On Track') AS on_track,
+       count(*) FILTER (WHERE resolution_status = 'Breached') AS breached,
+       count(*) FILTER (WHERE resolution_status = 'On Track' AND left_us > 0
+                        AND left_us <= 86400000000) AS at_risk,
+       count(*) FILTER (WHERE resolution_due IS NULL) AS no_deadline
+FROM status WHERE status IS NULL OR status NOT IN ('Resolved', 'Closed')
+GROUP BY priority
+"""
