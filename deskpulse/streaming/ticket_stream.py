@@ -6,10 +6,14 @@ Each micro-batch runs the batch operators under ``foreachBatch``:
   (``dropDuplicates`` on change_id, or on seq for submissions): the ids seen
   so far live in the checkpointed state store, partitioned by id, so a
   replay is dropped whichever batch it arrives in, also after a restart;
-* the changes are checked and folded into the latest committed snapshot;
-* the batch writes its outputs (snapshot, rejects, audit rows, events,
-  outbox) into a fresh folder and then appends one commit record
-  ``(batch_id, folder)`` to the commit log.
+* the ticket table is kept in ``SNAPSHOT_BUCKETS`` hash buckets of the
+  ticket id; a batch reads and rewrites only the buckets its changes touch,
+  so its cost follows the batch, not the whole table;
+* the batch writes its outputs (touched buckets, rejects, audit rows,
+  events, outbox) into a fresh folder and then appends one commit record
+  ``(batch_id, folder, buckets)`` to the commit log. A bucket's current
+  version is the latest committed folder that rewrote it, else the initial
+  ticket table.
 
 A batch that is replayed after a restart finds its commit record and does
 nothing, so outputs are published once. Readers only follow committed
@@ -26,7 +30,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from deskpulse.operators import changes as ch
 from deskpulse.operators import intake, notifications
@@ -34,8 +38,14 @@ from deskpulse.operators.sla import read_settings
 from deskpulse.schemas import NEW_TICKETS, TICKET_CHANGES, TICKETS
 from deskpulse.sources.tables import DeskTables
 
+SNAPSHOT_BUCKETS = 64
 COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False),
-                            StructField("folder", StringType(), False)])
+                            StructField("folder", StringType(), False),
+                            StructField("buckets", ArrayType(IntegerType(), False), False)])
+
+
+def ticket_bucket(id_col):
+    return F.pmod(F.xxhash64(id_col), F.lit(SNAPSHOT_BUCKETS)).cast("int")
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
@@ -59,26 +69,34 @@ class StreamState:
         self.root = root.rstrip("/")
         self.commits_path = f"{self.root}/commits"
 
-    def commits(self) -> list[tuple[int, str]]:
+    def commits(self) -> list[tuple[int, str, list[int]]]:
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
         except Exception as err:  # no commit yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return sorted((int(r["batch_id"]), r["folder"]) for r in rows)
+        return sorted((int(r["batch_id"]), r["folder"], list(r["buckets"])) for r in rows)
 
     def committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _ in self.commits())
+        return any(b == batch_id for b, _, _ in self.commits())
 
     def folders(self) -> list[str]:
-        return [f for _, f in self.commits()]
+        return [f for _, f, _ in self.commits()]
+
+    def bucket_homes(self) -> dict[int, str]:
+        """For each rewritten bucket, the folder of the latest commit that rewrote it."""
+        homes: dict[int, str] = {}
+        for _, folder, buckets in self.commits():
+            for b in buckets:
+                homes[b] = folder
+        return homes
 
     def new_folder(self, batch_id: int) -> str:
         return f"{self.root}/batches/batch={batch_id}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, batch_id: int, folder: str) -> None:
-        self.spark.createDataFrame([(batch_id, folder)], COMMIT_SCHEMA).coalesce(1) \
+    def commit(self, batch_id: int, folder: str, buckets: list[int]) -> None:
+        self.spark.createDataFrame([(batch_id, folder, sorted(buckets))], COMMIT_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.commits_path)
 
     def union_of(self, part: str, schema: StructType) -> DataFrame | None:
@@ -104,11 +122,22 @@ class TicketChangeStream:
         self.from_name = settings.get("from_name")
         self.id_base = intake.high_water_mark(tables.tickets)
 
-    def snapshot(self) -> DataFrame:
-        commits = self.state.commits()
-        if not commits:
-            return self.t.tickets
-        return self.spark.read.schema(TICKETS).parquet(f"{commits[-1][1]}/tickets")
+    def snapshot(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current ticket table, or only the given buckets of it."""
+        wanted = set(range(SNAPSHOT_BUCKETS) if buckets is None else buckets)
+        homes = {b: f for b, f in self.state.bucket_homes().items() if b in wanted}
+        by_folder: dict[str, list[int]] = {}
+        for b, folder in homes.items():
+            by_folder.setdefault(folder, []).append(b)
+        schema = StructType([*TICKETS.fields, StructField("bucket", IntegerType())])
+        initial = sorted(wanted - set(homes))
+        out = self.t.tickets.where(ticket_bucket(F.col("id")).isin(initial)) if initial else None
+        for folder, bs in by_folder.items():
+            part = (self.spark.read.schema(schema).option("basePath", f"{folder}/tickets")
+                    .parquet(f"{folder}/tickets").where(F.col("bucket").isin(bs))
+                    .select(*TICKETS.fieldNames()))
+            out = part if out is None else out.unionByName(part)
+        return out if out is not None else self.t.tickets.limit(0)
 
     def _deleted(self) -> DataFrame | None:
         return self.state.union_of("deleted", DELETED_SCHEMA)
@@ -122,18 +151,24 @@ class TicketChangeStream:
         has_changes = kinds is None or any(r["kind"] == "change" for r in kinds)
         has_subs = kinds is not None and any(r["kind"] == "submission" for r in kinds)
 
-        current = self.snapshot()
         mails = []
+        touched: list[int] = []
         if has_changes:
             rows = batch.where(F.col("kind") == "change") if kinds is not None else batch
             rows = rows.select(*[f.name for f in TICKET_CHANGES.fields])
+            rows.write.parquet(f"{folder}/changes")
+            rows = spark.read.schema(TICKET_CHANGES).parquet(f"{folder}/changes")
+            # At most SNAPSHOT_BUCKETS values come back.
+            touched = [r[0] for r in rows.select(ticket_bucket(F.col("ticket_id"))).distinct().collect()]
+            current = self.snapshot(touched)
             deleted = self._deleted()
             checked = ch.check_changes(current, rows, self.t.users, self.t.categories,
                                        self.t.priorities, deleted)
             checked.write.parquet(f"{folder}/checked_changes")
             checked = spark.read.parquet(f"{folder}/checked_changes")
             accepted = checked.where("accepted")
-            ch.fold_accepted(current, accepted).write.parquet(f"{folder}/tickets")
+            (ch.fold_accepted(current, accepted).withColumn("bucket", ticket_bucket(F.col("id")))
+             .write.partitionBy("bucket").parquet(f"{folder}/tickets"))
             checked.where(~F.col("accepted")).select("change_id", "ticket_id", "op", "reason") \
                 .write.parquet(f"{folder}/rejected_changes")
             ch.change_audit_rows(accepted).write.parquet(f"{folder}/audit_rows")
@@ -143,8 +178,6 @@ class TicketChangeStream:
             if self.with_outbox and self.email_on:
                 ctx = ch.change_event_context(accepted).withColumn("category", F.lit(None).cast("string"))
                 mails.append(ctx.select(*notifications.CONTEXT_COLUMNS))
-        else:
-            current.write.parquet(f"{folder}/tickets")
         if has_subs:
             subs = batch.where(F.col("kind") == "submission").select(*[f.name for f in NEW_TICKETS.fields])
             checked = intake.check_submissions(subs, self.t.users, self.t.categories, self.t.priorities)
@@ -161,7 +194,7 @@ class TicketChangeStream:
             for ctx in mails:
                 out = out.unionByName(notifications.render_outbox(ctx, self.t.users, self.from_name))
             out.write.parquet(f"{folder}/outbox")
-        self.state.commit(batch_id, folder)
+        self.state.commit(batch_id, folder, touched)
 
     def outbox(self) -> DataFrame:
         got = self.state.union_of("outbox", notifications.OUTBOX_SCHEMA)

@@ -84,3 +84,19 @@ def test_rerun_on_same_state_changes_nothing(spark, small_dir, scratch_dir):
     second = rows_of(stream_jobs.stream_notification_outbox(spark, small_dir, root))[1]
     assert first == second
     assert max(first.values()) == 1
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, small_dir, scratch_dir):
+    data = f"{scratch_dir}/one"
+    os.makedirs(f"{data}/ticket_changes.parquet", exist_ok=True)
+    for name in STATIC:
+        shutil.copy(f"{small_dir}/{name}.parquet", f"{data}/{name}.parquet")
+    feed = spark.read.parquet(f"{small_dir}/ticket_changes.parquet").where("ticket_id = 42")
+    feed.coalesce(1).write.parquet(f"{scratch_dir}/one-feed")
+    src = next(f for f in os.listdir(f"{scratch_dir}/one-feed") if f.endswith(".parquet"))
+    _arrive(f"{scratch_dir}/one-feed/{src}", f"{data}/ticket_changes.parquet/part-0.parquet", 0)
+    job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/one-state", f"{scratch_dir}/one-ck")
+    commits = job.state.commits()
+    assert len(commits) == 1 and len(commits[0][2]) == 1
+    snap = {r["id"]: r for r in job.snapshot().collect()}
+    assert len(snap) == load_tables(spark, data).tickets.count()
