@@ -1,11 +1,15 @@
 """Joins to lookup tables that stay safe under skew and NULL keys.
 
-A left lookup on a nullable key (for example the agent of a ticket, NULL for
-every unassigned ticket) would hash all NULL keys into one shuffle partition.
-``left_lookup`` joins on ``(key, salt)`` instead: rows with a non-NULL key
-use salt 0, like every lookup row, and rows with a NULL key get a salt spread
-over many values that no lookup row carries, so they match nothing (as a NULL
-key should) while spreading over many partitions.
+A lookup first reduces the lookup table to the keys that occur on the fact
+side (a distinct over the fact's key column, pre-aggregated per partition,
+then a semi-join). When that reduced side is proven small by a bounded count
+it is broadcast: the fact side is never shuffled, so a key held by a large
+share of the rows (a few dozen agents over all tickets) cannot overload a
+reducer. Otherwise the join is a shuffle join on ``(key, salt)``: rows with a
+non-NULL key use salt 0, like every lookup row, and rows with a NULL key (for
+example every unassigned ticket) get a salt spread over many values that no
+lookup row carries, so they match nothing, as a NULL key should, while
+spreading over many partitions.
 
 Fixed reference tables (categories, priorities, SLA settings) are broadcast
 only after a bounded row count proves them small; beyond the bound the join
@@ -33,25 +37,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> Dat
 
 
 def left_lookup(left: DataFrame, key: str, right: DataFrame, right_key: str,
-                columns: dict[str, str], salt_by: list[str] | None = None) -> DataFrame:
+                columns: dict[str, str], salt_by: list[str] | None = None,
+                max_broadcast_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
     """Left-join ``right``'s ``columns`` (source -> output name) onto ``left`` by key.
 
-    ``right_key`` must be unique in ``right``. The join key is the struct
-    ``(key, salt)``: lookup rows carry salt 0, rows with a non-NULL key salt 0,
-    and rows with a NULL key a hash of ``salt_by`` (default all columns,
-    computed only for those rows) spread over ``NULL_KEY_SALTS`` values. A NULL
-    key still matches nothing, but the shuffle hashes the whole struct, so
-    those rows spread over many partitions instead of one.
+    ``right_key`` must be unique in ``right``. NULL keys match nothing.
     """
+    used = left.select(F.col(key).alias("_lk_used")).where(F.col("_lk_used").isNotNull()).distinct()
+    side = right.where(F.col(right_key).isNotNull()).join(
+        used, F.col(right_key) == F.col("_lk_used"), "left_semi").select(
+        F.col(right_key).alias("_lk_rk"), *[F.col(src).alias(dst) for src, dst in columns.items()])
+    if side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        small = F.broadcast(side)
+        return left.join(small, left[key] == small["_lk_rk"], "left").drop("_lk_rk")
     basis = [F.col(c) for c in (salt_by or left.columns)]
     salt = F.when(F.col(key).isNull(), F.lit(1) + F.pmod(F.xxhash64(*basis), F.lit(NULL_KEY_SALTS))) \
         .otherwise(F.lit(0)).cast("int")
     tagged = left.withColumn("_lk_jk", F.struct(F.col(key).alias("k"), salt.alias("s")))
-    side = right.where(F.col(right_key).isNotNull()).select(
-        F.struct(F.col(right_key).alias("k"), F.lit(0).alias("s")).alias("_lk_rk"),
-        *[F.col(src).alias(dst) for src, dst in columns.items()],
-    )
-    return tagged.join(side, tagged["_lk_jk"] == side["_lk_rk"], "left").drop("_lk_jk", "_lk_rk")
+    salted = side.select(F.struct(F.col("_lk_rk").alias("k"), F.lit(0).alias("s")).alias("_lk_rjk"),
+                         *columns.values())
+    return tagged.join(salted, tagged["_lk_jk"] == salted["_lk_rjk"], "left").drop("_lk_jk", "_lk_rjk")
 
 
 def key_exists(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str,

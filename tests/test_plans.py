@@ -7,8 +7,9 @@ import io
 
 import pytest
 
-from deskpulse.plans import analytics, change_jobs, queues, sla_reports
+from deskpulse.functions.lookup import left_lookup
 from deskpulse.operators import changes as ch
+from deskpulse.plans import analytics, change_jobs, queues, sla_reports
 from deskpulse.sources.tables import load_tables
 
 PURE_JOBS = [sla_reports.sla_due_business, sla_reports.resolution_sla_status, analytics.kpi_summary,
@@ -49,12 +50,20 @@ def test_top_k_is_taken_without_a_global_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in text
 
 
-def test_null_agent_keys_are_spread(spark, small_dir):
+def test_few_lookup_keys_are_broadcast(spark, small_dir):
+    text = plan_text(queues.reassignment_candidates(spark, small_dir))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_many_lookup_keys_use_a_salted_shuffle(spark, small_dir):
+    t = load_tables(spark, small_dir)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan_text(queues.reassignment_candidates(spark, small_dir))
-        assert "Arguments: hashpartitioning(_lk_jk" in text
+        out = left_lookup(t.tickets, "agent_id", t.users, "id", {"username": "agent_name"},
+                          salt_by=["id"], max_broadcast_rows=1)
+        assert "Arguments: hashpartitioning(_lk_jk" in plan_text(out)
+        assert out.count() == t.tickets.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
