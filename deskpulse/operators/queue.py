@@ -103,8 +103,11 @@ def reassignment_candidates(tickets: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def customer_queue(tickets: DataFrame, users: DataFrame, customer_id: int) -> DataFrame:
-    """A customer's own list with agent names and no SLA columns, newest update first."""
+    """A customer's own list with agent names and no SLA columns, newest update first.
+
+    The viewer is the customer, so every ticket of theirs is listed.
+    """
     own = queue_scope(tickets, customer_id=customer_id)
-    named = with_names(own, users).select(
+    named = left_lookup(own, "agent_id", users, "id", {"username": "agent_name"}, salt_by=["id"]).select(
         "id", "title", "category", "priority", "status", "agent_name", "created_at", "updated_at")
     return queue_sort(named)

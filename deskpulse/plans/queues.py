@@ -92,7 +92,7 @@ CUSTOMER_TICKET_QUEUE_SQL = """
 SELECT t.id, t.title, t.category, t.priority, t.status, a.username AS agent_name, t.created_at,
        t.updated_at,
        row_number() OVER (ORDER BY t.updated_at DESC NULLS LAST, t.id) AS position
-FROM tickets t JOIN users c ON c.id = t.customer_id LEFT JOIN users a ON a.id = t.agent_id
+FROM tickets t LEFT JOIN users a ON a.id = t.agent_id
 WHERE t.customer_id = 500
 """
 
