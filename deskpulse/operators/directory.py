@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.lookup import left_lookup
@@ -48,10 +48,22 @@ def dimension_listing(categories: DataFrame, priorities: DataFrame,
             .orderBy("kind", "sort_order", "name"))
 
 
+def _log_order():
+    return [F.col("timestamp").desc_nulls_last(), F.col("id").desc()]
+
+
 def activity_log_filter(logs: DataFrame, users: DataFrame, start_date: str | None = None,
                         end_date: str | None = None, user_id: int | None = None,
                         action_type: str | None = None) -> DataFrame:
     """Log rows with the actor's username; both date bounds inclusive; newest first (position)."""
+    return with_position(activity_log_rows(logs, users, start_date, end_date, user_id, action_type),
+                         _log_order())
+
+
+def activity_log_rows(logs: DataFrame, users: DataFrame, start_date: str | None = None,
+                      end_date: str | None = None, user_id: int | None = None,
+                      action_type: str | None = None) -> DataFrame:
+    """The filtered log rows with the actor's username, not yet numbered."""
     out = logs
     if start_date and end_date:
         out = dates_in_range(out, "timestamp", start_date, end_date)
@@ -65,23 +77,28 @@ def activity_log_filter(logs: DataFrame, users: DataFrame, start_date: str | Non
     if action_type:
         out = out.where(F.col("action_type") == F.lit(action_type))
     named = left_lookup(out, "user_id", users, "id", {"username": "username"}, salt_by=["id"])
-    named = named.select("id", "user_id", "username", "action_type", "resource_type", "resource_id",
-                         "details", "timestamp")
-    return with_position(named, [F.col("timestamp").desc_nulls_last(), F.col("id").desc()])
-
-
-def activity_log_page(filtered: DataFrame, limit: int | None = 10, offset: int | None = 0
-                      ) -> DataFrame:
-    """One page of a numbered log with total_rows and total_pages (ceiling); no paging without both."""
-    total = filtered.count()
-    out = filtered
-    pages = 1
-    if limit is not None and offset is not None:
-        out = filtered.where((F.col("position") > F.lit(offset))
-                             & (F.col("position") <= F.lit(offset + limit)))
-        pages = -(-total // limit) if limit > 0 else 0
-    return out.withColumns({"total_rows": F.lit(total).cast("long"),
-                            "total_pages": F.lit(pages).cast("long")})
+    return named.select("id", "user_id", "username", "action_type", "resource_type", "resource_id",
+                        "details", "timestamp")
+
+
+def activity_log_page(rows: DataFrame, limit: int | None = 10, offset: int | None = 0) -> DataFrame:
+    """One page of the filtered log, newest first, with total_rows and total_pages (ceiling).
+
+    Only the first ``offset + limit`` rows in log order are needed, so they are
+    taken as a top-k (each partition keeps that many rows) instead of sorting
+    the whole log; the total is a count. Without both limit and offset the
+    whole log is numbered.
+    """
+    total = rows.count()
+    if limit is None or offset is None:
+        return with_position(rows, _log_order()).withColumns({
+            "total_rows": F.lit(total).cast("long"), "total_pages": F.lit(1).cast("long")})
+    pages = -(-total // limit) if limit > 0 else 0
+    head = rows.orderBy(*_log_order()).limit(offset + limit)
+    # The window sees at most offset + limit rows: the page and the rows before it.
+    numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*_log_order())).cast("long"))
+    return numbered.where(F.col("position") > F.lit(offset)).withColumns({
+        "total_rows": F.lit(total).cast("long"), "total_pages": F.lit(pages).cast("long")})
 
 
 def resolve_users(keys: DataFrame, users: DataFrame) -> DataFrame:

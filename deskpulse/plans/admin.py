@@ -84,7 +84,10 @@ FROM f WHERE position > 20 AND position <= 30
 def activity_log_page(spark: SparkSession, tables_dir: str, limit: int | None = 10,
                       offset: int | None = 20) -> DataFrame:
     """Page ``offset / limit + 1`` of the filtered audit log, with total rows and pages."""
-    return directory.activity_log_page(activity_log_filter(spark, tables_dir), limit, offset)
+    t = load_tables(spark, tables_dir)
+    rows = directory.activity_log_rows(t.activity_logs, t.users, "2024-02-01", "2024-02-29", None,
+                                       "ticket_updated")
+    return directory.activity_log_page(rows, limit, offset)
 
 
 RESOLVE_USERS_SQL = """
