@@ -38,16 +38,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> Dat
 
 def left_lookup(left: DataFrame, key: str, right: DataFrame, right_key: str,
                 columns: dict[str, str], salt_by: list[str] | None = None,
-                max_broadcast_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+                max_broadcast_rows: int = DIMENSION_MAX_ROWS, found: str | None = None,
+                few_keys: bool = True) -> DataFrame:
     """Left-join ``right``'s ``columns`` (source -> output name) onto ``left`` by key.
 
-    ``right_key`` must be unique in ``right``. NULL keys match nothing.
+    ``right_key`` must be unique in ``right``. NULL keys match nothing. With
+    ``found``, a boolean column of that name tells whether the key matched.
+    ``few_keys`` says the fact side uses few distinct keys (agents, staff), so
+    the reduced lookup is worth counting for a broadcast; for keys that cover
+    most of a growing table (customers) the count is skipped and the join goes
+    straight to the shuffle path (which Spark still broadcasts by its own size
+    estimate while the table is small).
     """
     used = left.select(F.col(key).alias("_lk_used")).where(F.col("_lk_used").isNotNull()).distinct()
     side = right.where(F.col(right_key).isNotNull()).join(
         used, F.col(right_key) == F.col("_lk_used"), "left_semi").select(
-        F.col(right_key).alias("_lk_rk"), *[F.col(src).alias(dst) for src, dst in columns.items()])
-    if side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        F.col(right_key).alias("_lk_rk"), *[F.col(src).alias(dst) for src, dst in columns.items()],
+        *([F.lit(True).alias(found)] if found else []))
+    if not few_keys:
+        side = right.where(F.col(right_key).isNotNull()).select(
+            F.col(right_key).alias("_lk_rk"), *[F.col(src).alias(dst) for src, dst in columns.items()],
+            *([F.lit(True).alias(found)] if found else []))
+    elif side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         small = F.broadcast(side)
         return left.join(small, left[key] == small["_lk_rk"], "left").drop("_lk_rk")
     basis = [F.col(c) for c in (salt_by or left.columns)]
@@ -55,16 +67,16 @@ def left_lookup(left: DataFrame, key: str, right: DataFrame, right_key: str,
         .otherwise(F.lit(0)).cast("int")
     tagged = left.withColumn("_lk_jk", F.struct(F.col(key).alias("k"), salt.alias("s")))
     salted = side.select(F.struct(F.col("_lk_rk").alias("k"), F.lit(0).alias("s")).alias("_lk_rjk"),
-                         *columns.values())
+                         *columns.values(), *([found] if found else []))
     return tagged.join(salted, tagged["_lk_jk"] == salted["_lk_rjk"], "left").drop("_lk_jk", "_lk_rjk")
 
 
 def key_exists(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str,
-               flag: str, salt_by: list[str] | None = None) -> DataFrame:
+               flag: str, salt_by: list[str] | None = None, few_keys: bool = True) -> DataFrame:
     """Add boolean ``flag``: the key is not NULL and occurs in ``lookup``."""
     side = lookup.select(F.col(lookup_key).alias("_ke")).where(F.col("_ke").isNotNull()) \
         .distinct().withColumn(flag, F.lit(True))
-    return left_lookup(df, key, side, "_ke", {flag: flag}, salt_by) \
+    return left_lookup(df, key, side, "_ke", {flag: flag}, salt_by, few_keys=few_keys) \
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -145,9 +145,9 @@ def delete_outcomes(user_changes: DataFrame, users: DataFrame, tickets: DataFram
     d = user_changes.where(F.col("op") == "delete").select("change_id", "changed_at", "user_id")
     ticket_refs = tickets.select(F.explode(F.array("customer_id", "agent_id")).alias("id"))
     d = key_exists(d, "user_id", users, "id", "_known", salt_by=["change_id"])
-    d = key_exists(d, "user_id", ticket_refs, "id", "_tickets", salt_by=["change_id"])
+    d = key_exists(d, "user_id", ticket_refs, "id", "_tickets", salt_by=["change_id"], few_keys=False)
     d = key_exists(d, "user_id", activity_logs.select(F.col("user_id").alias("id")), "id", "_logs",
-                   salt_by=["change_id"])
+                   salt_by=["change_id"], few_keys=False)
     d = key_exists(d, "user_id", system_settings.select(F.col("updated_by").alias("id")), "id",
                    "_settings", salt_by=["change_id"])
     base = (F.when(~F.col("_known"), "unknown_user").when(F.col("_tickets"), "has_tickets")

@@ -76,7 +76,8 @@ def activity_log_rows(logs: DataFrame, users: DataFrame, start_date: str | None
         out = out.where(F.col("user_id") == F.lit(user_id))
     if action_type:
         out = out.where(F.col("action_type") == F.lit(action_type))
-    named = left_lookup(out, "user_id", users, "id", {"username": "username"}, salt_by=["id"])
+    named = left_lookup(out, "user_id", users, "id", {"username": "username"}, salt_by=["id"],
+                        few_keys=False)
     return named.select("id", "user_id", "username", "action_type", "resource_type", "resource_id",
                         "details", "timestamp")
 

@@ -39,7 +39,7 @@ def check_submissions(new_tickets: DataFrame, users: DataFrame, categories: Data
     the priority, when given, must name a priority. Matching is exact.
     """
     s = distinct_submissions(new_tickets)
-    s = key_exists(s, "customer_id", users, "id", "_customer_ok", salt_by=["seq"])
+    s = key_exists(s, "customer_id", users, "id", "_customer_ok", salt_by=["seq"], few_keys=False)
     s = _names(s, "category", categories.where(~F.coalesce(F.col("archived"), F.lit(False))), "_cat_ok")
     s = _names(s, "priority", priorities, "_prio_ok")
     reason = (F.when(~_filled("title"), "missing_title")
@@ -104,7 +104,7 @@ def load_and_assign(new_tickets: DataFrame, tickets: DataFrame, users: DataFrame
     """
     rows = with_position(distinct_submissions(new_tickets), [F.col("seq").asc()], "_i") \
         .withColumn("_i", F.col("_i") - 1)
-    rows = key_exists(rows, "customer_id", users, "id", "_customer_ok", salt_by=["seq"])
+    rows = key_exists(rows, "customer_id", users, "id", "_customer_ok", salt_by=["seq"], few_keys=False)
     loadable = rows.where(F.col("title").isNotNull() & F.col("description").isNotNull()
                           & F.col("_customer_ok"))
     known = tickets.select("title", "customer_id").where(F.col("title").isNotNull()).distinct()

@@ -55,9 +55,17 @@ def queue_sort(tickets: DataFrame, order_by: str = "updated_at", ascending: bool
 
 
 def with_names(tickets: DataFrame, users: DataFrame) -> DataFrame:
-    """customer_name (inner: unknown customers drop out) and agent_name (NULL if unassigned or unknown)."""
-    customers = users.select(F.col("id").alias("_cid"), F.col("username").alias("customer_name"))
-    named = tickets.join(customers, tickets["customer_id"] == customers["_cid"], "inner").drop("_cid")
+    """customer_name (inner: unknown customers drop out) and agent_name (NULL if unassigned or unknown).
+
+    Agents are few, so their lookup is reduced to the agent ids that occur
+    and broadcast when proven small. Customers cover most of the users table,
+    so theirs is a plain join: broadcast by Spark while the table is small,
+    else a shuffle join that adaptive execution splits where one account holds
+    many tickets.
+    """
+    named = left_lookup(tickets, "customer_id", users, "id", {"username": "customer_name"},
+                        salt_by=["id"], found="_customer_known", few_keys=False)
+    named = named.where(F.col("_customer_known")).drop("_customer_known")
     return left_lookup(named, "agent_id", users, "id", {"username": "agent_name"}, salt_by=["id"])
 
 
