@@ -178,6 +178,9 @@ class TicketChangeStream:
             if self.with_outbox and self.email_on:
                 ctx = ch.change_event_context(accepted).withColumn("category", F.lit(None).cast("string"))
                 mails.append(ctx.select(*notifications.CONTEXT_COLUMNS))
+        else:
+            # Every committed folder holds every part, so later batches can read them all.
+            spark.createDataFrame([], DELETED_SCHEMA).write.parquet(f"{folder}/deleted")
         if has_subs:
             subs = batch.where(F.col("kind") == "submission").select(*[f.name for f in NEW_TICKETS.fields])
             checked = intake.check_submissions(subs, self.t.users, self.t.categories, self.t.priorities)

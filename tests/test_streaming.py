@@ -100,3 +100,22 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, small_dir, scratch_
     assert len(commits) == 1 and len(commits[0][2]) == 1
     snap = {r["id"]: r for r in job.snapshot().collect()}
     assert len(snap) == load_tables(spark, data).tickets.count()
+
+
+def test_outbox_with_submission_only_batches(spark, small_dir, scratch_dir):
+    data = f"{scratch_dir}/subs"
+    os.makedirs(f"{data}/ticket_changes.parquet", exist_ok=True)
+    os.makedirs(f"{data}/new_tickets.parquet", exist_ok=True)
+    for name in ("tickets", "users", "categories", "priorities", "sla_settings", "system_settings",
+                 "activity_logs"):
+        shutil.copy(f"{small_dir}/{name}.parquet", f"{data}/{name}.parquet")
+    shutil.copy(f"{small_dir}/ticket_changes.parquet", f"{data}/ticket_changes.parquet/part-0.parquet")
+    subs = spark.read.parquet(f"{small_dir}/new_tickets.parquet")
+    for i, cond in enumerate(["seq % 3 = 0", "seq % 3 = 1", "seq % 3 = 2"]):
+        subs.where(cond).coalesce(1).write.parquet(f"{scratch_dir}/subs-{i}")
+        src = next(f for f in os.listdir(f"{scratch_dir}/subs-{i}") if f.endswith(".parquet"))
+        _arrive(f"{scratch_dir}/subs-{i}/{src}", f"{data}/new_tickets.parquet/part-{i}.parquet", i)
+    job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/subs-state", f"{scratch_dir}/subs-ck",
+                            with_submissions=True, with_outbox=True, max_files_per_trigger=1)
+    assert len(job.state.commits()) == 3
+    assert rows_of(job.outbox())[1] == rows_of(change_jobs.notification_outbox(spark, small_dir))[1]
