@@ -7,8 +7,9 @@ Each micro-batch runs the batch operators under ``foreachBatch``:
   so far live in the checkpointed state store, partitioned by id, so a
   replay is dropped whichever batch it arrives in, also after a restart;
 * the ticket table is kept in ``SNAPSHOT_BUCKETS`` hash buckets of the
-  ticket id; a batch reads and rewrites only the buckets its changes touch,
-  so its cost follows the batch, not the whole table;
+  ticket id, each with the tombstones of its deleted tickets; a batch reads
+  and rewrites only the buckets its changes touch, so its cost follows the
+  batch, not the whole table or the age of the stream;
 * the batch writes its outputs (touched buckets, rejects, audit rows,
   events, outbox) into a fresh folder and then appends one commit record
   ``(batch_id, folder, buckets)`` to the commit log. A bucket's current
@@ -122,25 +123,37 @@ class TicketChangeStream:
         self.from_name = settings.get("from_name")
         self.id_base = intake.high_water_mark(tables.tickets)
 
-    def snapshot(self, buckets: list[int] | None = None) -> DataFrame:
-        """The current ticket table, or only the given buckets of it."""
-        wanted = set(range(SNAPSHOT_BUCKETS) if buckets is None else buckets)
-        homes = {b: f for b, f in self.state.bucket_homes().items() if b in wanted}
+    def _bucket_part(self, part: str, schema: StructType, buckets: set[int]
+                     ) -> tuple[DataFrame | None, list[int]]:
+        """Rows of ``part`` for the given buckets from each bucket's latest folder.
+
+        Also returns the buckets that no committed batch has rewritten yet.
+        """
+        homes = {b: f for b, f in self.state.bucket_homes().items() if b in buckets}
         by_folder: dict[str, list[int]] = {}
         for b, folder in homes.items():
             by_folder.setdefault(folder, []).append(b)
-        schema = StructType([*TICKETS.fields, StructField("bucket", IntegerType())])
-        initial = sorted(wanted - set(homes))
-        out = self.t.tickets.where(ticket_bucket(F.col("id")).isin(initial)) if initial else None
+        stored = StructType([*schema.fields, StructField("bucket", IntegerType())])
+        out = None
         for folder, bs in by_folder.items():
-            part = (self.spark.read.schema(schema).option("basePath", f"{folder}/tickets")
-                    .parquet(f"{folder}/tickets").where(F.col("bucket").isin(bs))
-                    .select(*TICKETS.fieldNames()))
-            out = part if out is None else out.unionByName(part)
+            rows = (self.spark.read.schema(stored).option("basePath", f"{folder}/{part}")
+                    .parquet(f"{folder}/{part}").where(F.col("bucket").isin(bs))
+                    .select(*schema.fieldNames()))
+            out = rows if out is None else out.unionByName(rows)
+        return out, sorted(buckets - set(homes))
+
+    def snapshot(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current ticket table, or only the given buckets of it."""
+        wanted = set(range(SNAPSHOT_BUCKETS) if buckets is None else buckets)
+        out, untouched = self._bucket_part("tickets", TICKETS, wanted)
+        if untouched:
+            initial = self.t.tickets.where(ticket_bucket(F.col("id")).isin(untouched))
+            out = initial if out is None else initial.unionByName(out)
         return out if out is not None else self.t.tickets.limit(0)
 
-    def _deleted(self) -> DataFrame | None:
-        return self.state.union_of("deleted", DELETED_SCHEMA)
+    def deleted(self, buckets: list[int]) -> DataFrame | None:
+        """Ids of tickets deleted by earlier batches, kept as tombstones in their buckets."""
+        return self._bucket_part("deleted", DELETED_SCHEMA, set(buckets))[0]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.committed(batch_id):
@@ -161,7 +174,7 @@ class TicketChangeStream:
             # At most SNAPSHOT_BUCKETS values come back.
             touched = [r[0] for r in rows.select(ticket_bucket(F.col("ticket_id"))).distinct().collect()]
             current = self.snapshot(touched)
-            deleted = self._deleted()
+            deleted = self.deleted(touched)
             checked = ch.check_changes(current, rows, self.t.users, self.t.categories,
                                        self.t.priorities, deleted)
             checked.write.parquet(f"{folder}/checked_changes")
@@ -173,14 +186,14 @@ class TicketChangeStream:
                 .write.parquet(f"{folder}/rejected_changes")
             ch.change_audit_rows(accepted).write.parquet(f"{folder}/audit_rows")
             ch.change_events(accepted).write.parquet(f"{folder}/notification_events")
-            accepted.where(F.col("op") == "delete").select("ticket_id") \
-                .write.parquet(f"{folder}/deleted")
+            gone = accepted.where(F.col("op") == "delete").select("ticket_id")
+            if deleted is not None:
+                gone = gone.unionByName(deleted)
+            (gone.distinct().withColumn("bucket", ticket_bucket(F.col("ticket_id")))
+             .write.partitionBy("bucket").parquet(f"{folder}/deleted"))
             if self.with_outbox and self.email_on:
                 ctx = ch.change_event_context(accepted).withColumn("category", F.lit(None).cast("string"))
                 mails.append(ctx.select(*notifications.CONTEXT_COLUMNS))
-        else:
-            # Every committed folder holds every part, so later batches can read them all.
-            spark.createDataFrame([], DELETED_SCHEMA).write.parquet(f"{folder}/deleted")
         if has_subs:
             subs = batch.where(F.col("kind") == "submission").select(*[f.name for f in NEW_TICKETS.fields])
             checked = intake.check_submissions(subs, self.t.users, self.t.categories, self.t.priorities)

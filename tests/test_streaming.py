@@ -69,6 +69,14 @@ def test_stream_equals_batch_with_restart(spark, small_dir, scratch_dir):
     streamed = rows_of(job.snapshot())[1]
     batch = rows_of(change_jobs.apply_ticket_updates(spark, small_dir))[1]
     assert streamed == batch
+    rejects = {}
+    for _, folder, _ in job.state.commits():
+        for r in spark.read.parquet(f"{folder}/rejected_changes").collect():
+            assert r["change_id"] not in rejects
+            rejects[r["change_id"]] = r["reason"]
+    want = {r["change_id"]: r["reason"] for r in change_jobs.ticket_change_rejects(spark, small_dir).collect()}
+    assert rejects == want
+    assert "deleted_ticket" in set(want.values())
 
 
 def test_registered_streams_equal_batch(spark, small_dir):
