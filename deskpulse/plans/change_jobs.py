@@ -195,20 +195,22 @@ ag AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS slot, count(*) OVER ()
 SELECT f.seq, f.title, f.customer_id, a.id AS agent_id FROM first f LEFT JOIN ag a ON a.slot = f.i % a.n
 """
 
-TICKET_CHANGE_REJECTS_SQL = """
+# Every distinct change with its patch flags and the first failing reason (NULL when accepted).
+_CHECKED_CHANGES_CTE = """
 WITH c AS (SELECT DISTINCT * FROM ticket_changes),
 fd AS (SELECT ticket_id, changed_at AS d_at, change_id AS d_id FROM c WHERE op = 'delete'
        QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at, change_id) = 1),
 x AS (
   SELECT c.*,
-         c.op = 'update' AND list_contains(c.set_fields, 'status') AS s_status,
-         (c.op = 'update' AND list_contains(c.set_fields, 'agent_id')) OR c.op = 'reassign' AS s_agent,
-         c.op = 'update' AND list_contains(c.set_fields, 'category') AS s_category,
-         c.op = 'update' AND list_contains(c.set_fields, 'priority') AS s_priority,
+         coalesce(c.op = 'update' AND list_contains(c.set_fields, 'status'), false) AS s_status,
+         coalesce((c.op = 'update' AND list_contains(c.set_fields, 'agent_id')) OR c.op = 'reassign', false)
+           AS s_agent,
+         coalesce(c.op = 'update' AND list_contains(c.set_fields, 'category'), false) AS s_category,
+         coalesce(c.op = 'update' AND list_contains(c.set_fields, 'priority'), false) AS s_priority,
          fd.d_at, fd.d_id
-  FROM c LEFT JOIN fd ON fd.ticket_id = c.ticket_id)
-SELECT change_id, ticket_id, op, reason FROM (
-  SELECT change_id, ticket_id, op,
+  FROM c LEFT JOIN fd ON fd.ticket_id = c.ticket_id),
+checked AS (
+  SELECT x.*,
          CASE WHEN ticket_id NOT IN (SELECT id FROM tickets) THEN 'unknown_ticket'
               WHEN d_at IS NOT NULL AND (changed_at > d_at OR (changed_at = d_at AND change_id > d_id))
                 THEN 'deleted_ticket'
@@ -222,8 +224,67 @@ SELECT change_id, ticket_id, op, reason FROM (
               WHEN s_priority AND (priority IS NULL OR priority NOT IN (SELECT name FROM priorities))
                 THEN 'invalid_priority'
          END AS reason
-  FROM x)
-WHERE reason IS NOT NULL
+  FROM x),
+acc AS (SELECT * FROM checked WHERE reason IS NULL)
+"""
+
+TICKET_CHANGE_REJECTS_SQL = _CHECKED_CHANGES_CTE + """
+SELECT change_id, ticket_id, op, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+
+def _last_set(flag: str, column: str) -> str:
+    return (f"(SELECT ticket_id, {column} AS v FROM acc WHERE {flag} QUALIFY row_number() OVER "
+            f"(PARTITION BY ticket_id ORDER BY changed_at DESC, change_id DESC) = 1)")
+
+
+APPLY_TICKET_UPDATES_SQL = _CHECKED_CHANGES_CTE + f"""
+SELECT t.id, t.title, t.description,
+       CASE WHEN ca.ticket_id IS NULL THEN t.category ELSE ca.v END AS category,
+       CASE WHEN pr.ticket_id IS NULL THEN t.priority ELSE pr.v END AS priority,
+       CASE WHEN st.ticket_id IS NULL THEN t.status ELSE st.v END AS status,
+       t.customer_id,
+       CASE WHEN ag.ticket_id IS NULL THEN t.agent_id ELSE ag.v END AS agent_id,
+       t.created_at, coalesce(up.u, t.updated_at) AS updated_at, coalesce(t.resolved_at, te.r) AS resolved_at
+FROM tickets t
+LEFT JOIN {_last_set("s_category", "category")} ca ON ca.ticket_id = t.id
+LEFT JOIN {_last_set("s_priority", "priority")} pr ON pr.ticket_id = t.id
+LEFT JOIN {_last_set("s_status", "status")} st ON st.ticket_id = t.id
+LEFT JOIN {_last_set("s_agent", "agent_id")} ag ON ag.ticket_id = t.id
+LEFT JOIN (SELECT ticket_id, max(changed_at) AS u FROM acc
+           WHERE op = 'update' AND (s_status OR s_agent OR s_category OR s_priority)
+           GROUP BY ticket_id) up ON up.ticket_id = t.id
+LEFT JOIN (SELECT ticket_id, min(changed_at) AS r FROM acc
+           WHERE op = 'update' AND s_status AND status IN ('Resolved', 'Closed')
+           GROUP BY ticket_id) te ON te.ticket_id = t.id
+WHERE t.id NOT IN (SELECT ticket_id FROM acc WHERE op = 'delete')
+"""
+
+NOTIFICATION_EVENTS_SQL = _CHECKED_CHANGES_CTE + """,
+seqd AS (
+  SELECT a.*, t.agent_id AS snap_agent, t.status AS snap_status,
+         last_value(CASE WHEN a.s_agent THEN {'v': a.agent_id} END IGNORE NULLS) OVER w AS prev_agent,
+         last_value(CASE WHEN a.s_status THEN {'v': a.status} END IGNORE NULLS) OVER w AS prev_status
+  FROM acc a JOIN tickets t ON t.id = a.ticket_id
+  WHERE a.op IN ('update', 'reassign')
+  WINDOW w AS (PARTITION BY a.ticket_id ORDER BY a.changed_at, a.change_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+judged AS (
+  SELECT *, CASE WHEN prev_agent IS NULL THEN snap_agent ELSE prev_agent.v END AS agent_before,
+            CASE WHEN prev_status IS NULL THEN snap_status ELSE prev_status.v END AS status_before
+  FROM seqd),
+subs AS (SELECT DISTINCT * FROM new_tickets)
+SELECT 'assigned' AS event, change_id AS source_id, ticket_id, changed_at AS event_at FROM judged
+WHERE agent_id IS NOT NULL AND (op = 'reassign' OR (s_agent AND agent_id IS DISTINCT FROM agent_before))
+UNION ALL
+SELECT 'resolved', change_id, ticket_id, changed_at FROM judged
+WHERE op = 'update' AND s_status AND status = 'Resolved' AND status_before IS DISTINCT FROM 'Resolved'
+UNION ALL
+SELECT 'created', seq, (SELECT coalesce(max(id), 0) FROM tickets) + 1 + seq, submitted_at FROM subs
+WHERE title IS NOT NULL AND title <> '' AND description IS NOT NULL AND description <> ''
+  AND customer_id IN (SELECT id FROM users)
+  AND category IN (SELECT name FROM categories WHERE NOT archived)
+  AND (priority IS NULL OR priority IN (SELECT name FROM priorities))
 """
 
 
@@ -251,3 +312,10 @@ def reassign_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delete_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply only the deletes of the feed; audit rows of deleted tickets stay in the log."""
     return _apply_ops(spark, tables_dir, ("delete",), "delete_tickets")
+
+
+# The reassign-only and delete-only runs: the same rules over the feed restricted to one op.
+REASSIGN_TICKETS_SQL = APPLY_TICKET_UPDATES_SQL.replace(
+    "SELECT DISTINCT * FROM ticket_changes", "SELECT DISTINCT * FROM ticket_changes WHERE op = 'reassign'", 1)
+DELETE_TICKETS_SQL = APPLY_TICKET_UPDATES_SQL.replace(
+    "SELECT DISTINCT * FROM ticket_changes", "SELECT DISTINCT * FROM ticket_changes WHERE op = 'delete'", 1)
