@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.ordering import with_position
 from deskpulse.operators import changes as ch
 from deskpulse.operators import intake, notifications
 from deskpulse.operators.sla import read_settings
@@ -102,13 +101,23 @@ def audit_rows(t: DeskTables) -> DataFrame:
         ch.change_audit_rows(_accepted_changes(t)))
 
 
+AUDIT_SOURCES = ("change", "submission")
+
+
 def append_audit_log(logs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The audit log with ``rows`` appended under new ids above the current maximum."""
+    """The audit log with ``rows`` appended under new ids above the current maximum.
+
+    A row's id comes from its source's own unique id (change_id or seq),
+    interleaved by source so the two never collide: no global numbering and
+    no sort. Gaps are allowed; a negative source id is refused.
+    """
     base = intake.high_water_mark(logs)
-    numbered = with_position(rows, [F.col("timestamp").asc_nulls_last(), F.col("source").asc(),
-                                    F.col("source_id").asc()], "_n")
-    new = numbered.select((F.lit(base) + F.col("_n")).alias("id"), "user_id", "action_type",
-                          "resource_type", "resource_id", "details", "timestamp")
+    rank = F.when(F.col("source") == AUDIT_SOURCES[0], F.lit(0)).otherwise(F.lit(1))
+    new_id = F.when(F.col("source_id") >= 0,
+                    F.lit(base + 1) + F.col("source_id") * F.lit(len(AUDIT_SOURCES)) + rank) \
+        .otherwise(F.raise_error(F.lit("audit source ids must not be negative")))
+    new = rows.select(new_id.cast("long").alias("id"), "user_id", "action_type", "resource_type",
+                      "resource_id", "details", "timestamp")
     return logs.unionByName(new)
 
 
@@ -319,3 +328,31 @@ REASSIGN_TICKETS_SQL = APPLY_TICKET_UPDATES_SQL.replace(
     "SELECT DISTINCT * FROM ticket_changes", "SELECT DISTINCT * FROM ticket_changes WHERE op = 'reassign'", 1)
 DELETE_TICKETS_SQL = APPLY_TICKET_UPDATES_SQL.replace(
     "SELECT DISTINCT * FROM ticket_changes", "SELECT DISTINCT * FROM ticket_changes WHERE op = 'delete'", 1)
+
+DERIVE_AUDIT_LOG_SQL = _CHECKED_CHANGES_CTE + """,
+subs AS (SELECT DISTINCT * FROM new_tickets)
+SELECT 'change' AS source, change_id AS source_id, actor_id AS user_id,
+       CASE op WHEN 'update' THEN 'ticket_updated' WHEN 'reassign' THEN 'ticket_reassigned'
+               ELSE 'ticket_deleted' END AS action_type,
+       'tickets' AS resource_type, ticket_id AS resource_id,
+       CASE op WHEN 'update' THEN 'Updated ' || concat_ws(', ',
+                    CASE WHEN s_status THEN 'status: ' || coalesce(status, 'None') END,
+                    CASE WHEN s_agent THEN 'agent_id: ' || coalesce(CAST(agent_id AS VARCHAR), 'None') END,
+                    CASE WHEN s_category THEN 'category: ' || coalesce(category, 'None') END,
+                    CASE WHEN s_priority THEN 'priority: ' || coalesce(priority, 'None') END)
+               WHEN 'reassign' THEN 'Reassigned to agent ' || coalesce(CAST(agent_id AS VARCHAR), 'None')
+               ELSE 'Deleted ticket ' || CAST(ticket_id AS VARCHAR) END AS details,
+       changed_at AS timestamp
+FROM acc WHERE op <> 'update' OR s_status OR s_agent OR s_category OR s_priority
+UNION ALL
+SELECT 'submission', seq, customer_id, 'ticket_created', 'tickets',
+       (SELECT coalesce(max(id), 0) FROM tickets) + 1 + seq,
+       'Created ticket ''' || title || ''' (category: ' || coalesce(category, 'None') || ', priority: '
+         || coalesce(priority, 'None') || ')',
+       submitted_at
+FROM subs
+WHERE title IS NOT NULL AND title <> '' AND description IS NOT NULL AND description <> ''
+  AND customer_id IN (SELECT id FROM users)
+  AND category IN (SELECT name FROM categories WHERE NOT archived)
+  AND (priority IS NULL OR priority IN (SELECT name FROM priorities))
+"""

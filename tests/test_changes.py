@@ -98,3 +98,13 @@ def test_job_writes_a_new_version(spark, small_dir):
     snap = change_jobs.apply_ticket_updates(spark, small_dir)
     files = snap.inputFiles()
     assert files and all("/apply_ticket_updates/" in f for f in files)
+
+
+def test_appended_audit_log_ids_are_new_and_distinct(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    rows = change_jobs.audit_rows(t)
+    logs = change_jobs.append_audit_log(t.activity_logs, rows)
+    old_max = t.activity_logs.agg(F.max("id")).first()[0]
+    new = logs.where(F.col("id") > old_max)
+    assert new.count() == rows.count()
+    assert logs.select("id").distinct().count() == logs.count()
