@@ -17,18 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.session import run_dir
+from deskpulse.sources.tables import materialise
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: 1, 2, 3 ... in the total order ``order`` (which must be total)."""
-    spark = df.sparkSession
-    path = f"{run_dir(spark, 'positions')}/sorted"
-    (df.orderBy(*order)
-       .withColumn("_mid", F.monotonically_increasing_id())
-       .write.parquet(path))
-    marked = spark.read.parquet(path).withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+    path = f"{run_dir(df.sparkSession, 'positions')}/sorted"
+    sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    marked = materialise(sorted_rows, path).withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
     counts = marked.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: a window over it is tiny by construction.
     offsets = counts.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskpulse.operators import constraints, directory
 from deskpulse.schemas import TICKETS
 from deskpulse.session import run_dir
-from deskpulse.sources.tables import load_tables, read_table, typed_users
+from deskpulse.sources.tables import load_tables, materialise, read_table, typed_users
 
 TYPED_SCAN_SQL = """
 SELECT id, username, email, role, created_at, coalesce(status, 'active') AS status FROM users
@@ -200,9 +200,7 @@ def load_ticket_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, "load_ticket_snapshot")
-    checked = constraints.ticket_quarantine_reason(t.tickets, t.users)
-    checked.write.parquet(f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
+    checked = materialise(constraints.ticket_quarantine_reason(t.tickets, t.users), f"{out}/checked")
     checked.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
     checked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/tickets")
     return spark.read.schema(TICKETS).parquet(f"{out}/tickets")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from deskpulse.operators import changes as ch
 from deskpulse.operators import intake, notifications
 from deskpulse.operators.sla import read_settings
-from deskpulse.schemas import ACTIVITY_LOGS, TICKETS
+from deskpulse.schemas import TICKETS
 from deskpulse.session import run_dir
-from deskpulse.sources.tables import DeskTables, load_tables
+from deskpulse.sources.tables import DeskTables, load_tables, materialise
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -42,8 +42,7 @@ def accepted_intake(t: DeskTables) -> DataFrame:
 def materialised_changes(t: DeskTables, out: str) -> DataFrame:
     """Validated distinct changes, written once under ``out`` and read back."""
     checked = ch.check_changes(t.tickets, t.ticket_changes, t.users, t.categories, t.priorities)
-    _write(checked, f"{out}/checked_changes")
-    return _reread(t.spark, f"{out}/checked_changes")
+    return materialise(checked, f"{out}/checked_changes")
 
 
 def ticket_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,12 +53,9 @@ def ticket_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, "ticket_intake")
-    checked = checked_submissions(t)
-    _write(checked, f"{out}/checked_submissions")
-    checked = _reread(spark, f"{out}/checked_submissions")
-    accepted = intake.new_tickets_from(checked.where("accepted"), intake.high_water_mark(t.tickets))
-    _write(accepted, f"{out}/accepted")
-    accepted = _reread(spark, f"{out}/accepted")
+    checked = materialise(checked_submissions(t), f"{out}/checked_submissions")
+    accepted = materialise(intake.new_tickets_from(checked.where("accepted"),
+                                                   intake.high_water_mark(t.tickets)), f"{out}/accepted")
     _write(t.tickets.unionByName(intake.as_ticket_rows(accepted)), f"{out}/tickets")
     _write(checked.where(~F.col("accepted")).select("seq", "reason"), f"{out}/rejected_submissions")
     _write(intake.submission_audit_rows(accepted), f"{out}/audit_rows")
@@ -125,11 +121,8 @@ def derive_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit rows of accepted submissions and accepted changes; writes the appended log."""
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, "derive_audit_log")
-    rows = audit_rows(t)
-    _write(rows, f"{out}/audit_rows")
-    rows = _reread(spark, f"{out}/audit_rows")
+    rows = materialise(audit_rows(t), f"{out}/audit_rows")
     _write(append_audit_log(t.activity_logs, rows), f"{out}/activity_logs")
-    _reread(spark, f"{out}/activity_logs", ACTIVITY_LOGS)
     return rows
 
 
@@ -157,17 +150,14 @@ def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
         return notifications.empty_outbox(spark)
     out = run_dir(spark, "notification_outbox")
     mails = notifications.render_outbox(outbox_context(t), t.users, settings.get("from_name"))
-    _write(mails, f"{out}/outbox")
-    return _reread(spark, f"{out}/outbox")
+    return materialise(mails, f"{out}/outbox")
 
 
 def load_and_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-load new tickets with round-robin agents; writes the extended ticket table."""
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, "load_and_assign")
-    loaded = intake.load_and_assign(t.new_tickets, t.tickets, t.users)
-    _write(loaded, f"{out}/loaded")
-    loaded = _reread(spark, f"{out}/loaded")
+    loaded = materialise(intake.load_and_assign(t.new_tickets, t.tickets, t.users), f"{out}/loaded")
     base = intake.high_water_mark(t.tickets)
     subs = intake.distinct_submissions(t.new_tickets).select("seq", "description", "category",
                                                               "priority", "submitted_at")
@@ -301,9 +291,8 @@ def _apply_ops(spark: SparkSession, tables_dir: str, ops: tuple[str, ...], job:
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, job)
     feed = t.ticket_changes.where(F.col("op").isin(list(ops)))
-    checked = ch.check_changes(t.tickets, feed, t.users, t.categories, t.priorities)
-    _write(checked, f"{out}/checked_changes")
-    checked = _reread(spark, f"{out}/checked_changes")
+    checked = materialise(ch.check_changes(t.tickets, feed, t.users, t.categories, t.priorities),
+                          f"{out}/checked_changes")
     accepted = checked.where("accepted")
     _write(ch.fold_accepted(t.tickets, accepted), f"{out}/tickets")
     _write(checked.where(~F.col("accepted")).select("change_id", "ticket_id", "op", "reason"),

@@ -9,7 +9,7 @@ from deskpulse.operators import accounts, reference_data
 from deskpulse.operators.intake import high_water_mark
 from deskpulse.schemas import USER_COLUMNS
 from deskpulse.session import run_dir
-from deskpulse.sources.tables import load_tables
+from deskpulse.sources.tables import load_tables, materialise
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -20,12 +20,9 @@ def ingest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create accounts from the create requests; writes the users table, rejects and audit rows."""
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, "ingest_users")
-    checked = accounts.check_user_creates(t.user_changes, t.users)
-    _write(checked, f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
-    created = accounts.new_users(checked.where("accepted"), high_water_mark(t.users))
-    _write(created, f"{out}/created")
-    created = spark.read.parquet(f"{out}/created")
+    checked = materialise(accounts.check_user_creates(t.user_changes, t.users), f"{out}/checked")
+    created = materialise(accounts.new_users(checked.where("accepted"), high_water_mark(t.users)),
+                          f"{out}/created")
     _write(t.users.unionByName(created.select(*USER_COLUMNS)), f"{out}/users")
     _write(checked.where(~F.col("accepted")).select("change_id", "reason"), f"{out}/rejected")
     _write(accounts.user_created_audit(created), f"{out}/audit_rows")
@@ -36,23 +33,19 @@ def apply_user_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply admin and self-service edits; writes the users table, rejects and audit rows."""
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, "apply_user_updates")
-    checked = accounts.check_user_updates(t.user_changes, t.users)
-    _write(checked, f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
-    _write(accounts.apply_user_updates(t.users, checked), f"{out}/users")
+    checked = materialise(accounts.check_user_updates(t.user_changes, t.users), f"{out}/checked")
+    users = materialise(accounts.apply_user_updates(t.users, checked), f"{out}/users")
     _write(checked.where(~F.col("accepted")).select("change_id", "reason"), f"{out}/rejected")
     _write(accounts.user_update_audit(checked), f"{out}/audit_rows")
-    return spark.read.parquet(f"{out}/users")
+    return users
 
 
 def delete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Process delete requests; writes the users table without the deleted users and audit rows."""
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, "delete_users")
-    outcomes = accounts.delete_outcomes(t.user_changes, t.users, t.tickets, t.activity_logs,
-                                        t.system_settings)
-    _write(outcomes, f"{out}/outcomes")
-    outcomes = spark.read.parquet(f"{out}/outcomes")
+    outcomes = materialise(accounts.delete_outcomes(t.user_changes, t.users, t.tickets, t.activity_logs,
+                                                    t.system_settings), f"{out}/outcomes")
     _write(accounts.remaining_users(t.users, outcomes), f"{out}/users")
     _write(accounts.user_deleted_audit(outcomes), f"{out}/audit_rows")
     return outcomes.select("change_id", "user_id", "outcome")
@@ -73,19 +66,19 @@ def upsert_sla_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, "upsert_sla_settings")
     checked = reference_data.sla_batches(t.setting_changes, t.priorities)
-    _write(reference_data.upsert_sla_settings(t.sla_settings, checked), f"{out}/sla_settings")
+    table = materialise(reference_data.upsert_sla_settings(t.sla_settings, checked), f"{out}/sla_settings")
     _write(reference_data.sla_audit_rows(checked), f"{out}/audit_rows")
-    return spark.read.parquet(f"{out}/sla_settings")
+    return table
 
 
 def upsert_system_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert system settings; writes the new table and one audit row per write."""
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, "upsert_system_settings")
-    _write(reference_data.upsert_system_settings(t.system_settings, t.setting_changes),
-           f"{out}/system_settings")
+    table = materialise(reference_data.upsert_system_settings(t.system_settings, t.setting_changes),
+                        f"{out}/system_settings")
     _write(reference_data.setting_audit_rows(t.setting_changes), f"{out}/audit_rows")
-    return spark.read.parquet(f"{out}/system_settings")
+    return table
 
 
 APPLY_PRIORITY_UPDATES_SQL = """

@@ -103,3 +103,13 @@ class DeskTables:
 
 def load_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DeskTables:
     return DeskTables(spark, tables_dir, fmt)
+
+
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return it read back with the same schema.
+
+    Used to cut long lineages at a written table in the shared scratch area;
+    the explicit schema keeps an empty result readable.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

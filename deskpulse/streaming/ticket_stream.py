@@ -37,7 +37,7 @@ from deskpulse.operators import changes as ch
 from deskpulse.operators import intake, notifications
 from deskpulse.operators.sla import read_settings
 from deskpulse.schemas import NEW_TICKETS, TICKET_CHANGES, TICKETS
-from deskpulse.sources.tables import DeskTables
+from deskpulse.sources.tables import DeskTables, materialise
 
 SNAPSHOT_BUCKETS = 64
 COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False),
@@ -177,8 +177,7 @@ class TicketChangeStream:
             deleted = self.deleted(touched)
             checked = ch.check_changes(current, rows, self.t.users, self.t.categories,
                                        self.t.priorities, deleted)
-            checked.write.parquet(f"{folder}/checked_changes")
-            checked = spark.read.parquet(f"{folder}/checked_changes")
+            checked = materialise(checked, f"{folder}/checked_changes")
             accepted = checked.where("accepted")
             (ch.fold_accepted(current, accepted).withColumn("bucket", ticket_bucket(F.col("id")))
              .write.partitionBy("bucket").parquet(f"{folder}/tickets"))
@@ -198,8 +197,7 @@ class TicketChangeStream:
             subs = batch.where(F.col("kind") == "submission").select(*[f.name for f in NEW_TICKETS.fields])
             checked = intake.check_submissions(subs, self.t.users, self.t.categories, self.t.priorities)
             created = intake.new_tickets_from(checked.where("accepted"), self.id_base)
-            created.write.parquet(f"{folder}/accepted_submissions")
-            created = spark.read.parquet(f"{folder}/accepted_submissions")
+            created = materialise(created, f"{folder}/accepted_submissions")
             if self.with_outbox and self.email_on:
                 mails.append(created.select(
                     F.lit("created").alias("event"), F.col("seq").alias("source_id"),
