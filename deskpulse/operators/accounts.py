@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.claims import resolve_claims
 from deskpulse.functions.lookup import key_exists
-from deskpulse.functions.ordering import with_position
 from deskpulse.operators.changes import change_order
 from deskpulse.schemas import USER_COLUMNS, USER_ROLES, USER_STATUSES
 
@@ -65,10 +64,17 @@ def check_user_creates(user_changes: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def new_users(accepted_creates: DataFrame, id_base: int) -> DataFrame:
-    """Accepted creates as users with ids above ``id_base`` (defaults: customer, active)."""
-    numbered = with_position(accepted_creates, [F.col("changed_at").asc(), F.col("change_id").asc()], "_n")
-    return numbered.select(
-        "change_id", (F.lit(id_base) + F.col("_n")).alias("id"), "username", "email",
+    """Accepted creates as users with ids above ``id_base`` (defaults: customer, active).
+
+    The id is the high-water mark plus one plus the request's change_id:
+    distinct without a global numbering or sort; gaps are allowed, and a
+    negative change_id is refused.
+    """
+    change = F.col("change_id")
+    new_id = F.when(change >= 0, F.lit(id_base + 1) + change).otherwise(
+        F.raise_error(F.lit("change_id must not be negative")))
+    return accepted_creates.select(
+        "change_id", new_id.cast("long").alias("id"), "username", "email",
         F.coalesce(F.col("role"), F.lit("customer")).alias("role"),
         F.col("changed_at").alias("created_at"),
         F.coalesce(F.col("status"), F.lit("active")).alias("status"))
