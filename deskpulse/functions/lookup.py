@@ -39,7 +39,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> Dat
 def left_lookup(left: DataFrame, key: str, right: DataFrame, right_key: str,
                 columns: dict[str, str], salt_by: list[str] | None = None,
                 max_broadcast_rows: int = DIMENSION_MAX_ROWS, found: str | None = None,
-                few_keys: bool = True) -> DataFrame:
+                few_keys: bool = True, keys_from: DataFrame | None = None) -> DataFrame:
     """Left-join ``right``'s ``columns`` (source -> output name) onto ``left`` by key.
 
     ``right_key`` must be unique in ``right``. NULL keys match nothing. With
@@ -48,9 +48,11 @@ def left_lookup(left: DataFrame, key: str, right: DataFrame, right_key: str,
     the reduced lookup is worth counting for a broadcast; for keys that cover
     most of a growing table (customers) the count is skipped and the join goes
     straight to the shuffle path (which Spark still broadcasts by its own size
-    estimate while the table is small).
+    estimate while the table is small). ``keys_from`` is a cheaper frame with
+    the same key values as ``left`` (for example the raw feed before
+    de-duplication) from which the used keys are collected.
     """
-    used = left.select(F.col(key).alias("_lk_used")).where(F.col("_lk_used").isNotNull()).distinct()
+    used = (keys_from if keys_from is not None else left).select(F.col(key).alias("_lk_used")).where(F.col("_lk_used").isNotNull()).distinct()
     side = right.where(F.col(right_key).isNotNull()).join(
         used, F.col(right_key) == F.col("_lk_used"), "left_semi").select(
         F.col(right_key).alias("_lk_rk"), *[F.col(src).alias(dst) for src, dst in columns.items()],
@@ -72,11 +74,13 @@ def left_lookup(left: DataFrame, key: str, right: DataFrame, right_key: str,
 
 
 def key_exists(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str,
-               flag: str, salt_by: list[str] | None = None, few_keys: bool = True) -> DataFrame:
+               flag: str, salt_by: list[str] | None = None, few_keys: bool = True,
+               keys_from: DataFrame | None = None) -> DataFrame:
     """Add boolean ``flag``: the key is not NULL and occurs in ``lookup``."""
     side = lookup.select(F.col(lookup_key).alias("_ke")).where(F.col("_ke").isNotNull()) \
         .distinct().withColumn(flag, F.lit(True))
-    return left_lookup(df, key, side, "_ke", {flag: flag}, salt_by, few_keys=few_keys) \
+    return left_lookup(df, key, side, "_ke", {flag: flag}, salt_by, few_keys=few_keys,
+                       keys_from=keys_from) \
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -95,7 +95,7 @@ def check_changes(tickets: DataFrame, changes: DataFrame, users: DataFrame,
     """
     c = distinct_changes(changes)
     c = c.withColumns({f"sets_{f}": _sets(f) for f in PATCH_FIELDS})
-    c = key_exists(c, "agent_id", users, "id", "agent_known", salt_by=["change_id"])
+    c = key_exists(c, "agent_id", users, "id", "agent_known", salt_by=["change_id"], keys_from=changes)
     c = _name_flag(c, "category", categories.where(~F.coalesce(F.col("archived"), F.lit(False))),
                    "category_known")
     c = _name_flag(c, "priority", priorities, "priority_known")
