@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deskpulse.functions.lookup import null_safe_in
 from deskpulse.operators import ageing, metrics, scope, trends
 from deskpulse.plans.common import AS_OF
 from deskpulse.plans.queues import ticket_report
@@ -36,7 +38,7 @@ def analytics_export_bundle(spark: SparkSession, tables_dir: str,
     """Write the analytics page's datasets for one viewer and range; return the manifest.
 
     The scoped range is persisted once and every dataset derives from it or
-    from the scoped tickets. Facet lists default to every value present.
+    from the scoped tickets. A facet list left as None selects every value.
     The resolution, agent and trend datasets ignore the facet selection, as
     the analytics page does.
     """
@@ -45,14 +47,11 @@ def analytics_export_bundle(spark: SparkSession, tables_dir: str,
     scoped = scope.analytics_scope(t.tickets, role, viewer_id)
     raw = scope.created_in_range(scoped, start, end).persist()
     try:
-        if categories is None and priorities is None and statuses is None:
-            filtered = raw
-        else:
-            facet = lambda c, chosen: chosen if chosen is not None else [
-                r[0] for r in raw.select(c).distinct().collect()]
-            filtered = scope.multiselect_filter(raw, facet("category", categories),
-                                                facet("priority", priorities),
-                                                facet("status", statuses))
+        # A facet left as None has every value selected, so it imposes no condition.
+        filtered = raw
+        for column, chosen in (("category", categories), ("priority", priorities), ("status", statuses)):
+            if chosen is not None:
+                filtered = filtered.where(null_safe_in(F.col(column), list(chosen)))
         performers = scoped if role != "agent" else scope.analytics_scope(t.tickets, "agent", viewer_id)
         datasets = {
             "raw_tickets": raw,
