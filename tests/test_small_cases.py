@@ -131,3 +131,20 @@ def test_load_and_assign_round_robin_and_skips(spark, small_dir):
     agents = [r["id"] for r in t.users.where("role = 'agent' AND status = 'active'").orderBy("id").collect()]
     got = {r["seq"]: r["agent_id"] for r in intake.load_and_assign(subs, t.tickets, t.users).collect()}
     assert got == {10: agents[0], 14: agents[4 % len(agents)]}
+
+
+def test_audit_details_print_none_for_null(spark, small_dir):
+    from deskpulse.operators import changes as ch
+    t = load_tables(spark, small_dir)
+    tickets = _tickets(spark, [_t(1, agent=None)])
+    agent = t.users.where("role = 'agent'").first()["id"]
+    feed = spark.createDataFrame([
+        (1, datetime(2024, 4, 2), 3, "update", 1, ["agent_id", "status"], None, None, None, None),
+        (2, datetime(2024, 4, 3), 3, "update", 1, [], "Closed", agent, None, None),
+        (3, datetime(2024, 4, 4), None, "reassign", 1, ["agent_id"], None, agent, None, None),
+    ], t.ticket_changes.schema)
+    result = ch.apply_changes(tickets, feed, t.users, t.categories, t.priorities)
+    rows = {r["source_id"]: r for r in ch.change_audit_rows(result.accepted).collect()}
+    assert set(rows) == {1, 3}                      # the empty patch logs nothing
+    assert rows[1]["details"] == "Updated status: None, agent_id: None"
+    assert rows[3]["action_type"] == "ticket_reassigned" and rows[3]["user_id"] is None
