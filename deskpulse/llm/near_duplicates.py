@@ -7,7 +7,7 @@ the least token of its set. Similar sets keep meeting, others part quickly.
 Small nodes are compared exhaustively on 128-bit sketches, and several trees together
 reach the recall. A node in which many sets lie near one pivot is a large group of near copies:
 there each member is paired with the pivot only, and members that turn out not to be linked to it are
-compared with the whole node. All pairs found are confirmed on the full sets.
+compared with the whole node, block by block. All pairs found are confirmed on the full sets.
 
 Only connected groups are reported, so no group is ever expanded into all its pairs.
 
@@ -18,6 +18,8 @@ with nothing; repeated rows fall into one group; an empty table gives no rows.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -32,8 +34,11 @@ from deskpulse.llm.text_arrays import chunks, mix, shingle_sets
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 TREES = 3
-BRANCHES = 3
+#: Children that a document follows on the first levels, and on all later ones. There, sets that
+#: are less alike than the threshold become fewer from level to level, and similar ones still meet.
+BRANCHES = (3.0, 3.0, 1.25)
 SMALL_NODE = 32
+BLOCK_MEMBERS = 256
 PATH_VALUES = 32        # minwise values that paths can follow
 SKETCH_BITS = 128       # one bit of as many minwise values
 #: Sketches of two sets at the threshold differ in 13 bits on average; 28 is over four deviations more.
@@ -73,19 +78,29 @@ def sketched(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCHES)
 
 
+def distance(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ."""
+    return F.bit_count(a["high"].bitwiseXOR(b["high"])) + F.bit_count(a["low"].bitwiseXOR(b["low"]))
+
+
 def near(a: Column, b: Column) -> Column:
     """Whether two sketches are close enough for their sets to be similar."""
-    return (F.bit_count(a["high"].bitwiseXOR(b["high"])) + F.bit_count(a["low"].bitwiseXOR(b["low"]))) <= NEAR_BITS
+    return distance(a, b) <= NEAR_BITS
+
 
+def branched(nodes: DataFrame, level: int) -> DataFrame:
+    """Send each row of ``node``, ``id``, ``high``, ``low`` and ``path`` to the node's chosen children.
 
-def branched(nodes: DataFrame) -> DataFrame:
-    """Send each row of ``node``, ``id``, ``high``, ``low`` and ``path`` to the node's chosen children."""
+    A fraction of a branch is one that only so many nodes have.
+    """
+    branches = BRANCHES[min(level, len(BRANCHES) - 1)]
 
     def child(branch: int) -> Column:
         choice = F.pmod(F.xxhash64("node", F.lit(branch)), F.lit(PATH_VALUES)).cast("int")
-        return F.xxhash64("node", F.lit(branch), F.get("path", choice))
+        chance = F.pmod(F.xxhash64(F.lit(branch), "node"), F.lit(1000)) < int(1000 * (branches - branch))
+        return F.when(chance, F.xxhash64("node", F.lit(branch), F.get("path", choice)))
 
-    children = F.explode(F.array_distinct(F.array(*[child(b) for b in range(BRANCHES)])))
+    children = F.explode(F.array_compact(F.array_distinct(F.array(*[child(b) for b in range(math.ceil(branches))]))))
     return nodes.select(children.alias("node"), "id", "high", "low")
 
 
@@ -93,27 +108,28 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a`` < ``b`` of class ids that may be similar, and the members of nodes that hold a large group."""
     member, pivot = F.struct("id", "high", "low"), F.col("pivot")
     frontier = branched(classes.select(F.explode(F.array(*[F.lit(t).cast("long") for t in range(TREES)])).alias("node"),
-                                       "id", "high", "low", "path"))
+                                       "id", "high", "low", "path"), 0)
     found, crowded = [], []
-    while True:
+    for level in itertools.count(1):
         frontier = stored(frontier, "path-nodes")
+        if level > 1 and frontier.isEmpty():
+            break
+        small_size = SMALL_NODE * level  # what is still together further down is worth comparing in larger nodes
         heads = frontier.groupBy("node").agg(F.count(F.lit(1)).alias("members"), F.min(member).alias("pivot"))
         shared = stored(frontier.join(heads.where(F.col("members") > 1), "node"), "shared-nodes")
-        small = (shared.where(F.col("members") <= SMALL_NODE).groupBy("node")
+        small = (shared.where(F.col("members") <= small_size).groupBy("node")
                  .agg(F.sort_array(F.collect_list(member)).alias("all")))
         partners = lambda a: F.transform(F.filter("all", lambda b: (a["id"] < b["id"]) & near(a, b)),
                                          lambda b: F.struct(a["id"].alias("a"), b["id"].alias("b")))
         found.append(small.select(F.inline(F.flatten(F.transform("all", partners)))))
-        large = shared.where(F.col("members") > SMALL_NODE).withColumn("close", near(member, pivot))
+        large = shared.where(F.col("members") > small_size).withColumn("close", near(member, pivot))
         groups = large.where("close").groupBy("node").count().where(F.col("count") > SMALL_NODE).select("node")
         dense = stored(large.join(groups, "node", "left_semi"), "crowded-nodes")
         crowded.append(dense)
         found.append(dense.where(F.col("close") & (F.col("id") != pivot["id"]))
                      .select(pivot["id"].alias("a"), F.col("id").alias("b")))
         rest = large.join(groups, "node", "left_anti").unionByName(dense.where(~F.col("close")))
-        frontier = branched(rest.select("node", "id", "high", "low").join(classes.select("id", "path"), "id"))
-        if rest.isEmpty():
-            break
+        frontier = branched(rest.select("node", "id", "high", "low").join(classes.select("id", "path"), "id"), level)
     every = lambda parts: reduce(DataFrame.unionByName, parts)
     return stored(every(found).distinct(), "near-pairs"), every(crowded)
 
@@ -166,17 +182,26 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def strays(pairs: DataFrame, links: DataFrame, crowded: DataFrame, labels: DataFrame) -> DataFrame:
-    """Further pairs in crowded nodes: members close to the pivot but not linked to it, with members of other groups."""
-    known = crowded.select("node", "id", "high", "low", F.col("pivot")["id"].alias("pivot_id"), "close")
-    component = labels.select("id", "component")
-    placed = known.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    """Further pairs in crowded nodes, for members close to the pivot but not linked to it.
+
+    Members are compared block by block, and each stray is paired with the
+    nearest member of another group in every block.
+    """
+    placed = (crowded.select("node", "id", "high", "low", F.col("pivot")["id"].alias("pivot_id"), "close",
+                             F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("members") / BLOCK_MEMBERS)).alias("block"))
+              .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
     lone = (placed.where(F.col("close") & (F.col("id") != F.col("pivot_id")))
             .join(links.select(F.col("a").alias("pivot_id"), F.col("b").alias("id")), ["pivot_id", "id"], "left_anti"))
-    a, b = lone.alias("a"), placed.alias("b")
-    same_node = (F.col("a.node") == F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
-    close = near(F.struct("a.high", "a.low"), F.struct("b.high", "b.low"))
-    met = a.join(b, same_node & close).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
-    return met.distinct().join(pairs, ["a", "b"], "left_anti")
+    blocks = lambda rows, name: rows.groupBy("node", "block").agg(
+        F.collect_list(F.struct("id", "component", "high", "low")).alias(name)).drop("block")
+
+    def nearest(a: Column) -> Column:
+        others = F.filter("members", lambda b: (a["component"] != b["component"]) & near(a, b))
+        b = F.array_min(F.transform(others, lambda b: F.struct(distance(a, b).alias("bits"), b["id"].alias("id"))))["id"]
+        return F.struct(F.least(a["id"], b).alias("a"), F.greatest(a["id"], b).alias("b"), b.isNotNull().alias("found"))
+
+    met = blocks(lone, "strays").join(blocks(placed, "members"), "node").select(F.inline(F.transform("strays", nearest)))
+    return met.where("found").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
