@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm.tables import read, smaller_side, stored
+from deskpulse.llm.tables import read, stored
 from deskpulse.llm.text_arrays import TextChunk, chunks, span_hasher
 
 PASSAGE_WORDS = 50
@@ -70,52 +70,54 @@ def seeded(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, RUNS)
 
 
+def with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """``doc_id``, ``text`` and the ``runs`` of each document; the texts are dealt out but not sorted."""
+    grouped = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(grouped.hint("shuffle_hash"), "doc_id", how)
+            .select("doc_id", "text", "runs"))
+
+
+def window_starts(chunk: TextChunk, runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of each text's runs: the text's number and the window's first word in the chunk."""
+    run = runs.flatten()
+    first, count = (run.field(i).to_numpy(zero_copy_only=False) for i in range(2))
+    text = np.repeat(np.arange(chunk.rows), np.diff(runs.offsets.to_numpy()))
+    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(text, count), np.repeat(chunk.bounds[text] + first, count) + offset
+
+
 def window_rows(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """One row for each window of the given runs, with the hash of its 50 words."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1)):
-                wanted = batch.column(2).slice(chunk.first_row, chunk.rows)
-                run = wanted.flatten()
-                anchor, surroundings, first, count = (run.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-                sizes = np.diff(wanted.offsets.to_numpy())
-                text = np.repeat(np.arange(chunk.rows), sizes)
-                offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                start = np.repeat(chunk.bounds[text] + first, count) + offset
+                text, start = window_starts(chunk, batch.column(2).slice(chunk.first_row, chunk.rows))
                 hashes = span_hasher(chunk.hashes())(start, start + PASSAGE_WORDS)
-                ids = batch.column(0).slice(chunk.first_row, chunk.rows).take(pa.array(np.repeat(text, count)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.repeat(anchor, count)), pa.array(np.repeat(surroundings, count)),
-                     pa.array(offset, pa.int32()), pa.array(hashes.view(np.int64))],
-                    ["doc_id", "anchor", "surroundings", "offset", "window"])
+                    [batch.column(0).slice(chunk.first_row, chunk.rows).take(pa.array(text)),
+                     pa.array(start - chunk.bounds[text], pa.int32()), pa.array(hashes.view(np.int64))],
+                    ["doc_id", "first", "window"])
 
-    grouped = runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "surroundings", "first", "windows")).alias("runs"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(smaller_side(grouped, runs.count()), "doc_id")
-    return texts.select("doc_id", "text", "runs").mapInArrow(
-        extend, "doc_id long, anchor long, surroundings long, offset int, window long")
+    return with_runs(docs, runs, "inner").mapInArrow(extend, "doc_id long, first int, window long")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``first`` and ``windows``: runs of windows that also start in an earlier document."""
     runs = stored(seeded(docs), "anchored-runs")
     shared = (runs.groupBy("anchor").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-              .where(F.col("earliest") < F.col("latest")).select("anchor", "earliest"))
+              .where(F.col("earliest") < F.col("latest")).select("anchor"))
     seeds = stored(runs.join(shared, "anchor"), "shared-anchors")
-    alike = ["anchor", "surroundings"]
-    settled = stored(seeds.groupBy(*alike, "earliest").agg(F.min(F.struct("doc_id", "first", "windows")).alias("head")),
-                     "surroundings")
-    mixed = settled.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    heads = stored(settled.join(mixed, "anchor").select(*alike, "head.*"), "differing-surroundings")
-    windows = stored(window_rows(docs, heads), "differing-windows")
-    before = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("owner"))
-    partly = (windows.join(before, ["anchor", "window"]).where(F.col("owner") < F.col("doc_id"))
-              .groupBy(*alike).agg(F.collect_set("offset").alias("offsets")))
-    judged = seeds.join(settled.select(*alike, F.col("head.doc_id").alias("owner")), alike)
-    whole = judged.where(F.col("owner") < F.col("doc_id")).select("doc_id", "first", "windows")
-    parts = (judged.where((F.col("owner") == F.col("doc_id")) & (F.col("earliest") < F.col("doc_id"))).join(partly, alike)
-             .select("doc_id", F.explode(F.transform("offsets", lambda o: F.col("first") + o)).alias("first"), F.lit(1).alias("windows")))
-    return whole.unionByName(parts)
+    owners = stored(seeds.groupBy("anchor", "surroundings").agg(F.min("doc_id").alias("owner")), "surroundings")
+    differing = owners.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("differs"))
+    judged = stored(seeds.join(owners.join(differing, "anchor"), ["anchor", "surroundings"])
+                    .where((F.col("owner") < F.col("doc_id")) | F.col("differs"))
+                    .select("doc_id", "first", "windows", (F.col("owner") < F.col("doc_id")).alias("settled")), "judged-runs")
+    windows = stored(window_rows(docs, judged.where(~F.col("settled"))), "differing-windows")
+    before = windows.groupBy("window").agg(F.min("doc_id").alias("owner"))
+    single = (windows.join(before, "window").where(F.col("owner") < F.col("doc_id"))
+              .select("doc_id", "first", F.lit(1).alias("windows")))
+    return judged.where("settled").select("doc_id", "first", "windows").unionByName(single)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -124,13 +126,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1)):
-                wanted = batch.column(2).slice(chunk.first_row, chunk.rows).fill_null([])
-                run = wanted.flatten()
-                first, count = (run.field(i).to_numpy(zero_copy_only=False) for i in range(2))
-                start = np.repeat(chunk.bounds[:-1], np.diff(wanted.offsets.to_numpy())) + first
-                change = np.zeros(len(chunk.start) + 1, dtype=np.int64)
-                np.add.at(change, start, 1)
-                np.add.at(change, start + count - 1 + PASSAGE_WORDS, -1)
+                _, start = window_starts(chunk, batch.column(2).slice(chunk.first_row, chunk.rows).fill_null([]))
+                size = len(chunk.start) + 1
+                change = np.bincount(start, minlength=size) - np.bincount(start + PASSAGE_WORDS, minlength=size)
                 kept = np.cumsum(change)[:-1] == 0
                 kept_before = np.concatenate([[0], np.cumsum(kept)])
                 data = chunk.data.tobytes()
@@ -145,11 +143,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                      pa.array(n_words - n_kept, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
                     ["doc_id", "n_words", "n_removed", "kept"])
 
-    repeats = stored(repeated_windows(docs), "repeats")
-    grouped = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(
-        smaller_side(grouped, repeats.count()), "doc_id", "left")
-    return texts.select("doc_id", "text", "runs").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return with_runs(docs, repeated_windows(docs), "left").mapInArrow(
+        cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
