@@ -37,7 +37,7 @@ class SlotMap:
         return cls(0, shards, tuple(slot % shards for slot in range(slots)))
 
     def rebalanced(self, slot_bytes: dict[int, int], shards: int | None = None) -> SlotMap:
-        """Move slots from the fullest to the emptiest shard while that narrows the gap.
+        """Move slots from fuller shards to the emptiest one while that narrows a gap.
 
         Each move takes the slot whose size is nearest to half the gap, so few
         slots move and the loop ends when no single move helps any more.
@@ -49,18 +49,22 @@ class SlotMap:
             if slot_bytes.get(slot):
                 held[shard][slot] = slot_bytes[slot]
         load = [sum(slots.values()) for slots in held]
-        while True:
-            full, empty = load.index(max(load)), load.index(min(load))
+        closed: set[int] = set()  # shards that no single move can relieve, such as one with a single giant record
+        while len(closed) < shards:
+            full = max((s for s in range(shards) if s not in closed), key=lambda s: load[s])
+            empty = load.index(min(load))
             gap = load[full] - load[empty]
             slot = min((s for s, size in held[full].items() if size < gap),
                        key=lambda s: (abs(2 * held[full][s] - gap), s), default=None)
             if slot is None:
-                return SlotMap(self.version + 1, shards, tuple(shard_of))
+                closed.add(full)
+                continue
             size = held[full].pop(slot)
             held[empty][slot] = size
             load[full] -= size
             load[empty] += size
             shard_of[slot] = empty
+        return SlotMap(self.version + 1, shards, tuple(shard_of))
 
     def frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
