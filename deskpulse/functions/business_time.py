@@ -62,7 +62,10 @@ class BusinessCalendar:
         self.works = "array(" + ", ".join("true" if w in days else "false" for w in range(7)) + ")"
 
     def elapsed(self, ts_col: str, prefix: str, df: DataFrame) -> DataFrame:
-        """Add ``<prefix>_b``: business microseconds before the local time of ``ts_col``."""
+        """Add ``<prefix>_b``: business microseconds before the local time of ``ts_col``.
+
+        ``<prefix>_open`` tells whether that time lies within working hours.
+        """
         us, day, b = f"{prefix}_us", f"{prefix}_day", f"{prefix}_b"
         df = df.withColumn(us, F.expr(
             f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{ORIGIN}', "
@@ -74,6 +77,9 @@ class BusinessCalendar:
             f"* {self.length} + CASE WHEN element_at({self.works}, {dow}) THEN "
             f"least(greatest(`{us}` - `{day}` * {MICROS_PER_DAY} - {self.start}, 0), "
             f"{self.length}) ELSE 0 END"))
+        df = df.withColumn(f"{prefix}_open", F.expr(
+            f"element_at({self.works}, {dow}) AND `{us}` - `{day}` * {MICROS_PER_DAY} >= {self.start} "
+            f"AND `{us}` - `{day}` * {MICROS_PER_DAY} < {self.start} + {self.length}"))
         return df.drop(us, day)
 
     def at(self, q: str, r: str) -> str:
@@ -105,9 +111,9 @@ def with_next_business_moment(df: DataFrame, ts_col: str, out: str, cal: Busines
     df = cal.elapsed(ts_col, p, df)
     df = df.withColumn(f"{p}_q", F.expr(_floordiv(f"`{p}_b`", cal.length)))
     df = df.withColumn(out, F.expr(
-        f"CASE WHEN `{ts_col}` IS NOT NULL THEN "
+        f"CASE WHEN `{p}_open` THEN `{ts_col}` WHEN `{ts_col}` IS NOT NULL THEN "
         f"{cal.at(f'`{p}_q`', f'`{p}_b` - `{p}_q` * {cal.length}')} END"))
-    return _settle(df.drop(f"{p}_b", f"{p}_q"), [out])
+    return _settle(df.drop(f"{p}_b", f"{p}_q", f"{p}_open"), [out])
 
 
 def with_business_due(df: DataFrame, ts_col: str, outputs: dict[str, str], cal: BusinessCalendar
@@ -127,4 +133,4 @@ def with_business_due(df: DataFrame, ts_col: str, outputs: dict[str, str], cal:
             f"CASE WHEN `{ts_col}` IS NOT NULL AND `{hours}` IS NOT NULL AND `{hours}` <> 0 "
             f"THEN {cal.at(f'`{q}`', f'`{t}` - `{q}` * {cal.length}')} END"))
         df = df.drop(t, q)
-    return _settle(df.drop(f"{p}_b"), list(outputs))
+    return _settle(df.drop(f"{p}_b", f"{p}_open"), list(outputs))

@@ -120,3 +120,10 @@ def test_unusable_calendars_are_errors():
         sla.Calendar("business_hours", "UTC", 9 * 60, 17 * 60, ()).validate()
     with pytest.raises(ValueError):
         sla.Calendar("business_hours", "UTC", 17 * 60, 9 * 60, (0,)).validate()
+
+
+def test_moment_in_a_repeated_hour_stays(spark):
+    night_desk = sla.Calendar("business_hours", "America/New_York", 0, 23 * 60 + 59, tuple(range(7)))
+    created = datetime(2024, 11, 3, 6, 30)  # the second 01:30 of that night
+    df = spark.createDataFrame([(created,)], "created_at timestamp_ntz")
+    assert sla.with_next_business_moment(df, night_desk).first()["next_moment"] == created
