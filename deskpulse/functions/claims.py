@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from deskpulse.session import shared_dir
 
-MAX_ROUNDS = 1000
-
 
 def _blocker(base: DataFrame, claim_id: str, owner: str, order: str, key: str) -> DataFrame:
     """(claim_id, block): the earliest order among undecided claims of another owner on the same value."""
@@ -45,21 +43,19 @@ def resolve_claims(requests: DataFrame, claim_id: str, owner: str, order: str, k
     shared_dir(requests.sparkSession)
     undecided = requests.select(claim_id, owner, order, *keys).checkpoint(eager=True)
     outcomes = []
-    for _ in range(MAX_ROUNDS):
-        if undecided.isEmpty():
-            break
+    while not undecided.isEmpty():  # each round decides at least the earliest request
         d = undecided
         ok = F.lit(True)
         for k in keys:
             d = d.join(_blocker(undecided, claim_id, owner, order, k), claim_id, "left")
             block = F.col(f"_block_{k}")
             ok = ok & (block.isNull() | (F.col(order) <= block))
-        d = d.withColumn("_ok", ok).select(claim_id, owner, order, *keys, "_ok")
+        d = d.withColumn("_ok", ok).select(claim_id, owner, order, *keys, "_ok").checkpoint(eager=True)
         accepted = d.where("_ok")
         rest = d.where(~F.col("_ok"))
         lost = None
         for k in keys:
-            winners = accepted.where(F.col(k).isNotNull()).select(k, F.col(owner).alias("_win"))
+            winners = accepted.where(F.col(k).isNotNull()).select(k, F.col(owner).alias("_win")).distinct()
             hit = (rest.join(winners, k).where(F.col(owner) != F.col("_win"))
                    .select(claim_id).distinct().withColumn("lost_on", F.lit(k)))
             if lost is not None:
@@ -67,13 +63,12 @@ def resolve_claims(requests: DataFrame, claim_id: str, owner: str, order: str, k
                 lost = lost.unionByName(hit)
             else:
                 lost = hit
+        lost = lost.checkpoint(eager=True)
         outcomes.append(accepted.select(claim_id, F.lit(True).alias("accepted"),
                                         F.lit(None).cast("string").alias("lost_on")))
         outcomes.append(lost.select(claim_id, F.lit(False).alias("accepted"), "lost_on"))
         undecided = rest.select(claim_id, owner, order, *keys).join(
             lost.select(claim_id), claim_id, "left_anti").checkpoint(eager=True)
-    else:
-        raise RuntimeError("claim resolution did not settle")
     if not outcomes:
         return requests.select(claim_id, F.lit(True).alias("accepted"),
                                F.lit(None).cast("string").alias("lost_on")).limit(0)
