@@ -92,7 +92,7 @@ def ticket_quarantine_reason(tickets: DataFrame, users: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1).select("id", F.lit(True).alias("_repeated"))
     t = tickets.join(repeated, "id", "left")
     t = key_exists(t, "customer_id", users, "id", "_cust_ok", salt_by=["id", "title"], few_keys=False)
-    t = key_exists(t, "agent_id", users, "id", "_agent_ok", salt_by=["id", "title"])
+    t = key_exists(t, "agent_id", users, "id", "_agent_ok", salt_by=["id", "title"], keys_from=tickets)
     reason = (F.when(F.col("id").isNull(), "id_missing")
               .when(F.coalesce(F.col("_repeated"), F.lit(False)), "id_repeated")
               .when(F.col("title").isNull(), "title_missing")

@@ -66,7 +66,8 @@ def with_names(tickets: DataFrame, users: DataFrame) -> DataFrame:
     named = left_lookup(tickets, "customer_id", users, "id", {"username": "customer_name"},
                         salt_by=["id"], found="_customer_known", few_keys=False)
     named = named.where(F.col("_customer_known")).drop("_customer_known")
-    return left_lookup(named, "agent_id", users, "id", {"username": "agent_name"}, salt_by=["id"])
+    return left_lookup(named, "agent_id", users, "id", {"username": "agent_name"}, salt_by=["id"],
+                       keys_from=tickets)
 
 
 def enrich_tickets(tickets: DataFrame, users: DataFrame, categories: DataFrame,
