@@ -36,7 +36,6 @@ DEFAULT_TIMEZONE = "UTC"
 DEFAULT_START = "09:00"
 DEFAULT_END = "17:00"
 DEFAULT_DAYS = "Mon,Tue,Wed,Thu,Fri"
-SETTINGS_MAX_ROWS = 10_000
 
 _TIME = re.compile(r"^(\d{2}):(\d{2})(?::(\d{2}))?$")
 
@@ -59,7 +58,8 @@ class Calendar:
 
     @property
     def business(self) -> bool:
-        return self.mode == BUSINESS_MODE
+        """Every mode but calendar hours counts working hours, misspelt ones too."""
+        return self.mode != DEFAULT_MODE
 
     def validate(self) -> "Calendar":
         if not self.working_days:
@@ -102,16 +102,10 @@ def parse_calendar(settings: dict[str, str | None]) -> Calendar:
     )
 
 
-def read_settings(system_settings: DataFrame, keys: tuple[str, ...] | None = None
-                  ) -> dict[str, str | None]:
-    """The settings rows as a dict. setting_key is the table's key, so the rows are few."""
-    rows = system_settings.select("setting_key", "setting_value")
-    if keys is not None:
-        rows = rows.where(F.col("setting_key").isin(list(keys)))
-    got = rows.limit(SETTINGS_MAX_ROWS + 1).collect()
-    if len(got) > SETTINGS_MAX_ROWS:
-        raise ValueError("system_settings holds more rows than a settings table can")
-    return {r["setting_key"]: r["setting_value"] for r in got}
+def read_settings(system_settings: DataFrame, keys: tuple[str, ...]) -> dict[str, str | None]:
+    """The values of ``keys``, as one row whatever the table's size; an absent key gives None."""
+    value = lambda key: F.max(F.when(F.col("setting_key") == key, F.col("setting_value"))).alias(key)
+    return system_settings.agg(*[value(key) for key in keys]).first().asDict()
 
 
 def load_calendar(system_settings: DataFrame) -> Calendar:
@@ -156,8 +150,8 @@ def with_deadlines(df: DataFrame, calendar: Calendar, created: str = "created_at
                    force_calendar_hours: bool = False) -> DataFrame:
     """Add response_due and resolution_due from the SLA hour columns.
 
-    Business hours when the calendar's mode is business_hours (and not
-    forced to calendar hours), else plain elapsed hours.
+    Plain elapsed hours when the calendar's mode is calendar_hours (or forced
+    to be), else business hours.
     """
     outputs = {"response_due": "response_time_hours", "resolution_due": "resolution_time_hours"}
     if calendar.business and not force_calendar_hours:

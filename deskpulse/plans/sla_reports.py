@@ -194,9 +194,9 @@ calendar AS (
   FROM hrs),
 due AS (
   SELECT c.id,
-         CASE WHEN (SELECT mode FROM cal) = 'business_hours' THEN b.response_due ELSE c.response_due END
+         CASE WHEN (SELECT mode FROM cal) <> 'calendar_hours' THEN b.response_due ELSE c.response_due END
            AS response_due,
-         CASE WHEN (SELECT mode FROM cal) = 'business_hours' THEN b.resolution_due ELSE c.resolution_due END
+         CASE WHEN (SELECT mode FROM cal) <> 'calendar_hours' THEN b.resolution_due ELSE c.resolution_due END
            AS resolution_due
   FROM calendar c JOIN business b ON b.id = c.id),
 status AS (
@@ -298,3 +298,60 @@ SELECT priority, count(*) AS open_tickets,
 FROM status WHERE status IS NULL OR status NOT IN ('Resolved', 'Closed')
 GROUP BY priority
 """
+
+
+def agent_sla_breaches(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per agent: unfinished tickets on track, breached and at risk, for staffing the queue.
+
+    Lists every active agent and whoever else holds an unfinished ticket of a
+    known customer. Tickets are counted before they meet the users.
+    """
+    t = load_tables(spark, tables_dir)
+    unfinished = ~F.coalesce(F.col("status").isin("Resolved", "Closed"), F.lit(False))
+    known = t.tickets.where(unfinished & F.col("agent_id").isNotNull()).join(
+        t.users.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    timed = sla.with_deadlines(sla.with_sla_hours(known, t.priorities, t.sla_settings),
+                               sla.load_calendar(t.system_settings))
+    due = F.col("resolution_due")
+    status = sla.resolution_status(F.col("status"), due, as_of)
+    left = F.timestamp_diff("MICROSECOND", F.lit(as_of).cast("timestamp_ntz"), due)
+    counts = timed.groupBy("agent_id").agg(
+        F.count_if(status == "On Track").alias("on_track"),
+        F.count_if(status == "Breached").alias("breached"),
+        F.count_if((status == "On Track") & (left > 0) & (left <= F.lit(24 * 3_600_000_000))).alias("at_risk"))
+    agents = t.users.select(F.col("id").alias("agent_id"), "username",
+                            ((F.col("role") == "agent") & (F.col("status") == "active")).alias("staff"))
+    figures = [F.coalesce(name, F.lit(0)).alias(name) for name in ("on_track", "breached", "at_risk")]
+    return (agents.join(counts, "agent_id", "left").where(F.col("staff") | F.col("on_track").isNotNull())
+            .select("agent_id", "username", *figures))
+
+
+AGENT_SLA_BREACHES_SQL = _SLA_CTE + """
+, held AS (
+  SELECT agent_id, count(*) FILTER (WHERE resolution_status = 'On Track') AS on_track,
+         count(*) FILTER (WHERE resolution_status = 'Breached') AS breached,
+         count(*) FILTER (WHERE resolution_status = 'On Track' AND left_us > 0
+                          AND left_us <= 86400000000) AS at_risk
+  FROM status WHERE (status IS NULL OR status NOT IN ('Resolved', 'Closed'))
+    AND customer_id IN (SELECT id FROM users)
+  GROUP BY agent_id)
+SELECT u.id AS agent_id, u.username, coalesce(on_track, 0) AS on_track,
+       coalesce(breached, 0) AS breached, coalesce(at_risk, 0) AS at_risk
+FROM users u LEFT JOIN held ON held.agent_id = u.id
+WHERE held.agent_id IS NOT NULL OR (u.role = 'agent' AND u.status = 'active')
+"""
+
+
+def dashboard_at_risk_list(spark: SparkSession, tables_dir: str, agent_id: int = 12,
+                           include_unassigned: bool = True, as_of: str = AS_OF) -> DataFrame:
+    """The viewer's queue tickets due within 24 hours, with the local deadline and the time left."""
+    t = load_tables(spark, tables_dir)
+    cal = sla.load_calendar(t.system_settings)
+    scoped = queue.queue_scope(t.tickets, agent_id=agent_id, include_unassigned=include_unassigned)
+    known = scoped.join(t.users.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    timed = sla.with_deadlines(sla.with_sla_hours(known, t.priorities, t.sla_settings), cal)
+    due = timed.withColumn("resolution_status", sla.resolution_status(
+        F.col("status"), F.col("resolution_due"), as_of))
+    return sla.at_risk(due, as_of).select(
+        "id", "title", "status", "priority",
+        sla.local_text(F.col("resolution_due"), cal).alias("resolution_due_local"), "time_left")

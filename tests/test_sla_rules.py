@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators import sla
+from deskpulse.plans import sla_reports
 
 AS_OF = "2024-04-01 00:00:00"
 
@@ -76,3 +77,16 @@ def test_local_text_follows_daylight_saving(spark):
     df = spark.createDataFrame([(datetime(2024, 3, 8, 20),), (datetime(2024, 3, 11, 20),)], "d timestamp_ntz")
     got = [r[0] for r in df.select(sla.local_text(F.col("d"), cal)).collect()]
     assert got == ["2024-03-08 15:00", "2024-03-11 16:00"]
+
+
+def test_misspelt_mode_counts_business_hours():
+    assert sla.parse_calendar({"sla_calculation_mode": "busines_hours"}).business
+    assert not sla.parse_calendar({}).business
+
+
+def test_at_risk_list_is_the_viewers_share_of_all_at_risk_tickets(spark, small_dir):
+    queue = {r.id: r for r in sla_reports.sla_queue(spark, small_dir).collect() if r.agent_id in (None, 12)}
+    risky = {r.id: r.time_left for r in sla_reports.at_risk_tickets(spark, small_dir).collect() if r.id in queue}
+    got = sla_reports.dashboard_at_risk_list(spark, small_dir).collect()
+    assert {r.id: r.time_left for r in got} == risky
+    assert all((r.title, r.status, r.priority) == (queue[r.id].title, queue[r.id].status, queue[r.id].priority) for r in got)
