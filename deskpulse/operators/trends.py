@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.timecols import bucket_label, closing_sunday, in_range, ts_lit
@@ -29,22 +29,22 @@ def ticket_trend_dense(tickets: DataFrame, grouping: str = "weekly") -> DataFram
     """Created count per period, zero-filled from the first to the last period.
 
     Weeks are labelled by their closing Sunday and months by their last day.
-    The period spine is generated from the counted periods' min and max, so
-    it is as long as the covered time span, not as the data.
+    Each counted period also yields the empty ones up to the next, so the
+    tickets are read once and the rest is as long as the time span, not as the data.
     """
     label, step = _period(grouping)
     counts = (tickets.where(F.col("created_at").isNotNull()).groupBy(label.alias("period"))
               .agg(F.count(F.lit(1)).alias("tickets")))
-    span = counts.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
+    following = counts.withColumn("next", F.lead("period").over(Window.orderBy("period")))
     if step is None:
-        spine = span.select(F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"),
-                                                 F.expr("INTERVAL 1 MONTH"))).alias("m")) \
-            .select(F.last_day("m").alias("period"))
+        last = F.coalesce(F.add_months(F.trunc("next", "month"), -1), F.trunc("period", "month"))
+        spine = F.transform(F.sequence(F.trunc("period", "month"), last, F.expr("INTERVAL 1 MONTH")), F.last_day)
     else:
-        spine = span.select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step}")))
-                            .alias("period"))
-    return (spine.join(counts, "period", "left")
-            .select("period", F.coalesce(F.col("tickets"), F.lit(0)).cast("long").alias("tickets"))
+        interval = F.expr(f"INTERVAL {step}")
+        spine = F.sequence("period", F.coalesce((F.col("next") - interval).cast("date"), "period"), interval)
+    return (following.select(F.col("period").alias("counted"), "tickets", F.explode(spine).alias("period"))
+            .select("period", F.when(F.col("period") == F.col("counted"), F.col("tickets")).otherwise(F.lit(0))
+                    .cast("long").alias("tickets"))
             .orderBy("period"))
 
 
@@ -58,7 +58,9 @@ def created_vs_resolved(tickets: DataFrame, start: str | None, end: str | None,
     """
     lo = ts_lit(start) if start else None
     hi = ts_lit(end) if end else None
-    events = tickets.select(F.explode(F.array(
+    # Lets the scan skip tickets with neither moment in the range.
+    near = tickets.where(in_range(F.col("created_at"), lo, hi) | in_range(F.col("resolved_at"), lo, hi))
+    events = near.select(F.explode(F.array(
         F.struct(F.lit("created").alias("kind"), F.col("created_at").alias("at")),
         F.struct(F.lit("resolved").alias("kind"), F.col("resolved_at").alias("at")))).alias("e"))
     events = events.select("e.kind", "e.at").where(in_range(F.col("at"), lo, hi))
