@@ -53,9 +53,9 @@ def pin_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names shared storage and is used as it is. Only
-    where it is unset (a local run or a test) a fresh local folder is made and
-    registered, so that ``DataFrame.checkpoint`` works.
+    On a cluster the setting names shared storage and is used as it is; a
+    cluster without it is an error. Only in a local run or a test a fresh local
+    folder is made and registered, so that ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -67,6 +67,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="deskpulse-")
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
