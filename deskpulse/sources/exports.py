@@ -7,6 +7,8 @@ apart from NULL, line breaks are quoted, and timestamps keep microseconds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -24,11 +26,7 @@ CSV_OPTIONS = {
     "timestampNTZFormat": TS_FORMAT,
     "timestampFormat": TS_FORMAT,
 }
-# On reading, a quoted empty field comes back as this marker (a lone NUL
-# character) and an unquoted empty field as NULL; the marker is then turned
-# back into the empty string, so NULL and '' survive the round trip apart.
-EMPTY_MARKER = "\u0000"
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": EMPTY_MARKER}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "timestampNTZFormat": TS_FORMAT,
                 "timestampFormat": TS_FORMAT}
 
@@ -38,9 +36,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read an exported CSV back; NULL and '' stay apart.
+
+    A quoted empty field comes back as a marker, new for each read so that no
+    stored text can equal it, and an unquoted empty field as NULL. The marker
+    is then turned into the empty string.
+    """
+    marker = uuid.uuid4().hex
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS, emptyValue=marker).csv(path)
     text = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
-    return df.withColumns({c: F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c))
+    return df.withColumns({c: F.when(F.col(c) == F.lit(marker), F.lit("")).otherwise(F.col(c))
                            for c in text})
 
 

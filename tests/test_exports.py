@@ -16,6 +16,7 @@ ROWS = [
     (3, '"quoted" text', "line one\nline two", datetime(2024, 2, 29, 23, 59, 59)),
     (4, "  outer spaces  ", " ", datetime(2024, 3, 1)),
     (5, "Ünïcödé – 漢字 🚀", "tab\tand\r\nwindows break", datetime(2023, 12, 31, 0, 0, 0, 1)),
+    (6, "\x00", "", None),
 ]
 
 
