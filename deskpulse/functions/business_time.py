@@ -24,10 +24,20 @@ All of it is exact long arithmetic in microseconds (floor division through
 evaluated once inside whole-stage generated code. The calendar's per-weekday
 tables are literal arrays. Results go back to UTC with the zone's own rules,
 so a deadline across a daylight-saving change keeps local business time.
+
+A clock change inside working hours makes that one working day longer or
+shorter than ``D``. Deadlines of such calendars are counted in real time: a
+literal table lists these days, and their differences are added to ``B`` and
+taken off again when ``T`` is turned back into a day.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from functools import lru_cache
+from itertools import accumulate
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +45,31 @@ from deskpulse.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR
 
 ORIGIN = "1970-01-05 00:00:00"  # a Monday
 MICROS_PER_MINUTE = 60_000_000
+CLOCK_CHANGE_YEARS = (1970, 2100)  # clock changes that deadlines account for
+_MONDAY = datetime(1970, 1, 5)
 
 
 def _floordiv(a: str, b: int | str) -> str:
     return f"(({a}) - pmod(({a}), {b})) div {b}"
 
 
+@lru_cache(maxsize=64)
+def changed_days(zone: str, start_minute: int, end_minute: int, days: tuple[int, ...]) -> tuple[tuple[int, int], ...]:
+    """Business day number and extra microseconds of each working day with a clock change in its hours."""
+    tz = ZoneInfo(zone)
+    offset = lambda local: local.replace(tzinfo=tz).utcoffset()
+    first, last = (datetime(year, 1, 6) for year in CLOCK_CHANGE_YEARS)
+    found = []
+    for n in range((first - _MONDAY).days, (last - _MONDAY).days):
+        if n % 7 in days:
+            day = _MONDAY + timedelta(days=n)
+            extra = offset(day + timedelta(minutes=start_minute)) - offset(day + timedelta(minutes=end_minute))
+            if extra:
+                number = n // 7 * len(days) + days.index(n % 7)
+                found.append((number, extra // timedelta(microseconds=1)))
+    return tuple(found)
+
+
 class BusinessCalendar:
     """Literal tables of one calendar, as SQL expression fragments."""
 
@@ -60,6 +89,7 @@ class BusinessCalendar:
         self.days = "array(" + ", ".join(str(d) for d in days) + ")"
         self.before = "array(" + ", ".join(str(sum(1 for d in days if d < w)) for w in range(7)) + ")"
         self.works = "array(" + ", ".join("true" if w in days else "false" for w in range(7)) + ")"
+        self.changed = changed_days(timezone, start_minute, end_minute, tuple(days))
 
     def elapsed(self, ts_col: str, prefix: str, df: DataFrame) -> DataFrame:
         """Add ``<prefix>_b``: business microseconds before the local time of ``ts_col``.
@@ -90,6 +120,41 @@ class BusinessCalendar:
         return f"convert_timezone('{self.tz}', 'UTC', {local})"
 
 
+    def changed_before(self, value: str, marks: list[int]) -> str:
+        """SQL for how many of the ``marks``, one for each changed day, lie below ``value``."""
+        return f"size(filter({_longs(marks)}, mark -> mark < {value}))"
+
+    def extra(self, count: str) -> str:
+        """SQL for the extra time of the first ``count`` changed days."""
+        return f"element_at({_longs(self._sums())}, {count} + 1)"
+
+    def _sums(self) -> list[int]:
+        return [0, *accumulate(extra for _, extra in self.changed)]
+
+    def real_due(self, df: DataFrame, prefix: str, ts_col: str, hours: str, out: str) -> DataFrame:
+        """Add ``out``, the deadline in real time, for a calendar with changed days."""
+        b, q, t, n = (f"{prefix}_{name}" for name in ("b", "q", "t", "n"))
+        days = [day for day, _ in self.changed]
+        ends = [(day + 1) * self.length + total for day, total in zip(days, self._sums()[1:])]
+        df = df.withColumn(q, F.expr(_floordiv(f"`{b}`", self.length)))
+        df = df.withColumn(t, F.expr(
+            f"`{q}` * {self.length} + {self.extra(self.changed_before(f'`{q}`', days))} "
+            f"+ CASE WHEN `{prefix}_open` THEN timestampdiff(MICROSECOND, {self.at(f'`{q}`', '0')}, `{ts_col}`) "
+            f"ELSE 0 END + CAST(`{hours}` AS BIGINT) * {MICROS_PER_HOUR}"))
+        df = df.withColumn(n, F.expr(self.changed_before(f"`{t}`", ends)))
+        df = df.withColumn(t, F.expr(f"`{t}` - {self.extra(f'`{n}`')}"))
+        # A lengthened day ends later than its usual length says.
+        df = df.withColumn(q, F.expr(
+            f"least({_floordiv(f'`{t}` - 1', self.length)}, get({_longs(days)}, `{n}`))"))
+        return df.withColumn(out, F.expr(
+            f"CASE WHEN `{ts_col}` IS NOT NULL AND `{hours}` IS NOT NULL AND `{hours}` <> 0 THEN "
+            f"timestampadd(MICROSECOND, `{t}` - `{q}` * {self.length}, {self.at(f'`{q}`', '0')}) END")).drop(q, t, n)
+
+
+def _longs(values: list[int]) -> str:
+    return "array(" + ", ".join(f"{value}L" for value in values) + ")"
+
+
 def _settle(df: DataFrame, outputs: list[str]) -> DataFrame:
     """Emit the finished columns through a one-element generator.
 
@@ -126,6 +191,9 @@ def with_business_due(df: DataFrame, ts_col: str, outputs: dict[str, str], cal:
     p = "_bt_due"
     df = cal.elapsed(ts_col, p, df)
     for out, hours in outputs.items():
+        if cal.changed:
+            df = cal.real_due(df, p, ts_col, hours, out)
+            continue
         t, q = f"{p}_t", f"{p}_q"
         df = df.withColumn(t, F.expr(f"`{p}_b` + CAST(`{hours}` AS BIGINT) * {MICROS_PER_HOUR}"))
         df = df.withColumn(q, F.expr(_floordiv(f"`{t}` - 1", cal.length)))

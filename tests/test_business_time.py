@@ -52,25 +52,21 @@ def test_daylight_saving_keeps_local_business_time(spark):
 
 
 def model_due(start_utc: datetime, hours: int, cal: sla.Calendar) -> datetime:
-    """Spend the hours window by window, walking local days one at a time."""
+    """Spend the hours window by window in UTC, walking local days one at a time."""
     zone = ZoneInfo(cal.timezone)
+    utc = lambda local: local.replace(tzinfo=zone).astimezone(timezone.utc).replace(tzinfo=None)
     local = start_utc.replace(tzinfo=timezone.utc).astimezone(zone).replace(tzinfo=None)
     left = timedelta(hours=hours)
     day = local.replace(hour=0, minute=0, second=0, microsecond=0)
-    cursor = local
     while True:
         if day.weekday() in cal.working_days:
-            open_at = day + timedelta(minutes=cal.start_minute)
-            close_at = day + timedelta(minutes=cal.end_minute)
-            begin = max(cursor, open_at)
-            if begin < close_at:
-                room = close_at - begin
+            begin = max(start_utc, utc(day + timedelta(minutes=cal.start_minute)))
+            room = utc(day + timedelta(minutes=cal.end_minute)) - begin
+            if room > timedelta(0):
                 if left <= room:
-                    end_local = begin + left
-                    return end_local.replace(tzinfo=zone).astimezone(timezone.utc).replace(tzinfo=None)
+                    return begin + left
                 left -= room
         day += timedelta(days=1)
-        cursor = day
 
 
 def model_next(start_utc: datetime, cal: sla.Calendar) -> datetime:
@@ -127,3 +123,15 @@ def test_moment_in_a_repeated_hour_stays(spark):
     created = datetime(2024, 11, 3, 6, 30)  # the second 01:30 of that night
     df = spark.createDataFrame([(created,)], "created_at timestamp_ntz")
     assert sla.with_next_business_moment(df, night_desk).first()["next_moment"] == created
+
+
+def test_hours_are_real_hours_when_the_clock_changes_at_work(spark):
+    night_desk = sla.Calendar("business_hours", "America/New_York", 0, 23 * 60 + 59, tuple(range(7)))
+    rng = random.Random(3)
+    changes = (datetime(2024, 3, 10, 7), datetime(2024, 11, 3, 6))
+    cases = [(datetime(2024, 3, 10, 6, 30), 2)]
+    cases += [(rng.choice(changes) + timedelta(minutes=rng.randrange(-4000, 2000)), rng.choice([1, 2, 5, 24, 25, 60]))
+              for _ in range(80)]
+    got = _deadlines(spark, night_desk, cases)
+    assert got[0] == datetime(2024, 3, 10, 8, 30)
+    assert got == {i: model_due(start, hours, night_desk) for i, (start, hours) in enumerate(cases)}
