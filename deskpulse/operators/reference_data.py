@@ -2,82 +2,86 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ordering import with_position
 from deskpulse.operators.changes import change_order
-from deskpulse.schemas import CATEGORIES
+from deskpulse.operators.intake import high_water_mark
+from deskpulse.session import shared_dir
 
 CATEGORY_OPS = ("add_category", "update_category", "archive_category")
-# Categories and their change feed are fixed-size reference data; the fold
-# below refuses inputs beyond this bound instead of overloading one task.
-REFERENCE_MAX_ROWS = 100_000
-
-
-def _category_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay category changes in order over one small table (names stay unique)."""
-    cats = pdf[pdf["_kind"] == "row"]
-    changes = pdf[pdf["_kind"] == "change"].sort_values(["changed_at", "change_id"])
-    rows = {int(r.id): {"id": int(r.id), "name": r.name_, "description": r.description,
-                        "color": r.color, "archived": bool(r.archived), "created_at": r.created_at}
-            for r in cats.itertuples()}
-    next_id = max(rows) + 1 if rows else 1
-    names = {r["name"]: i for i, r in rows.items() if r["name"] is not None}
-    for c in changes.itertuples():
-        name = None if pd.isna(c.name_) else c.name_
-        if c.op == "add_category":
-            if name is None or name in names:
-                continue
-            rows[next_id] = {"id": next_id, "name": name, "description": c.description,
-                             "color": c.color, "archived": False, "created_at": c.changed_at}
-            names[name] = next_id
-            next_id += 1
-            continue
-        cid = None if pd.isna(c.id) else int(c.id)
-        if cid not in rows:
-            continue
-        row = rows[cid]
-        if c.op == "update_category":
-            if name is None or (name in names and names[name] != cid):
-                continue
-            if row["name"] is not None and names.get(row["name"]) == cid:
-                del names[row["name"]]
-            row.update(name=name, description=c.description, color=c.color)
-            names[name] = cid
-        elif c.op == "archive_category" and not pd.isna(c.archived):
-            row["archived"] = bool(c.archived)
-    out = pd.DataFrame(list(rows.values()), columns=["id", "name", "description", "color", "archived",
-                                                     "created_at"])
-    return out.astype({"id": "int64"})
+
+
+def _judged(undecided: DataFrame, names: DataFrame) -> DataFrame:
+    """Undecided changes with ``ready`` (nothing earlier can still matter) and ``free`` (the name can be had).
+
+    An earlier change matters if it may give or take the wanted name, or rename
+    the category that is being changed. Edits that keep a category's name do neither.
+    """
+    held = names.groupBy("name").agg(F.max("id").alias("holder"), F.lit(True).alias("taken"))
+    own = names.where(F.col("id").isNotNull()).select("id", F.col("name").alias("own_name"))
+    seen = undecided.join(held, "name", "left").join(own, "id", "left")
+    movers = seen.where(~F.col("name").eqNullSafe(F.col("own_name")))
+    ready = F.lit(True)
+    for touched, column in (("id", "id"), ("id", "holder"), ("name", "name"), ("name", "own_name")):
+        earliest = f"first_{column}"
+        first = (movers.where(F.col(touched).isNotNull()).groupBy(F.col(touched).alias(column))
+                 .agg(F.min("order").alias(earliest)))
+        seen = seen.join(first, column, "left")
+        ready = ready & F.coalesce(F.col(earliest) >= F.col("order"), F.lit(True))
+    free = F.col("taken").isNull() | F.coalesce(F.col("holder") == F.col("id"), F.lit(False))
+    return seen.select("order", "id", "name", ready.alias("ready"), free.alias("free"))
+
+
+def accepted_names(categories: DataFrame, wishes: DataFrame) -> DataFrame:
+    """The adds and edits (``order``, ``id``, ``name``) that get the name they want.
+
+    Decided in rounds of joins: each round settles every change that no earlier
+    undecided one can influence, at least the earliest. The number of rounds is
+    the longest chain of renames that depend on each other.
+    """
+    shared_dir(categories.sparkSession)
+    names = categories.where(F.col("name").isNotNull()).select("id", "name")
+    undecided = wishes.checkpoint()
+    accepted = undecided.limit(0)
+    while not undecided.isEmpty():
+        judged = _judged(undecided, names).checkpoint()
+        won = judged.where("ready and free").select("order", "id", "name")
+        accepted = accepted.unionByName(won)
+        renamed = won.where(F.col("id").isNotNull()).groupBy("id").agg(F.max_by("name", "order").alias("new_name"))
+        names = (names.join(renamed, "id", "left").select("id", F.coalesce("new_name", "name").alias("name"))
+                 .unionByName(renamed.join(names, "id", "left_anti").select("id", F.col("new_name").alias("name")))
+                 .unionByName(won.where(F.col("id").isNull()).select("id", "name"))).checkpoint()
+        undecided = judged.where(~F.col("ready")).select("order", "id", "name")
+    return accepted
 
 
 def apply_category_changes(categories: DataFrame, dimension_changes: DataFrame) -> DataFrame:
     """Categories after adds, edits and archive toggles in (changed_at, change_id) order.
 
-    Whether a name is free depends on every earlier accepted rename, so the
-    fold is sequential; it runs over the bounded reference table in one
-    grouped pandas task, after a size check.
+    New categories get the next ids in order. Changes can only name categories
+    of the given table; changes to other ids have no effect.
     """
-    changes = dimension_changes.where(F.col("op").isin(list(CATEGORY_OPS)))
-    for df, what in ((categories, "categories"), (changes, "category changes")):
-        if df.limit(REFERENCE_MAX_ROWS + 1).count() > REFERENCE_MAX_ROWS:
-            raise ValueError(f"{what} exceed the reference-table bound of {REFERENCE_MAX_ROWS} rows")
-    cols = ["_kind", "id", "name_", "description", "color", "archived", "created_at", "op",
-            "changed_at", "change_id"]
-    a = categories.select(F.lit("row").alias("_kind"), "id", F.col("name").alias("name_"),
-                          "description", "color", "archived", "created_at",
-                          F.lit(None).cast("string").alias("op"),
-                          F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-                          F.lit(None).cast("long").alias("change_id"))
-    b = changes.select(F.lit("change").alias("_kind"), "id", F.col("name").alias("name_"),
-                       "description", "color", "archived",
-                       F.lit(None).cast("timestamp_ntz").alias("created_at"), "op", "changed_at",
-                       "change_id")
-    both = a.unionByName(b).select(*cols).withColumn("_table", F.lit(0))
-    return both.groupBy("_table").applyInPandas(lambda pdf: _category_fold(pdf.drop(columns="_table")),
-                                                schema=CATEGORIES)
+    details = ["op", "id", "name", "description", "color"]
+    changes = (dimension_changes.where(F.col("op").isin(list(CATEGORY_OPS)))
+               .select("changed_at", "change_id", *details, "archived").distinct()
+               .withColumn("order", F.struct("changed_at", "change_id", *details)))
+    adds = changes.where(F.col("op") == "add_category").withColumn("id", F.lit(None).cast("long"))
+    edits = changes.where(F.col("op") == "update_category").join(categories.select("id"), "id", "left_semi")
+    wishes = adds.unionByName(edits).where(F.col("name").isNotNull()).select("order", "id", "name").distinct()
+    accepted = accepted_names(categories, wishes)
+    last_edit = (accepted.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("order").alias("edit")))
+    last_toggle = (changes.where((F.col("op") == "archive_category") & F.col("archived").isNotNull())
+                   .groupBy("id").agg(F.max_by("archived", "order").alias("toggled")))
+    edited = lambda field: F.when(F.col("edit").isNotNull(), F.col("edit")[field]).otherwise(F.col(field)).alias(field)
+    kept = categories.join(last_edit, "id", "left").join(last_toggle, "id", "left").select(
+        "id", edited("name"), edited("description"), edited("color"),
+        F.coalesce("toggled", "archived").alias("archived"), "created_at")
+    added = with_position(accepted.where(F.col("id").isNull()).select("order"), [F.col("order")]).select(
+        (F.lit(high_water_mark(categories)) + F.col("position")).alias("id"), "order.name", "order.description",
+        "order.color", F.lit(False).alias("archived"), F.col("order.changed_at").alias("created_at"))
+    return kept.unionByName(added)
 
 
 def apply_priority_updates(priorities: DataFrame, dimension_changes: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
+import pytest
+
 from deskpulse.operators import reference_data
 from deskpulse.sources.tables import load_tables
 
@@ -26,6 +29,33 @@ def test_category_names_stay_unique_through_renames(spark, small_dir):
     assert got == {1: ("A", True), 2: ("C", False), 3: ("B", False), 4: ("b", False)}
 
 
+def replayed(categories, feed):
+    """Names by id after applying the changes one at a time."""
+    names, top = dict(categories), max(categories)
+    new = []
+    for _, _, op, cid, name, *_ in sorted(feed, key=lambda c: (c[1], c[0])):
+        holder = next((i for i, n in [*names.items(), *new] if n == name), None)
+        if op == "add_category" and holder is None:
+            new.append((top + len(new) + 1, name))
+        elif op == "update_category" and cid in names and holder in (None, cid):
+            names[cid] = name
+    return names | dict(new)
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_random_renames_match_a_replay(spark, small_dir, seed):
+    t = load_tables(spark, small_dir)
+    rng = random.Random(seed)
+    start = {i: chr(64 + i) for i in range(1, 7)}
+    feed = [(i, datetime(2024, 4, 1, i // 3), rng.choice(["add_category", *["update_category"] * 4]),
+             rng.randint(1, 7), rng.choice("ABCDEFGHIJ"), None, None, None) for i in range(40)]
+    feed = [(c[0], c[1], c[2], None if c[2] == "add_category" else c[3], *c[4:]) for c in feed]
+    cats = spark.createDataFrame([(i, n, None, None, False, datetime(2023, 1, 1)) for i, n in start.items()],
+                                 t.categories.schema)
+    got = reference_data.apply_category_changes(cats, spark.createDataFrame(feed, t.dimension_changes.schema))
+    assert {r["id"]: r["name"] for r in got.collect()} == replayed(start, feed)
+
+
 def test_sla_batches_fail_whole(spark, small_dir):
     t = load_tables(spark, small_dir)
     checked = reference_data.sla_batches(t.setting_changes, t.priorities)
