@@ -32,13 +32,25 @@ def _line(label: str, value: Column) -> Column:
     return F.concat(F.lit(f"<p><strong>{label}:</strong> "), html_escape(value), F.lit("</p>"))
 
 
-def render_outbox(context: DataFrame, users: DataFrame, from_name: str | None) -> DataFrame:
-    """Outbox rows (event, source_id, recipient, subject, body) for events with a reachable recipient."""
+def created_context(created: DataFrame) -> DataFrame:
+    """The context of created events, from new tickets with their submissions' ``seq``."""
+    return created.select(
+        F.lit("created").alias("event"), F.col("seq").alias("source_id"), F.col("id").alias("ticket_id"),
+        F.col("created_at").alias("event_at"), "title", "customer_id", "agent_id", "priority", "category")
+
+
+def render_outbox(context: DataFrame, users: DataFrame, from_name: str | None,
+                  keep: list[str] | None = None) -> DataFrame:
+    """Outbox rows (event, source_id, recipient, subject, body) for events with a reachable recipient.
+
+    ``keep`` names context columns to carry along.
+    """
     recipient_id = F.when(F.col("event") == "assigned", F.col("agent_id")).otherwise(F.col("customer_id"))
     d = context.withColumn("_to", recipient_id)
-    d = left_lookup(d, "_to", users, "id", {"email": "recipient"}, salt_by=["event", "source_id"])
+    d = left_lookup(d, "_to", users, "id", {"email": "recipient"}, salt_by=["event", "source_id"],
+                    few_keys=False)
     d = left_lookup(d, "customer_id", users, "id", {"username": "customer_name"},
-                    salt_by=["event", "source_id"])
+                    salt_by=["event", "source_id"], few_keys=False)
     d = d.where(F.col("recipient").isNotNull())
     ticket = F.col("ticket_id").cast("string")
     subject = (F.when(F.col("event") == "created", F.concat(F.lit("Ticket #"), ticket, F.lit(" received")))
@@ -56,7 +68,8 @@ def render_outbox(context: DataFrame, users: DataFrame, from_name: str | None) -
     body = F.concat(F.lit("<html><body>"), intro, _line("Ticket", F.col("ticket_id")),
                     _line("Title", F.col("title")), extra,
                     F.lit("<p>Regards,<br>"), html_escape(F.lit(from_name)), F.lit("</p></body></html>"))
-    return d.select("event", "source_id", "recipient", subject.alias("subject"), body.alias("body"))
+    return d.select("event", "source_id", "recipient", subject.alias("subject"), body.alias("body"),
+                    *(keep or []))
 
 
 def empty_outbox(spark: SparkSession) -> DataFrame:

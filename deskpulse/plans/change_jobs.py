@@ -88,8 +88,7 @@ def ticket_change_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _accepted_changes(t: DeskTables) -> DataFrame:
-    return ch.check_changes(t.tickets, t.ticket_changes, t.users, t.categories,
-                            t.priorities).where("accepted")
+    return materialised_changes(t, run_dir(t.spark, "accepted_changes")).where("accepted")
 
 
 def audit_rows(t: DeskTables) -> DataFrame:
@@ -134,9 +133,7 @@ def notification_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outbox_context(t: DeskTables) -> DataFrame:
-    created = accepted_intake(t).select(
-        F.lit("created").alias("event"), F.col("seq").alias("source_id"), F.col("id").alias("ticket_id"),
-        F.col("created_at").alias("event_at"), "title", "customer_id", "agent_id", "priority", "category")
+    created = notifications.created_context(accepted_intake(t))
     changed = ch.change_event_context(_accepted_changes(t)).withColumn(
         "category", F.lit(None).cast("string"))
     return created.unionByName(changed.select(*notifications.CONTEXT_COLUMNS))
@@ -149,7 +146,8 @@ def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not notifications.email_enabled(settings):
         return notifications.empty_outbox(spark)
     out = run_dir(spark, "notification_outbox")
-    mails = notifications.render_outbox(outbox_context(t), t.users, settings.get("from_name"))
+    events = materialise(outbox_context(t), f"{out}/events")
+    mails = notifications.render_outbox(events, t.users, settings.get("from_name"))
     return materialise(mails, f"{out}/outbox")
 
 

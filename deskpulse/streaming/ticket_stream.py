@@ -1,52 +1,50 @@
 """Structured Streaming jobs over the change feeds, with exactly-once effects across restarts.
 
-Each micro-batch runs the batch operators under ``foreachBatch``:
-
-* replayed deliveries are dropped by the stream itself
-  (``dropDuplicates`` on change_id, or on seq for submissions): the ids seen
-  so far live in the checkpointed state store, partitioned by id, so a
-  replay is dropped whichever batch it arrives in, also after a restart;
-* the ticket table is kept in ``SNAPSHOT_BUCKETS`` hash buckets of the
-  ticket id, each with the tombstones of its deleted tickets; a batch reads
-  and rewrites only the buckets its changes touch, so its cost follows the
-  batch, not the whole table or the age of the stream;
-* the batch writes its outputs (touched buckets, rejects, audit rows,
-  events, outbox) into a fresh folder and then appends one commit record
-  ``(batch_id, folder, buckets)`` to the commit log. A bucket's current
-  version is the latest committed folder that rewrote it, else the initial
-  ticket table.
+The result does not depend on how the feed is cut into batches. A change may
+arrive later than newer changes of its ticket, or more than once. So each
+micro-batch, under ``foreachBatch``,
+
+* adds its changes to a log;
+* gathers the whole logged history of the tickets it touches, and only of
+  those, and applies it to their rows of the initial ticket table with the
+  batch operators;
+* writes what comes out (ticket rows, rejects, audit rows, events, mails) as
+  that batch's version of these tickets into a fresh folder, and appends one
+  record to the commit log.
+
+Readers take each ticket's latest committed version, and tickets that no
+change ever touched from the initial table. After ``COMPACT_AFTER`` batches the
+latest versions are merged into one folder, which stands for all earlier ones.
 
 A batch that is replayed after a restart finds its commit record and does
-nothing, so outputs are published once. Readers only follow committed
-folders, so a crash between writing and committing leaves an unreferenced
-folder and no visible effect. The stream's own checkpoint records which
-source files were consumed and holds the de-duplication state (RocksDB
-state store). The ticket state is the latest committed snapshot, so changes
-must arrive in order per ticket across batches.
+nothing, so outputs are published once. A crash between writing and committing
+leaves an unreferenced folder and no visible effect. Replayed changes fall
+together with their first copies in the history. Submissions are never revised,
+so replays of them are dropped by the stream itself, whose state lives in its checkpoint.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from deskpulse.operators import changes as ch
 from deskpulse.operators import intake, notifications
 from deskpulse.operators.sla import read_settings
-from deskpulse.schemas import NEW_TICKETS, TICKET_CHANGES, TICKETS
+from deskpulse.schemas import NEW_TICKETS, TICKET_CHANGES
 from deskpulse.sources.tables import DeskTables, materialise
 
-SNAPSHOT_BUCKETS = 64
-COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False),
-                            StructField("folder", StringType(), False),
-                            StructField("buckets", ArrayType(IntegerType(), False), False)])
-
-
-def ticket_bucket(id_col):
-    return F.pmod(F.xxhash64(id_col), F.lit(SNAPSHOT_BUCKETS)).cast("int")
+COMPACT_AFTER = 20  # batches
+COMMITS = "batch_id long, folder string, parts map<string,string>, compacted boolean"
+TOUCHED = StructType([StructField("ticket", LongType()), StructField("version", LongType())])
+LOG = "changes"
+CREATED_MAILS = "created_mails"
+REVISED = ("tickets", "rejected_changes", "audit_rows", "notification_events", "outbox")
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
@@ -63,51 +61,79 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str, schema: Struc
 
 
 class StreamState:
-    """Committed batch folders under ``root`` and the tables derived from them."""
+    """Committed batch folders under ``root`` and the tables derived from them.
+
+    A commit record names the parts its folder holds, each with its schema.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits_path = f"{self.root}/commits"
 
-    def commits(self) -> list[tuple[int, str, list[int]]]:
+    def commits(self) -> list[Row]:
+        """The last compaction, if any, and the commits after it, in order."""
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted((int(r["batch_id"]), r["folder"], list(r["buckets"])) for r in rows)
+            log = self.spark.read.schema(COMMITS).parquet(self.commits_path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # no commit yet
+        merged = log.where("compacted").agg(F.max("batch_id")).first()[0]
+        if merged is not None:
+            log = log.where((F.col("batch_id") > merged) | (F.col("compacted") & (F.col("batch_id") == merged)))
+        return sorted(log.collect(), key=lambda commit: commit.batch_id)
 
     def committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _, _ in self.commits())
-
-    def folders(self) -> list[str]:
-        return [f for _, f, _ in self.commits()]
-
-    def bucket_homes(self) -> dict[int, str]:
-        """For each rewritten bucket, the folder of the latest commit that rewrote it."""
-        homes: dict[int, str] = {}
-        for _, folder, buckets in self.commits():
-            for b in buckets:
-                homes[b] = folder
-        return homes
+        return any(commit.batch_id >= batch_id for commit in self.commits())
 
     def new_folder(self, batch_id: int) -> str:
         return f"{self.root}/batches/batch={batch_id}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, batch_id: int, folder: str, buckets: list[int]) -> None:
-        self.spark.createDataFrame([(batch_id, folder, sorted(buckets))], COMMIT_SCHEMA).coalesce(1) \
+    def commit(self, batch_id: int, folder: str, parts: dict[str, DataFrame], compacted: bool = False) -> None:
+        """Write the parts into ``folder`` and publish them together."""
+        for name, rows in parts.items():
+            rows.write.parquet(f"{folder}/{name}")
+        schemas = {name: rows.schema.json() for name, rows in parts.items()}
+        self.spark.createDataFrame([(batch_id, folder, schemas, compacted)], COMMITS).coalesce(1) \
             .write.mode("append").parquet(self.commits_path)
 
-    def union_of(self, part: str, schema: StructType) -> DataFrame | None:
-        paths = [f"{f}/{part}" for f in self.folders()]
-        if not paths:
+    def part(self, name: str) -> DataFrame | None:
+        """All committed rows of a part, or None if no batch has written it."""
+        homes = [commit for commit in self.commits() if name in commit.parts]
+        if not homes:
+            return None
+        schema = StructType.fromJson(json.loads(homes[-1].parts[name]))
+        return self.spark.read.schema(schema).parquet(*[f"{commit.folder}/{name}" for commit in homes])
+
+    def versions(self) -> DataFrame:
+        """The latest version of every ticket that was ever touched."""
+        touched = self.part("touched")
+        touched = self.spark.createDataFrame([], TOUCHED) if touched is None else touched
+        return touched.groupBy("ticket").agg(F.max("version").alias("version"))
+
+    def latest(self, name: str) -> DataFrame | None:
+        """Rows of a revised part in their tickets' latest versions, with ``ticket`` and ``version``."""
+        rows = self.part(name)
+        if rows is None:
             return None
-        return self.spark.read.schema(schema).parquet(*paths)
+        last = self.versions().select(F.col("ticket").alias("_ticket"), F.col("version").alias("_version"))
+        return rows.join(last, F.col("ticket").eqNullSafe(F.col("_ticket")) & (F.col("version") == F.col("_version")),
+                         "left_semi")
 
+    def compact(self, batch_id: int) -> None:
+        """Merge what is still current into one folder that stands for all commits up to ``batch_id``."""
+        parts = {name: self.latest(name) for name in REVISED}
+        parts |= {name: self.part(name) for name in (LOG, CREATED_MAILS, "accepted_submissions")}
+        parts["touched"] = self.versions()
+        self.commit(batch_id, self.new_folder(batch_id), {n: rows for n, rows in parts.items() if rows is not None},
+                    compacted=True)
 
-DELETED_SCHEMA = StructType([StructField("ticket_id", LongType(), False)])
+
+def of_tickets(rows: DataFrame, column: str, tickets: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among the ``ticket`` values; NULL counts as a value."""
+    return rows.join(tickets.select(F.col("ticket").alias("_ticket")),
+                     F.col(column).eqNullSafe(F.col("_ticket")), "left_semi")
 
 
 class TicketChangeStream:
@@ -117,102 +143,81 @@ class TicketChangeStream:
         self.t = tables
         self.spark = tables.spark
         self.state = StreamState(self.spark, state_root)
-        self.with_outbox = with_outbox
         settings = read_settings(tables.system_settings, ("email_enabled", "from_name"))
-        self.email_on = notifications.email_enabled(settings)
+        self.sends_mail = with_outbox and notifications.email_enabled(settings)
         self.from_name = settings.get("from_name")
         self.id_base = intake.high_water_mark(tables.tickets)
 
-    def _bucket_part(self, part: str, schema: StructType, buckets: set[int]
-                     ) -> tuple[DataFrame | None, list[int]]:
-        """Rows of ``part`` for the given buckets from each bucket's latest folder.
-
-        Also returns the buckets that no committed batch has rewritten yet.
-        """
-        homes = {b: f for b, f in self.state.bucket_homes().items() if b in buckets}
-        by_folder: dict[str, list[int]] = {}
-        for b, folder in homes.items():
-            by_folder.setdefault(folder, []).append(b)
-        stored = StructType([*schema.fields, StructField("bucket", IntegerType())])
-        out = None
-        for folder, bs in by_folder.items():
-            rows = (self.spark.read.schema(stored).option("basePath", f"{folder}/{part}")
-                    .parquet(f"{folder}/{part}").where(F.col("bucket").isin(bs))
-                    .select(*schema.fieldNames()))
-            out = rows if out is None else out.unionByName(rows)
-        return out, sorted(buckets - set(homes))
-
-    def snapshot(self, buckets: list[int] | None = None) -> DataFrame:
-        """The current ticket table, or only the given buckets of it."""
-        wanted = set(range(SNAPSHOT_BUCKETS) if buckets is None else buckets)
-        out, untouched = self._bucket_part("tickets", TICKETS, wanted)
-        if untouched:
-            initial = self.t.tickets.where(ticket_bucket(F.col("id")).isin(untouched))
-            out = initial if out is None else initial.unionByName(out)
-        return out if out is not None else self.t.tickets.limit(0)
-
-    def deleted(self, buckets: list[int]) -> DataFrame | None:
-        """Ids of tickets deleted by earlier batches, kept as tombstones in their buckets."""
-        return self._bucket_part("deleted", DELETED_SCHEMA, set(buckets))[0]
+    def snapshot(self) -> DataFrame:
+        """The current ticket table."""
+        changed = self.state.latest("tickets")
+        if changed is None:
+            return self.t.tickets
+        untouched = self.t.tickets.join(self.state.versions(), F.col("id") == F.col("ticket"), "left_anti")
+        return untouched.unionByName(changed.drop("ticket", "version"))
+
+    def rejects(self) -> DataFrame | None:
+        """The rejected changes received so far, with reasons."""
+        rows = self.state.latest("rejected_changes")
+        return rows if rows is None else rows.select("change_id", "ticket_id", "op", "reason")
+
+    def outbox(self) -> DataFrame:
+        """Every mail that follows from what was received so far."""
+        out = notifications.empty_outbox(self.spark)
+        for rows in (self.state.latest("outbox"), self.state.part(CREATED_MAILS)):
+            if rows is not None:
+                out = out.unionByName(rows.select(out.columns))
+        return out
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.committed(batch_id):
             return
         folder = self.state.new_folder(batch_id)
-        spark = self.spark
-        kinds = batch.select("kind").distinct().collect() if "kind" in batch.columns else None
-        has_changes = kinds is None or any(r["kind"] == "change" for r in kinds)
-        has_subs = kinds is not None and any(r["kind"] == "submission" for r in kinds)
-
-        mails = []
-        touched: list[int] = []
-        if has_changes:
-            rows = batch.where(F.col("kind") == "change") if kinds is not None else batch
-            rows = rows.select(*[f.name for f in TICKET_CHANGES.fields])
-            rows.write.parquet(f"{folder}/changes")
-            rows = spark.read.schema(TICKET_CHANGES).parquet(f"{folder}/changes")
-            # At most SNAPSHOT_BUCKETS values come back.
-            touched = [r[0] for r in rows.select(ticket_bucket(F.col("ticket_id"))).distinct().collect()]
-            current = self.snapshot(touched)
-            deleted = self.deleted(touched)
-            checked = ch.check_changes(current, rows, self.t.users, self.t.categories,
-                                       self.t.priorities, deleted)
-            checked = materialise(checked, f"{folder}/checked_changes")
-            accepted = checked.where("accepted")
-            (ch.fold_accepted(current, accepted).withColumn("bucket", ticket_bucket(F.col("id")))
-             .write.partitionBy("bucket").parquet(f"{folder}/tickets"))
-            checked.where(~F.col("accepted")).select("change_id", "ticket_id", "op", "reason") \
-                .write.parquet(f"{folder}/rejected_changes")
-            ch.change_audit_rows(accepted).write.parquet(f"{folder}/audit_rows")
-            ch.change_events(accepted).write.parquet(f"{folder}/notification_events")
-            gone = accepted.where(F.col("op") == "delete").select("ticket_id")
-            if deleted is not None:
-                gone = gone.unionByName(deleted)
-            (gone.distinct().withColumn("bucket", ticket_bucket(F.col("ticket_id")))
-             .write.partitionBy("bucket").parquet(f"{folder}/deleted"))
-            if self.with_outbox and self.email_on:
-                ctx = ch.change_event_context(accepted).withColumn("category", F.lit(None).cast("string"))
-                mails.append(ctx.select(*notifications.CONTEXT_COLUMNS))
-        if has_subs:
-            subs = batch.where(F.col("kind") == "submission").select(*[f.name for f in NEW_TICKETS.fields])
-            checked = intake.check_submissions(subs, self.t.users, self.t.categories, self.t.priorities)
-            created = intake.new_tickets_from(checked.where("accepted"), self.id_base)
-            created = materialise(created, f"{folder}/accepted_submissions")
-            if self.with_outbox and self.email_on:
-                mails.append(created.select(
-                    F.lit("created").alias("event"), F.col("seq").alias("source_id"),
-                    F.col("id").alias("ticket_id"), F.col("created_at").alias("event_at"), "title",
-                    "customer_id", "agent_id", "priority", "category"))
-        if self.with_outbox:
-            out = notifications.empty_outbox(spark)
-            for ctx in mails:
-                out = out.unionByName(notifications.render_outbox(ctx, self.t.users, self.from_name))
-            out.write.parquet(f"{folder}/outbox")
-        self.state.commit(batch_id, folder, touched)
-
-    def outbox(self) -> DataFrame:
-        got = self.state.union_of("outbox", notifications.OUTBOX_SCHEMA)
-        return got if got is not None else notifications.empty_outbox(self.spark)
+        batch = materialise(batch, f"{folder}/received")
+        changes = batch.where(F.col("kind") == "change").select(*TICKET_CHANGES.fieldNames())
+        submissions = batch.where(F.col("kind") == "submission")
+        parts = {}
+        if not changes.isEmpty():
+            parts |= self._revised(changes, batch_id, folder)
+        if not submissions.isEmpty():
+            parts |= self._created(submissions.select(*NEW_TICKETS.fieldNames()), folder)
+        self.state.commit(batch_id, folder, parts)
+        if len(self.state.commits()) > COMPACT_AFTER:
+            self.state.compact(batch_id)
+
+    def _revised(self, changes: DataFrame, batch_id: int, folder: str) -> dict[str, DataFrame]:
+        """New versions of everything that follows from the touched tickets' changes."""
+        touched = materialise(changes.select(F.col("ticket_id").alias("ticket")).distinct(), f"{folder}/touched_tickets")
+        earlier = self.state.part(LOG)
+        history = changes if earlier is None else changes.unionByName(of_tickets(earlier, "ticket_id", touched))
+        history = materialise(history.distinct(), f"{folder}/history")
+        start = materialise(of_tickets(self.t.tickets, "id", touched), f"{folder}/initial_tickets")
+        checked = materialise(ch.check_changes(start, history, self.t.users, self.t.categories, self.t.priorities),
+                              f"{folder}/checked_changes")
+        accepted = checked.where("accepted")
+        context = materialise(ch.change_event_context(accepted), f"{folder}/event_context")
+        rows = {"tickets": (ch.fold_accepted(start, accepted), "id"),
+                "rejected_changes": (checked.where(~F.col("accepted"))
+                                     .select("change_id", "ticket_id", "op", "reason"), "ticket_id"),
+                "audit_rows": (ch.change_audit_rows(accepted), "resource_id"),
+                "notification_events": (context.select(*ch.EVENT_COLUMNS), "ticket_id")}
+        if self.sends_mail:
+            mails = context.withColumn("category", F.lit(None).cast("string"))
+            rows["outbox"] = (notifications.render_outbox(mails, self.t.users, self.from_name, keep=["ticket_id"]),
+                              "ticket_id")
+        parts = {name: part.withColumns({"ticket": F.col(ticket), "version": F.lit(batch_id).cast("long")})
+                 for name, (part, ticket) in rows.items()}
+        return parts | {LOG: changes, "touched": touched.withColumn("version", F.lit(batch_id).cast("long"))}
+
+    def _created(self, submissions: DataFrame, folder: str) -> dict[str, DataFrame]:
+        """The accepted submissions and their mails."""
+        checked = intake.check_submissions(submissions, self.t.users, self.t.categories, self.t.priorities)
+        created = materialise(intake.new_tickets_from(checked.where("accepted"), self.id_base), f"{folder}/created")
+        parts = {"accepted_submissions": created}
+        if self.sends_mail:
+            parts[CREATED_MAILS] = notifications.render_outbox(
+                notifications.created_context(created), self.t.users, self.from_name)
+        return parts
 
 
 def _tagged(df: DataFrame, kind: str, all_cols: list[tuple[str, str]]) -> DataFrame:
@@ -229,16 +234,13 @@ def run_ticket_stream(tables: DeskTables, state_root: str, checkpoint: str,
     job = TicketChangeStream(tables, state_root, with_outbox)
     changes = stream_source(spark, tables.tables_dir, "ticket_changes", TICKET_CHANGES,
                             max_files_per_trigger)
+    cols = [(f.name, f.dataType.simpleString()) for f in TICKET_CHANGES.fields] + [
+        (f.name, f.dataType.simpleString()) for f in NEW_TICKETS.fields
+        if f.name not in {c.name for c in TICKET_CHANGES.fields}]
+    source = _tagged(changes, "change", cols)
     if with_submissions:
-        cols = [(f.name, f.dataType.simpleString()) for f in TICKET_CHANGES.fields] + [
-            (f.name, f.dataType.simpleString()) for f in NEW_TICKETS.fields
-            if f.name not in {c.name for c in TICKET_CHANGES.fields}]
         subs = stream_source(spark, tables.tables_dir, "new_tickets", NEW_TICKETS, max_files_per_trigger)
-        source = _tagged(changes, "change", cols).unionByName(_tagged(subs, "submission", cols))
-        source = source.withColumn("_id", F.coalesce(F.col("change_id"), F.col("seq"))) \
-            .dropDuplicates(["kind", "_id"]).drop("_id")
-    else:
-        source = changes.dropDuplicates(["change_id"])
+        source = source.unionByName(_tagged(subs.dropDuplicates(), "submission", cols))
     query = (source.writeStream.foreachBatch(job.process)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

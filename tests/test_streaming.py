@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.plans import change_jobs, stream_jobs
 from deskpulse.sources.tables import load_tables
+from deskpulse.streaming import ticket_stream
 from deskpulse.streaming.ticket_stream import run_ticket_stream
 from oracle import rows_of
 
@@ -66,17 +67,27 @@ def test_stream_equals_batch_with_restart(spark, small_dir, scratch_dir):
     job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/state", f"{scratch_dir}/ck",
                             max_files_per_trigger=1)
     assert len(job.state.commits()) >= 4
-    streamed = rows_of(job.snapshot())[1]
-    batch = rows_of(change_jobs.apply_ticket_updates(spark, small_dir))[1]
-    assert streamed == batch
-    rejects = {}
-    for _, folder, _ in job.state.commits():
-        for r in spark.read.parquet(f"{folder}/rejected_changes").collect():
-            assert r["change_id"] not in rejects
-            rejects[r["change_id"]] = r["reason"]
-    want = {r["change_id"]: r["reason"] for r in change_jobs.ticket_change_rejects(spark, small_dir).collect()}
-    assert rejects == want
-    assert "deleted_ticket" in set(want.values())
+    assert rows_of(job.snapshot())[1] == rows_of(change_jobs.apply_ticket_updates(spark, small_dir))[1]
+    assert rows_of(job.rejects())[1] == rows_of(change_jobs.ticket_change_rejects(spark, small_dir))[1]
+
+
+def test_late_changes_count_at_their_own_time(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ticket_stream, "COMPACT_AFTER", 2)
+    data = f"{scratch_dir}/late"
+    os.makedirs(f"{data}/ticket_changes.parquet", exist_ok=True)
+    for name in STATIC:
+        shutil.copy(f"{small_dir}/{name}.parquet", f"{data}/{name}.parquet")
+    feed = spark.read.parquet(f"{small_dir}/ticket_changes.parquet")
+    for i in range(4):  # dealt out by hash, so most tickets get older changes after newer ones
+        feed.where(F.pmod(F.xxhash64("change_id"), F.lit(4)) == i).coalesce(1).write.parquet(f"{scratch_dir}/late-{i}")
+        src = next(f for f in os.listdir(f"{scratch_dir}/late-{i}") if f.endswith(".parquet"))
+        _arrive(f"{scratch_dir}/late-{i}/{src}", f"{data}/ticket_changes.parquet/part-{i}.parquet", i)
+    job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/late-state", f"{scratch_dir}/late-ck",
+                            with_submissions=True, with_outbox=True, max_files_per_trigger=1)
+    assert any(commit.compacted for commit in job.state.commits())
+    assert rows_of(job.snapshot())[1] == rows_of(change_jobs.apply_ticket_updates(spark, small_dir))[1]
+    assert rows_of(job.rejects())[1] == rows_of(change_jobs.ticket_change_rejects(spark, small_dir))[1]
+    assert rows_of(job.outbox())[1] == rows_of(change_jobs.notification_outbox(spark, small_dir))[1]
 
 
 def test_registered_streams_equal_batch(spark, small_dir):
@@ -94,7 +105,7 @@ def test_rerun_on_same_state_changes_nothing(spark, small_dir, scratch_dir):
     assert max(first.values()) == 1
 
 
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, small_dir, scratch_dir):
+def test_a_batch_writes_only_the_tickets_it_touches(spark, small_dir, scratch_dir):
     data = f"{scratch_dir}/one"
     os.makedirs(f"{data}/ticket_changes.parquet", exist_ok=True)
     for name in STATIC:
@@ -104,8 +115,7 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, small_dir, scratch_
     src = next(f for f in os.listdir(f"{scratch_dir}/one-feed") if f.endswith(".parquet"))
     _arrive(f"{scratch_dir}/one-feed/{src}", f"{data}/ticket_changes.parquet/part-0.parquet", 0)
     job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/one-state", f"{scratch_dir}/one-ck")
-    commits = job.state.commits()
-    assert len(commits) == 1 and len(commits[0][2]) == 1
+    assert {r["id"] for r in job.state.part("tickets").collect()} <= {42}
     snap = {r["id"]: r for r in job.snapshot().collect()}
     assert len(snap) == load_tables(spark, data).tickets.count()
 
