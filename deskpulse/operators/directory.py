@@ -106,20 +106,18 @@ def resolve_users(keys: DataFrame, users: DataFrame) -> DataFrame:
     """Resolve (key_id, user_id, email, username) rows by the first non-NULL key, exactly.
 
     Three equi-joins, one per key kind, each only for the rows whose first
-    present key is of that kind; no OR-join.
+    present key is of that kind; no OR-join. Rows without that key are spread.
     """
     kind = (F.when(F.col("user_id").isNotNull(), F.lit("id"))
             .when(F.col("email").isNotNull(), F.lit("email"))
             .when(F.col("username").isNotNull(), F.lit("username")))
     k = keys.withColumn("_kind", kind)
-    by_id = users.select(F.col("id").alias("_id_key"), F.col("id").alias("_m1"), F.col("username").alias("_n1"))
-    by_email = users.select(F.col("email").alias("_em_key"), F.col("id").alias("_m2"),
-                            F.col("username").alias("_n2")).dropDuplicates(["_em_key"])
-    by_name = users.select(F.col("username").alias("_un_key"), F.col("id").alias("_m3"),
-                           F.col("username").alias("_n3")).dropDuplicates(["_un_key"])
-    k = k.join(by_id, (F.col("_kind") == "id") & (F.col("user_id") == F.col("_id_key")), "left")
-    k = k.join(by_email, (F.col("_kind") == "email") & (F.col("email") == F.col("_em_key")), "left")
-    k = k.join(by_name, (F.col("_kind") == "username") & (F.col("username") == F.col("_un_key")), "left")
+    for i, (name, column, key) in enumerate((("id", "id", "user_id"), ("email", "email", "email"),
+                                             ("username", "username", "username")), start=1):
+        k = k.withColumn("_key", F.when(F.col("_kind") == name, F.col(key)))
+        side = users.select(F.col(column).alias("_of"), "id", "username").dropDuplicates(["_of"])
+        k = left_lookup(k, "_key", side, "_of", {"id": f"_m{i}", "username": f"_n{i}"}, salt_by=["change_id"],
+                        few_keys=False)
     return k.select("change_id", F.coalesce("_m1", "_m2", "_m3").alias("matched_id"),
                     F.coalesce("_n1", "_n2", "_n3").alias("matched_username"))
 
