@@ -56,14 +56,14 @@ def activity_log_filter(logs: DataFrame, users: DataFrame, start_date: str | Non
                         end_date: str | None = None, user_id: int | None = None,
                         action_type: str | None = None) -> DataFrame:
     """Log rows with the actor's username; both date bounds inclusive; newest first (position)."""
-    return with_position(activity_log_rows(logs, users, start_date, end_date, user_id, action_type),
-                         _log_order())
+    rows = with_position(activity_log_rows(logs, start_date, end_date, user_id, action_type), _log_order())
+    return with_actor_names(rows, users)
 
 
-def activity_log_rows(logs: DataFrame, users: DataFrame, start_date: str | None = None,
+def activity_log_rows(logs: DataFrame, start_date: str | None = None,
                       end_date: str | None = None, user_id: int | None = None,
                       action_type: str | None = None) -> DataFrame:
-    """The filtered log rows with the actor's username, not yet numbered."""
+    """The log rows that pass the filters, not yet numbered."""
     out = logs
     if start_date and end_date:
         out = dates_in_range(out, "timestamp", start_date, end_date)
@@ -76,10 +76,14 @@ def activity_log_rows(logs: DataFrame, users: DataFrame, start_date: str | None
         out = out.where(F.col("user_id") == F.lit(user_id))
     if action_type:
         out = out.where(F.col("action_type") == F.lit(action_type))
-    named = left_lookup(out, "user_id", users, "id", {"username": "username"}, salt_by=["id"],
-                        few_keys=False)
-    return named.select("id", "user_id", "username", "action_type", "resource_type", "resource_id",
-                        "details", "timestamp")
+    return out
+
+
+def with_actor_names(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the acting user's ``username`` after ``user_id``."""
+    named = left_lookup(rows, "user_id", users, "id", {"username": "username"}, salt_by=["id"], few_keys=False)
+    first = ["id", "user_id", "username", "action_type", "resource_type", "resource_id", "details", "timestamp"]
+    return named.select(*first, *[c for c in rows.columns if c not in first])
 
 
 def activity_log_page(rows: DataFrame, limit: int | None = 10, offset: int | None = 0) -> DataFrame:

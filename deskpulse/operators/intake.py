@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from deskpulse.functions.lookup import broadcast_if_small, key_exists
 from deskpulse.functions.ordering import with_position
 from deskpulse.functions.text import shown
-from deskpulse.schemas import TICKET_COLUMNS
 
 INTAKE_REASONS = ("missing_title", "missing_description", "unknown_customer", "invalid_category",
                   "invalid_priority")
@@ -91,10 +90,6 @@ def submission_events(intake: DataFrame) -> DataFrame:
                          F.col("id").alias("ticket_id"), F.col("created_at").alias("event_at"))
 
 
-def as_ticket_rows(intake: DataFrame) -> DataFrame:
-    return intake.select(*TICKET_COLUMNS)
-
-
 def load_and_assign(new_tickets: DataFrame, tickets: DataFrame, users: DataFrame) -> DataFrame:
     """Bulk load: skip known (title, customer) pairs; give input row i the active agent i mod n.
 

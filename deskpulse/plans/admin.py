@@ -85,9 +85,8 @@ def activity_log_page(spark: SparkSession, tables_dir: str, limit: int | None =
                       offset: int | None = 20) -> DataFrame:
     """Page ``offset / limit + 1`` of the filtered audit log, with total rows and pages."""
     t = load_tables(spark, tables_dir)
-    rows = directory.activity_log_rows(t.activity_logs, t.users, "2024-02-01", "2024-02-29", None,
-                                       "ticket_updated")
-    return directory.activity_log_page(rows, limit, offset)
+    rows = directory.activity_log_rows(t.activity_logs, "2024-02-01", "2024-02-29", None, "ticket_updated")
+    return directory.with_actor_names(directory.activity_log_page(rows, limit, offset), t.users)
 
 
 RESOLVE_USERS_SQL = """

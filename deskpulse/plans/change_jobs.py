@@ -17,7 +17,7 @@ from deskpulse.operators import intake, notifications
 from deskpulse.operators.sla import read_settings
 from deskpulse.schemas import TICKETS
 from deskpulse.session import run_dir
-from deskpulse.sources.tables import DeskTables, load_tables, materialise
+from deskpulse.sources.tables import DeskTables, load_tables, materialise, write_appended
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -48,7 +48,7 @@ def materialised_changes(t: DeskTables, out: str) -> DataFrame:
 def ticket_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate submissions, give accepted ones new ids and add them as Open, unassigned tickets.
 
-    Writes the extended ticket table, the rejected submissions with reasons,
+    Writes a ticket table version with the new rows added, the rejected submissions with reasons,
     one ticket_created audit row and one created event per accepted ticket.
     """
     t = load_tables(spark, tables_dir)
@@ -56,7 +56,7 @@ def ticket_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = materialise(checked_submissions(t), f"{out}/checked_submissions")
     accepted = materialise(intake.new_tickets_from(checked.where("accepted"),
                                                    intake.high_water_mark(t.tickets)), f"{out}/accepted")
-    _write(t.tickets.unionByName(intake.as_ticket_rows(accepted)), f"{out}/tickets")
+    write_appended(t, "tickets", accepted, f"{out}/tickets")
     _write(checked.where(~F.col("accepted")).select("seq", "reason"), f"{out}/rejected_submissions")
     _write(intake.submission_audit_rows(accepted), f"{out}/audit_rows")
     _write(intake.submission_events(accepted), f"{out}/notification_events")
@@ -99,8 +99,8 @@ def audit_rows(t: DeskTables) -> DataFrame:
 AUDIT_SOURCES = ("change", "submission")
 
 
-def append_audit_log(logs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The audit log with ``rows`` appended under new ids above the current maximum.
+def numbered_log_rows(logs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` as rows of the audit log, under new ids above the current maximum.
 
     A row's id comes from its source's own unique id (change_id or seq),
     interleaved by source so the two never collide: no global numbering and
@@ -111,9 +111,8 @@ def append_audit_log(logs: DataFrame, rows: DataFrame) -> DataFrame:
     new_id = F.when(F.col("source_id") >= 0,
                     F.lit(base + 1) + F.col("source_id") * F.lit(len(AUDIT_SOURCES)) + rank) \
         .otherwise(F.raise_error(F.lit("audit source ids must not be negative")))
-    new = rows.select(new_id.cast("long").alias("id"), "user_id", "action_type", "resource_type",
-                      "resource_id", "details", "timestamp")
-    return logs.unionByName(new)
+    return rows.select(new_id.cast("long").alias("id"), "user_id", "action_type", "resource_type",
+                       "resource_id", "details", "timestamp")
 
 
 def derive_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +120,7 @@ def derive_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     out = run_dir(spark, "derive_audit_log")
     rows = materialise(audit_rows(t), f"{out}/audit_rows")
-    _write(append_audit_log(t.activity_logs, rows), f"{out}/activity_logs")
+    write_appended(t, "activity_logs", numbered_log_rows(t.activity_logs, rows), f"{out}/activity_logs")
     return rows
 
 
@@ -164,7 +163,7 @@ def load_and_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
         "description", "category", "priority", F.lit("Open").alias("status"), "customer_id", "agent_id",
         F.col("submitted_at").alias("created_at"), F.col("submitted_at").alias("updated_at"),
         F.lit(None).cast("timestamp_ntz").alias("resolved_at"))
-    _write(t.tickets.unionByName(rows), f"{out}/tickets")
+    write_appended(t, "tickets", rows, f"{out}/tickets")
     return loaded
 
 

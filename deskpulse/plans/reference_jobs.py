@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import accounts, reference_data
 from deskpulse.operators.intake import high_water_mark
-from deskpulse.schemas import USER_COLUMNS
 from deskpulse.session import run_dir
-from deskpulse.sources.tables import load_tables, materialise
+from deskpulse.sources.tables import load_tables, materialise, write_appended
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -23,7 +22,7 @@ def ingest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = materialise(accounts.check_user_creates(t.user_changes, t.users), f"{out}/checked")
     created = materialise(accounts.new_users(checked.where("accepted"), high_water_mark(t.users)),
                           f"{out}/created")
-    _write(t.users.unionByName(created.select(*USER_COLUMNS)), f"{out}/users")
+    write_appended(t, "users", created, f"{out}/users")
     _write(checked.where(~F.col("accepted")).select("change_id", "reason"), f"{out}/rejected")
     _write(accounts.user_created_audit(created), f"{out}/audit_rows")
     return created

@@ -113,3 +113,19 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_appended(t: DeskTables, name: str, rows: DataFrame, path: str) -> None:
+    """Write a new version of a table at ``path``: the table as it is plus ``rows``.
+
+    Only the new rows are written. A version is a list of the folders that hold its rows.
+    """
+    rows.select(*TABLE_SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(f"{path}/added")
+    folders = [(f"{t.tables_dir.rstrip('/')}/{name}.parquet",), (f"{path}/added",)]
+    t.spark.createDataFrame(folders, "folder string").coalesce(1).write.mode("errorifexists").parquet(f"{path}/folders")
+
+
+def read_appended(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read a table version written by :func:`write_appended`."""
+    folders = [row.folder for row in spark.read.parquet(f"{path}/folders").collect()]
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*folders)

@@ -103,7 +103,7 @@ def test_job_writes_a_new_version(spark, small_dir):
 def test_appended_audit_log_ids_are_new_and_distinct(spark, small_dir):
     t = load_tables(spark, small_dir)
     rows = change_jobs.audit_rows(t)
-    logs = change_jobs.append_audit_log(t.activity_logs, rows)
+    logs = t.activity_logs.unionByName(change_jobs.numbered_log_rows(t.activity_logs, rows))
     old_max = t.activity_logs.agg(F.max("id")).first()[0]
     new = logs.where(F.col("id") > old_max)
     assert new.count() == rows.count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.plans import change_jobs, stream_jobs
@@ -90,11 +91,13 @@ def test_late_changes_count_at_their_own_time(spark, small_dir, scratch_dir, mon
     assert rows_of(job.outbox())[1] == rows_of(change_jobs.notification_outbox(spark, small_dir))[1]
 
 
-def test_registered_streams_equal_batch(spark, small_dir):
-    assert rows_of(stream_jobs.stream_ticket_changes(spark, small_dir))[1] == rows_of(
-        change_jobs.apply_ticket_updates(spark, small_dir))[1]
-    assert rows_of(stream_jobs.stream_notification_outbox(spark, small_dir))[1] == rows_of(
-        change_jobs.notification_outbox(spark, small_dir))[1]
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_registered_streams_equal_batch(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    assert rows_of(stream_jobs.stream_ticket_changes(spark, tables_dir))[1] == rows_of(
+        change_jobs.apply_ticket_updates(spark, tables_dir))[1]
+    assert rows_of(stream_jobs.stream_notification_outbox(spark, tables_dir))[1] == rows_of(
+        change_jobs.notification_outbox(spark, tables_dir))[1]
 
 
 def test_rerun_on_same_state_changes_nothing(spark, small_dir, scratch_dir):
