@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.lookup import broadcast_if_small, key_exists
+from deskpulse.functions.ordering import with_position
 from deskpulse.functions.sequence import Tracked, minute_chunk, with_previous_values
 from deskpulse.functions.text import shown
 from deskpulse.schemas import TERMINAL_STATUSES, TICKET_COLUMNS, TICKET_STATUSES
@@ -230,3 +231,35 @@ def change_event_context(accepted: DataFrame) -> DataFrame:
 def change_events(accepted: DataFrame) -> DataFrame:
     """assigned and resolved events of accepted changes, each judged against the state before it."""
     return change_event_context(accepted).select(*EVENT_COLUMNS)
+
+
+def ticket_versions(tickets: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every state a ticket went through: the snapshot row, then one version for each change that altered it.
+
+    Versions are numbered from one global sort, so a busy ticket's history may span several tasks.
+    """
+    d = accepted.where(F.col("op").isin("update", "reassign")).join(
+        tickets.select(F.col("id").alias("ticket_id"), F.col("category").alias("snap_category")), "ticket_id")
+    d = with_previous_values(d, "ticket_id", change_order(), minute_chunk(F.col("changed_at")), [
+        Tracked(F.col(f"sets_{f}"), F.col(f), f"_{when}_{f}", inclusive=when == "after")
+        for f in PATCH_FIELDS for when in ("before", "after")])
+
+    def state(when: str, f: str) -> Column:
+        return F.when(F.col(f"_{when}_{f}").isNotNull(), F.col(f"_{when}_{f}.v")).otherwise(F.col(f"snap_{f}"))
+
+    same = F.lit(True)
+    for f in PATCH_FIELDS:
+        same = same & state("before", f).eqNullSafe(state("after", f))
+    altered = d.where(~same).select("ticket_id", *[state("after", f).alias(f) for f in PATCH_FIELDS], "change_id",
+                                    F.col("changed_at").alias("valid_from"))
+    first = tickets.select(F.col("id").alias("ticket_id"), *PATCH_FIELDS, F.lit(None).cast("long").alias("change_id"),
+                           F.lit(None).cast("timestamp_ntz").alias("valid_from"))
+    rows = with_position(first.unionByName(altered), [F.col(c).asc_nulls_first()
+                                                      for c in ("ticket_id", "valid_from", "change_id")])
+    starts = rows.groupBy("ticket_id").agg(F.min("position").alias("start"))
+    following = rows.select("ticket_id", (F.col("position") - 1).alias("position"), F.col("valid_from").alias("next_from"))
+    deleted = accepted.where(F.col("op") == "delete").select("ticket_id", F.col("changed_at").alias("deleted_at"))
+    return (rows.join(following, ["ticket_id", "position"], "left").join(starts, "ticket_id")
+            .join(deleted, "ticket_id", "left")
+            .select("ticket_id", (F.col("position") - F.col("start") + 1).alias("version"), *PATCH_FIELDS, "change_id",
+                    "valid_from", F.coalesce("next_from", "deleted_at").alias("valid_to")))

@@ -342,3 +342,37 @@ WHERE title IS NOT NULL AND title <> '' AND description IS NOT NULL AND descript
   AND category IN (SELECT name FROM categories WHERE NOT archived)
   AND (priority IS NULL OR priority IN (SELECT name FROM priorities))
 """
+
+TICKET_HISTORY_SQL = _CHECKED_CHANGES_CTE + """,
+steps AS (
+  SELECT id AS ticket_id, NULL AS change_id, CAST(NULL AS TIMESTAMP) AS changed_at, 0 AS k, {'v': status} AS s,
+         {'v': agent_id} AS a, {'v': category} AS c, {'v': priority} AS p FROM tickets
+  UNION ALL
+  SELECT ticket_id, change_id, changed_at, 1, CASE WHEN s_status THEN {'v': status} END,
+         CASE WHEN s_agent THEN {'v': agent_id} END, CASE WHEN s_category THEN {'v': category} END,
+         CASE WHEN s_priority THEN {'v': priority} END
+  FROM acc WHERE op IN ('update', 'reassign')),
+states AS (
+  SELECT ticket_id, change_id, changed_at, k,
+         (last_value(s IGNORE NULLS) OVER w).v AS status, (last_value(a IGNORE NULLS) OVER w).v AS agent_id,
+         (last_value(c IGNORE NULLS) OVER w).v AS category, (last_value(p IGNORE NULLS) OVER w).v AS priority
+  FROM steps WINDOW w AS (PARTITION BY ticket_id ORDER BY k, changed_at, change_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+versions AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY ticket_id ORDER BY k, changed_at, change_id)
+  QUALIFY k = 0 OR status IS DISTINCT FROM lag(status) OVER w OR agent_id IS DISTINCT FROM lag(agent_id) OVER w
+       OR category IS DISTINCT FROM lag(category) OVER w OR priority IS DISTINCT FROM lag(priority) OVER w)
+SELECT v.ticket_id, row_number() OVER w AS version, v.status, v.agent_id, v.category, v.priority, v.change_id,
+       v.changed_at AS valid_from, coalesce(lead(v.changed_at) OVER w, d.changed_at) AS valid_to
+FROM versions v LEFT JOIN (SELECT ticket_id, changed_at FROM acc WHERE op = 'delete') d ON d.ticket_id = v.ticket_id
+WINDOW w AS (PARTITION BY v.ticket_id ORDER BY v.k, v.changed_at, v.change_id)
+"""
+
+
+def ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return every version of every ticket, with the time span in which it held."""
+    t = load_tables(spark, tables_dir)
+    out = run_dir(spark, "ticket_history")
+    accepted = materialised_changes(t, out).where("accepted")
+    return materialise(ch.ticket_versions(t.tickets, accepted), f"{out}/versions")
