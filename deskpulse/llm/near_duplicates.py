@@ -7,7 +7,8 @@ the least token of its set. Similar sets keep meeting, others part quickly.
 Small nodes are compared exhaustively on 128-bit sketches, and several trees together
 reach the recall. A node in which many sets lie near one pivot is a large group of near copies:
 there each member is paired with the pivot only, and members that turn out not to be linked to it are
-compared with the whole node, block by block. All pairs found are confirmed on the full sets.
+compared with the whole node, block by block: first on sketches, and those that then still stand apart on
+their full sets. All pairs found are confirmed on the full sets.
 
 Only connected groups are reported, so no group is ever expanded into all its pairs.
 
@@ -204,6 +205,52 @@ def strays(pairs: DataFrame, links: DataFrame, crowded: DataFrame, labels: DataF
     return met.where("found").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
 
 
+def similar_members(wanted: pa.Table, members: pa.Table) -> pa.Table:
+    """One link ``a``, ``b`` from each wanted set to every other group that a member similar to it belongs to."""
+    found: list[tuple[int, int]] = []
+    if len(wanted) and len(members):
+        ids, groups = members["id"].to_numpy(), members["component"].to_numpy()
+        tokens = members["tokens"].combine_chunks()
+        sizes = tokens.value_lengths().to_numpy()
+        known, place = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        for own_id, own_group, own in zip(wanted["id"].to_pylist(), wanted["component"].to_pylist(), wanted["tokens"]):
+            shared = np.isin(known, own.values.to_numpy()).astype(np.int32)
+            both = np.add.reduceat(shared[place], starts)
+            similar = 100 * both >= SIMILAR_PERCENT * (sizes + len(own) - both)
+            hits = np.flatnonzero(similar & (groups != own_group))
+            _, first = np.unique(groups[hits], return_index=True)
+            found += [(own_id, other) for other in ids[hits[first]].tolist()]
+    return pa.table({"a": pa.array([min(pair) for pair in found], pa.int64()),
+                     "b": pa.array([max(pair) for pair in found], pa.int64())})
+
+
+def links_of_outsiders(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of members that are close to the pivot but still in another group, from the full sets of their whole node.
+
+    Outsiders and members are dealt into blocks, and each pair of blocks is compared on its own.
+    """
+    placed = (crowded.select("node", "id", "close", "members", (F.col("pivot")["id"] == F.col("id")).alias("is_pivot"))
+              .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    placed = stored(placed, "crowded-members")
+    pivots = placed.where("is_pivot").select("node", F.col("component").alias("main"))
+    outside = placed.join(smaller_side(pivots, pivots.count()), "node").where("close and component != main")
+    parts = stored(outside.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("parts")), "outsiders")
+    nodes = smaller_side(parts, parts.count())
+    dealt = lambda n: F.pmod(F.xxhash64("node", "id"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
+    content = ["id", "component", "tokens"]
+    wanted = (outside.join(nodes, "node").join(sets, "id")
+              .select("node", dealt(F.col("parts")).alias("part"), every(blocks).alias("block"), *content))
+    members = (placed.join(nodes, "node").join(sets, "id")
+               .select("node", every(F.col("parts")).alias("part"), dealt(blocks).alias("block"), *content))
+    keys = ("node", "part", "block")
+    # Both sides stem from one table; naming the columns anew tells them apart.
+    return (wanted.toDF(*wanted.columns).groupBy(*keys).cogroup(members.toDF(*members.columns).groupBy(*keys))
+            .applyInArrow(similar_members, "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept``: the first document of each group is kept."""
     sketches = stored(sketched(docs, words), "sketches")
@@ -212,13 +259,18 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").alias("id"), "high", "low", "path")).alias("first")
     classes = stored(full.groupBy(*of_set).agg(first).select(*of_set, "first.*"), "equal-sets")
     pairs, crowded = candidate_pairs(classes)
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-ids")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    wanted = stored(paired.union(crowded.select("id")).distinct(), "paired-ids")
     sets = stored(full_sets(docs, wanted, words), "full-sets")
     links = stored(confirmed(pairs, sets), "confirmed-links")
     labels = smallest_reachable(links)
     more = stored(strays(pairs, links, crowded, labels), "stray-pairs")
     if not more.isEmpty():
-        labels = smallest_reachable(links.union(confirmed(more, sets)))
+        links = stored(links.union(confirmed(more, sets)), "confirmed-links")
+        labels = smallest_reachable(links)
+    last = stored(links_of_outsiders(crowded, labels, sets), "outsider-links")
+    if not last.isEmpty():
+        labels = smallest_reachable(links.union(last))
     grouped = classes.join(labels, "id", "left").select(*of_set, F.coalesce("component", "id").alias("component_id"))
     alone = sketches.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (full.join(grouped, of_set).select("doc_id", "n_shingles", "component_id").unionByName(alone)

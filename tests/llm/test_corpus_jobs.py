@@ -98,8 +98,8 @@ def test_repeated_passages_match_a_window_by_window_scan(docs, texts):
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(words), len(gone), kept)
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_match_all_pairs(docs, texts, size):
+def groups_by_all_pairs(texts, size):
+    """Set size and smallest reachable id of every text, from every pair of texts."""
     lower = [WORD.findall("".join(c.lower() if c.isascii() else c for c in t or "")) for t in texts]
     sets = [{tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set() for w in lower]
     group = list(range(len(sets)))
@@ -108,9 +108,28 @@ def test_near_duplicates_match_all_pairs(docs, texts, size):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return [(len(s), g) for s, g in zip(sets, group)]
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates_match_all_pairs(docs, texts, size):
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, size).collect()}
-    assert [(got[i].n_shingles, got[i].component_id) for i in range(len(sets))] == [
-        (len(s), g) for s, g in zip(sets, group)]
+    assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == groups_by_all_pairs(texts, size)
+
+
+def test_members_at_the_edge_of_a_large_group_are_linked(spark):
+    """Made-up copies of one text; those with many edits are similar to few others, and not to the first."""
+    pick = random.Random(11)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(400):
+        words = list(base)
+        for place in pick.sample(range(200), pick.randint(6, 20)):
+            words[place] = f"x{pick.randint(0, 3)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, 2).collect()}
+    assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == groups_by_all_pairs(texts, 2)
 
 
 def test_secrets_are_scanned_once_and_masked(spark, docs, texts, scratch_dir):
