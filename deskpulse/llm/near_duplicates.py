@@ -39,7 +39,8 @@ TREES = 3
 #: are less alike than the threshold become fewer from level to level, and similar ones still meet.
 BRANCHES = (3.0, 3.0, 1.25)
 SMALL_NODE = 32
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 256     # sketches compared at once
+COMPARED_MEMBERS = 1024  # full sets compared at once
 PATH_VALUES = 32        # minwise values that paths can follow
 SKETCH_BITS = 128       # one bit of as many minwise values
 #: Sketches of two sets at the threshold differ in 13 bits on average; 28 is over four deviations more.
@@ -215,7 +216,10 @@ def similar_members(wanted: pa.Table, members: pa.Table) -> pa.Table:
         known, place = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
         starts = np.cumsum(sizes) - sizes
         for own_id, own_group, own in zip(wanted["id"].to_pylist(), wanted["component"].to_pylist(), wanted["tokens"]):
-            shared = np.isin(known, own.values.to_numpy()).astype(np.int32)
+            own_tokens = own.values.to_numpy()
+            at = np.minimum(np.searchsorted(known, own_tokens), len(known) - 1)
+            shared = np.zeros(len(known), dtype=np.int32)
+            shared[at[known[at] == own_tokens]] = 1
             both = np.add.reduceat(shared[place], starts)
             similar = 100 * both >= SIMILAR_PERCENT * (sizes + len(own) - both)
             hits = np.flatnonzero(similar & (groups != own_group))
@@ -226,26 +230,26 @@ def similar_members(wanted: pa.Table, members: pa.Table) -> pa.Table:
 
 
 def links_of_outsiders(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links of members that are close to the pivot but still in another group, from the full sets of their whole node.
+    """Links of members that are close to a pivot but not in its group, found on full sets.
 
+    All nodes whose pivots belong to one group are taken together, so each set is sent once for the group.
     Outsiders and members are dealt into blocks, and each pair of blocks is compared on its own.
     """
-    placed = (crowded.select("node", "id", "close", "members", (F.col("pivot")["id"] == F.col("id")).alias("is_pivot"))
-              .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    placed = stored(placed, "crowded-members")
+    placed = stored(crowded.select("node", "id", "close", (F.col("pivot")["id"] == F.col("id")).alias("is_pivot"))
+                    .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "crowded-members")
     pivots = placed.where("is_pivot").select("node", F.col("component").alias("main"))
-    outside = placed.join(smaller_side(pivots, pivots.count()), "node").where("close and component != main")
-    parts = stored(outside.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("parts")), "outsiders")
-    nodes = smaller_side(parts, parts.count())
-    dealt = lambda n: F.pmod(F.xxhash64("node", "id"), n)
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
+    around = stored(placed.join(smaller_side(pivots, pivots.count()), "node").groupBy("main", "id", "component")
+                    .agg(F.max(F.col("close") & (F.col("component") != F.col("main"))).alias("outside")), "group-surroundings")
+    in_blocks = lambda rows: F.ceil(rows / COMPARED_MEMBERS)
+    sizes = stored(around.groupBy("main").agg(in_blocks(F.count_if("outside")).alias("parts"),
+                                              in_blocks(F.count(F.lit(1))).alias("blocks")).where("parts > 0"), "group-sizes")
+    known = around.join(smaller_side(sizes, sizes.count()), "main").join(sets, "id")
+    dealt = lambda n: F.pmod(F.xxhash64("main", "id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     content = ["id", "component", "tokens"]
-    wanted = (outside.join(nodes, "node").join(sets, "id")
-              .select("node", dealt(F.col("parts")).alias("part"), every(blocks).alias("block"), *content))
-    members = (placed.join(nodes, "node").join(sets, "id")
-               .select("node", every(F.col("parts")).alias("part"), dealt(blocks).alias("block"), *content))
-    keys = ("node", "part", "block")
+    wanted = known.where("outside").select("main", dealt("parts").alias("part"), every("blocks").alias("block"), *content)
+    members = known.select("main", every("parts").alias("part"), dealt("blocks").alias("block"), *content)
+    keys = ("main", "part", "block")
     # Both sides stem from one table; naming the columns anew tells them apart.
     return (wanted.toDF(*wanted.columns).groupBy(*keys).cogroup(members.toDF(*members.columns).groupBy(*keys))
             .applyInArrow(similar_members, "a long, b long").distinct())
