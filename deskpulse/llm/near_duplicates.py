@@ -243,7 +243,8 @@ def links_of_outsiders(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -
     in_blocks = lambda rows: F.ceil(rows / COMPARED_MEMBERS)
     sizes = stored(around.groupBy("main").agg(in_blocks(F.count_if("outside")).alias("parts"),
                                               in_blocks(F.count(F.lit(1))).alias("blocks")).where("parts > 0"), "group-sizes")
-    known = around.join(smaller_side(sizes, sizes.count()), "main").join(sets, "id")
+    near_groups = stored(around.join(smaller_side(sizes, sizes.count()), "main"), "group-members")
+    known = sets.join(smaller_side(near_groups, len(near_groups.columns) * near_groups.count()), "id")
     dealt = lambda n: F.pmod(F.xxhash64("main", "id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     content = ["id", "component", "tokens"]
