@@ -30,6 +30,8 @@ CALENDAR_KEYS = ("sla_calculation_mode", "timezone", "working_hour_start",
                  "working_hour_end", "working_days")
 # Weekday tokens of the working_days setting, Monday first (exact, case-sensitive).
 WEEKDAY_TOKENS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+# Names that Python lists as time zones but Spark cannot convert.
+UNUSABLE_ZONES = ("Factory", "ROC", "localtime")
 DEFAULT_MODE = "calendar_hours"
 BUSINESS_MODE = "business_hours"
 DEFAULT_TIMEZONE = "UTC"
@@ -71,7 +73,7 @@ class Calendar:
 
 @lru_cache(maxsize=1)
 def _known_zones() -> frozenset[str]:
-    return frozenset(zoneinfo.available_timezones())
+    return frozenset(zoneinfo.available_timezones().difference(UNUSABLE_ZONES))
 
 
 def _minute(value: str | None, default: str) -> int:

@@ -90,3 +90,8 @@ def test_at_risk_list_is_the_viewers_share_of_all_at_risk_tickets(spark, small_d
     got = sla_reports.dashboard_at_risk_list(spark, small_dir).collect()
     assert {r.id: r.time_left for r in got} == risky
     assert all((r.title, r.status, r.priority) == (queue[r.id].title, queue[r.id].status, queue[r.id].priority) for r in got)
+
+
+@pytest.mark.parametrize("zone, used", [("ROC", "UTC"), ("localtime", "UTC"), ("Factory", "UTC"), ("Asia/Taipei", "Asia/Taipei")])
+def test_zones_that_spark_cannot_convert_count_as_utc(zone, used):
+    assert sla.parse_calendar({"timezone": zone}).timezone == used
