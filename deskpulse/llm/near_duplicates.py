@@ -8,7 +8,8 @@ Small nodes are compared exhaustively on 128-bit sketches, and several trees tog
 reach the recall. A node in which many sets lie near one pivot is a large group of near copies:
 there each member is paired with the pivot only, and members that turn out not to be linked to it are
 compared with the whole node, block by block: first on sketches, and those that then still stand apart on
-their full sets. All pairs found are confirmed on the full sets.
+their full sets. So are members further from the pivot whose sketch is near any member of its group.
+All pairs found are confirmed on the full sets.
 
 Only connected groups are reported, so no group is ever expanded into all its pairs.
 
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -41,6 +42,7 @@ BRANCHES = (3.0, 3.0, 1.25)
 SMALL_NODE = 32
 BLOCK_MEMBERS = 256     # sketches compared at once
 COMPARED_MEMBERS = 1024  # full sets compared at once
+COMPARED_SKETCHES = 4096  # sketches of a group's surroundings compared at once
 PATH_VALUES = 32        # minwise values that paths can follow
 SKETCH_BITS = 128       # one bit of as many minwise values
 #: Sketches of two sets at the threshold differ in 13 bits on average; 28 is over four deviations more.
@@ -229,31 +231,60 @@ def similar_members(wanted: pa.Table, members: pa.Table) -> pa.Table:
                      "b": pa.array([max(pair) for pair in found], pa.int64())})
 
 
+def near_a_member(wanted: pa.Table, members: pa.Table) -> pa.Table:
+    """``main`` and ``id`` of the wanted rows whose sketch is near that of any member."""
+    bits = lambda rows, name: rows[name].to_numpy().view(np.uint64)
+    high, low = bits(members, "high"), bits(members, "low")
+    found = [bool((np.bitwise_count(high ^ a) + np.bitwise_count(low ^ b) <= NEAR_BITS).any())
+             for a, b in zip(bits(wanted, "high"), bits(wanted, "low"))]
+    return wanted.select(["main", "id"]).filter(pa.array(found, pa.bool_()))
+
+
+def block_counts(around: DataFrame, wanted: Column, members: Column, size: int) -> DataFrame:
+    """``main``, ``parts`` and ``blocks``: in how many blocks each group's wanted rows and members are dealt."""
+    in_blocks = lambda marked: F.ceil(F.count_if(marked) / size)
+    counts = around.groupBy("main").agg(in_blocks(wanted).alias("parts"), in_blocks(members).alias("blocks"))
+    return stored(counts.where("parts > 0 and blocks > 0"), "group-sizes")
+
+
+def compared_in_blocks(wanted: DataFrame, members: DataFrame, content: list[str],
+                       compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``compare`` each block of a group's wanted rows with each block of its members, every pair on its own."""
+    dealt = lambda n: F.pmod(F.xxhash64("main", "id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    wanted = wanted.select("main", dealt("parts").alias("part"), every("blocks").alias("block"), *content)
+    members = members.select("main", every("parts").alias("part"), dealt("blocks").alias("block"), *content)
+    keys = ("main", "part", "block")
+    # Both sides stem from one table; naming the columns anew tells them apart.
+    return (wanted.toDF(*wanted.columns).groupBy(*keys).cogroup(members.toDF(*members.columns).groupBy(*keys))
+            .applyInArrow(compare, schema).distinct())
+
+
 def links_of_outsiders(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links of members that are close to a pivot but not in its group, found on full sets.
+    """Links of members of crowded nodes that are not in the pivot's group, found on full sets.
 
+    Outsiders are the members close to a pivot, and those further away whose sketch is near any member of the
+    group: the tree went on without the members close to the pivot, so such links can be missing.
     All nodes whose pivots belong to one group are taken together, so each set is sent once for the group.
-    Outsiders and members are dealt into blocks, and each pair of blocks is compared on its own.
     """
-    placed = stored(crowded.select("node", "id", "close", (F.col("pivot")["id"] == F.col("id")).alias("is_pivot"))
+    placed = stored(crowded.select("node", "id", "high", "low", "close", (F.col("pivot")["id"] == F.col("id")).alias("is_pivot"))
                     .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "crowded-members")
     pivots = placed.where("is_pivot").select("node", F.col("component").alias("main"))
-    around = stored(placed.join(smaller_side(pivots, pivots.count()), "node").groupBy("main", "id", "component")
-                    .agg(F.max(F.col("close") & (F.col("component") != F.col("main"))).alias("outside")), "group-surroundings")
-    in_blocks = lambda rows: F.ceil(rows / COMPARED_MEMBERS)
-    sizes = stored(around.groupBy("main").agg(in_blocks(F.count_if("outside")).alias("parts"),
-                                              in_blocks(F.count(F.lit(1))).alias("blocks")).where("parts > 0"), "group-sizes")
-    near_groups = stored(around.join(smaller_side(sizes, sizes.count()), "main"), "group-members")
+    around = stored(placed.join(smaller_side(pivots, pivots.count()), "node")
+                    .groupBy("main", "id", "component", "high", "low").agg(F.max("close").alias("close")), "group-surroundings")
+    inside = F.col("component") == F.col("main")
+    distant = ~inside & ~F.col("close")
+    sizes = block_counts(around, distant, inside, COMPARED_SKETCHES)
+    sketches = around.join(smaller_side(sizes, sizes.count()), "main")
+    reached = stored(compared_in_blocks(sketches.where(distant), sketches.where(inside), ["id", "high", "low"],
+                                        near_a_member, "main long, id long"), "near-groups")
+    marked = stored(around.join(smaller_side(reached.withColumn("reached", F.lit(True)), reached.count()), ["main", "id"], "left")
+                    .select("main", "id", "component", (~inside & (F.col("close") | F.col("reached").isNotNull())).alias("outside")),
+                    "group-outsiders")
+    sizes = block_counts(marked, F.col("outside"), F.lit(True), COMPARED_MEMBERS)
+    near_groups = stored(marked.join(smaller_side(sizes, sizes.count()), "main"), "group-members")
     known = sets.join(smaller_side(near_groups, len(near_groups.columns) * near_groups.count()), "id")
-    dealt = lambda n: F.pmod(F.xxhash64("main", "id"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    content = ["id", "component", "tokens"]
-    wanted = known.where("outside").select("main", dealt("parts").alias("part"), every("blocks").alias("block"), *content)
-    members = known.select("main", every("parts").alias("part"), dealt("blocks").alias("block"), *content)
-    keys = ("main", "part", "block")
-    # Both sides stem from one table; naming the columns anew tells them apart.
-    return (wanted.toDF(*wanted.columns).groupBy(*keys).cogroup(members.toDF(*members.columns).groupBy(*keys))
-            .applyInArrow(similar_members, "a long, b long").distinct())
+    return compared_in_blocks(known.where("outside"), known, ["id", "component", "tokens"], similar_members, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:

@@ -132,6 +132,27 @@ def test_members_at_the_edge_of_a_large_group_are_linked(spark):
     assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == groups_by_all_pairs(texts, 2)
 
 
+def test_members_far_from_the_first_are_linked_to_a_large_group(spark):
+    """Made-up copies of one text and chains of ever shorter ones, each similar only to the one before it."""
+    pick = random.Random(5)
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join(base)]
+    for i in range(60):
+        words = list(base)
+        words[pick.randrange(300)] = f"x{i}"
+        texts.append(" ".join(words))
+    for _ in range(25):
+        words = base
+        for _ in range(3):
+            cut = len(words) * 19 // 100
+            start = pick.randrange(len(words) - cut)
+            words = words[:start] + words[start + cut:]
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, 2).collect()}
+    assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == groups_by_all_pairs(texts, 2)
+
+
 def test_secrets_are_scanned_once_and_masked(spark, docs, texts, scratch_dir):
     ledger = os.path.join(scratch_dir, "ledger")
     versions = stored(secret_ledger.addressed(docs).select("doc_id", "blob_id"), "versions")
