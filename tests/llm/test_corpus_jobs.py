@@ -206,6 +206,22 @@ def test_mix_reaches_its_targets(docs, texts):
     assert (by_source.taken - by_source.target).abs().max() <= 1
 
 
+def test_mix_repeats_rows_without_an_id(spark):
+    """Rows without an id, rows that share one and equal rows all give the words that were taken from them."""
+    ids = lambda i: None if i % 3 else i // 6
+    rows = [(ids(i), f"word{i // 2 if i % 4 < 2 else i} " * 5, "en", "ab"[i % 5 == 0], 1, 1) for i in range(240)]
+    rows += [(None, "equal words", "en", "a", 1, 1)] * 40
+    docs = stored(spark.createDataFrame(rows, SCHEMA), "documents")
+    want = {}
+    for r in mixing.mix_documents(docs).collect():
+        want[r.sources[0], r.doc_id] = want.get((r.sources[0], r.doc_id), 0) + round(r.taken / r.size)
+    got = {}
+    for r in mixing.repeated_documents(docs).collect():
+        got[r.source, r.doc_id] = got.get((r.source, r.doc_id), 0) + 1
+    assert got == {key: copies for key, copies in want.items() if copies}
+    assert got["a", None] and got["b", None]
+
+
 def test_flow_shares_overlapping_sources():
     flow = mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 10, "b": 10})
     assert flow == {(("a",), "a"): 10, (("a", "b"), "a"): 0, (("a", "b"), "b"): 10}
