@@ -146,28 +146,36 @@ def best_fit(lengths: list[int], limits: Limits) -> tuple[list[int], list[int]]:
     for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
         size, cost = lengths[i], lengths[i] ** 2
         best, chosen = float("inf"), None
+
+        def fits(entry: tuple[float, int]) -> bool:
+            _, documents, attention = used[entry[1]]
+            return documents < limits.documents and attention + cost <= limits.attention
+
         for free in range(size, limits.tokens + 1):
             left = w_tokens * (free - size) / limits.tokens
             if left * left >= best:
                 break
-            if waiting[free]:
-                rest, sequence = waiting[free][0]
-                _, documents, attention = used[sequence]
-                if documents < limits.documents and attention + cost <= limits.attention:
-                    norm = left * left + rest
-                    if norm < best:
-                        best, chosen = norm, sequence
+            if heap := waiting[free]:
+                entry = heap[0] if fits(heap[0]) else min(filter(fits, heap), default=None)
+                if entry and left * left + entry[0] < best:
+                    best, chosen = left * left + entry[0], entry
         if chosen is None:
             chosen = len(used)
             used.append([0, 0, 0])
         else:
-            heapq.heappop(waiting[limits.tokens - used[chosen][0]])
+            heap = waiting[limits.tokens - used[chosen[1]][0]]
+            if chosen == heap[0]:
+                heapq.heappop(heap)
+            else:
+                heap.remove(chosen)
+                heapq.heapify(heap)
+            chosen = chosen[1]
         room = used[chosen]
         home[i], offset[i] = chosen, room[0]
         room[0] += size
         room[1] += 1
         room[2] += cost
-        if room[0] < limits.tokens and room[1] < limits.documents:
+        if room[0] < limits.tokens and room[1] < limits.documents and room[2] < limits.attention:
             rest = ((w_documents * (1 - room[1] / limits.documents)) ** 2
                     + (w_attention * (1 - room[2] / limits.attention)) ** 2)
             heapq.heappush(waiting[limits.tokens - room[0]], (rest, chosen))

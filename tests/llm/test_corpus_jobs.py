@@ -198,6 +198,22 @@ def test_packing_keeps_every_token(docs, texts):
         assert (sequence.length.cumsum() - sequence.length == sequence.offset).all()
 
 
+def test_packing_opens_a_sequence_only_when_no_other_has_room():
+    pick = random.Random(4)
+    lengths = [pick.randint(1, 60) for _ in range(600)]
+    limits = packing.Limits(tokens=100, documents=5, attention=3000)
+    home, offset = packing.best_fit(lengths, limits)
+    used = {}
+    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
+        size = lengths[i]
+        fits = lambda room: (room[0] + size <= limits.tokens and room[1] < limits.documents
+                             and room[2] + size ** 2 <= limits.attention)
+        assert home[i] in used or size ** 2 > limits.attention or not any(map(fits, used.values()))
+        room = used.get(home[i], (0, 0, 0))
+        assert offset[i] == room[0] and (fits(room) or room == (0, 0, 0))
+        used[home[i]] = (room[0] + size, room[1] + 1, room[2] + size ** 2)
+
+
 def test_mix_reaches_its_targets(docs, texts):
     rows = mixing.mix_documents(docs).toPandas()
     assert dict(zip(rows.doc_id, rows["size"])) == {i: len(WORD.findall(t or "")) for i, t in enumerate(texts)}
