@@ -39,8 +39,8 @@ def analytics_export_bundle(spark: SparkSession, tables_dir: str,
 
     The scoped range is persisted once and every dataset derives from it or
     from the scoped tickets. A facet list left as None selects every value.
-    The resolution, agent and trend datasets ignore the facet selection, as
-    the analytics page does.
+    The resolution, agent and trend datasets ignore the facet selection. Open tickets
+    are listed whenever they were created, as their age is what matters.
     """
     t = load_tables(spark, tables_dir)
     role = scope.viewer_role(t.users, viewer_id) if viewer_id is not None else None
@@ -48,16 +48,17 @@ def analytics_export_bundle(spark: SparkSession, tables_dir: str,
     raw = scope.created_in_range(scoped, start, end).persist()
     try:
         # A facet left as None has every value selected, so it imposes no condition.
-        filtered = raw
+        selected = F.lit(True)
         for column, chosen in (("category", categories), ("priority", priorities), ("status", statuses)):
             if chosen is not None:
-                filtered = filtered.where(null_safe_in(F.col(column), list(chosen)))
+                selected = selected & null_safe_in(F.col(column), list(chosen))
+        filtered = raw.where(selected)
         performers = scoped if role != "agent" else scope.analytics_scope(t.tickets, "agent", viewer_id)
         datasets = {
             "raw_tickets": raw,
             "filtered_tickets": filtered,
             "status_by_category": metrics.status_by_category(filtered),
-            "open_ticket_age": ageing.open_ticket_age(filtered, as_of),
+            "open_ticket_age": ageing.open_ticket_age(scoped.where(selected), as_of),
             "resolution_by_category": metrics.resolution_by(scoped, "category", start, end),
             "resolution_by_priority": metrics.resolution_by(scoped, "priority", start, end),
             "agent_performance": metrics.agent_performance(

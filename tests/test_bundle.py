@@ -15,7 +15,7 @@ COUNTS = {
     "filtered_tickets": f"SELECT count(*) FROM tickets WHERE {RANGE}",
     "status_by_category": f"""SELECT count(*) FROM (SELECT DISTINCT category, status FROM tickets
                               WHERE {RANGE} AND category IS NOT NULL AND status IS NOT NULL)""",
-    "open_ticket_age": f"SELECT count(*) FROM tickets WHERE {RANGE} AND status IN ('Open', 'In Progress')",
+    "open_ticket_age": "SELECT count(*) FROM tickets WHERE created_at IS NOT NULL AND status IN ('Open', 'In Progress')",
     "resolution_by_category": f"""SELECT count(DISTINCT category) FROM tickets
                                   WHERE {RESOLVED} AND category IS NOT NULL""",
     "resolution_by_priority": f"""SELECT count(DISTINCT priority) FROM tickets
