@@ -12,7 +12,8 @@ rounds of ordinary aggregates and joins instead of a loop over rows:
   accepted one are rejected;
 * repeat until nothing is undecided. The earliest undecided request is always
   decided, so every round makes progress; a round costs a few shuffles of the
-  undecided requests only, and each round's remainder is checkpointed.
+  undecided requests only. Its outcomes are written out and its remainder is
+  checkpointed, so the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.session import shared_dir
+from deskpulse.session import run_dir
 
 
 def _blocker(base: DataFrame, claim_id: str, owner: str, order: str, key: str) -> DataFrame:
@@ -40,9 +41,11 @@ def resolve_claims(requests: DataFrame, claim_id: str, owner: str, order: str, k
 
     ``order`` must be a sortable column giving a total order of requests.
     """
-    shared_dir(requests.sparkSession)
+    outcomes = f"{run_dir(requests.sparkSession, 'claims')}/outcomes"
     undecided = requests.select(claim_id, owner, order, *keys).checkpoint(eager=True)
-    outcomes = []
+    accepted_now = lambda rows: rows.select(claim_id, F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("lost_on"))
+    decided = accepted_now(undecided.limit(0))
+    decided.write.parquet(outcomes)
     while not undecided.isEmpty():  # each round decides at least the earliest request
         d = undecided
         ok = F.lit(True)
@@ -64,15 +67,8 @@ def resolve_claims(requests: DataFrame, claim_id: str, owner: str, order: str, k
             else:
                 lost = hit
         lost = lost.checkpoint(eager=True)
-        outcomes.append(accepted.select(claim_id, F.lit(True).alias("accepted"),
-                                        F.lit(None).cast("string").alias("lost_on")))
-        outcomes.append(lost.select(claim_id, F.lit(False).alias("accepted"), "lost_on"))
+        accepted_now(accepted).unionByName(lost.select(claim_id, F.lit(False).alias("accepted"), "lost_on")) \
+            .write.mode("append").parquet(outcomes)
         undecided = rest.select(claim_id, owner, order, *keys).join(
             lost.select(claim_id), claim_id, "left_anti").checkpoint(eager=True)
-    if not outcomes:
-        return requests.select(claim_id, F.lit(True).alias("accepted"),
-                               F.lit(None).cast("string").alias("lost_on")).limit(0)
-    out = outcomes[0]
-    for part in outcomes[1:]:
-        out = out.unionByName(part)
-    return out
+    return requests.sparkSession.read.schema(decided.schema).parquet(outcomes)

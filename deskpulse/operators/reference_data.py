@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from deskpulse.functions.ordering import with_position
 from deskpulse.operators.changes import change_order
 from deskpulse.operators.intake import high_water_mark
-from deskpulse.session import shared_dir
+from deskpulse.session import run_dir
+from deskpulse.sources.tables import materialise
 
 CATEGORY_OPS = ("add_category", "update_category", "archive_category")
 
@@ -39,46 +40,64 @@ def accepted_names(categories: DataFrame, wishes: DataFrame) -> DataFrame:
 
     Decided in rounds of joins: each round settles every change that no earlier
     undecided one can influence, at least the earliest. The number of rounds is
-    the longest chain of renames that depend on each other.
+    the longest chain of renames that depend on each other. Each round's result is
+    written out, so a round's plan is as small as the first one's.
     """
-    shared_dir(categories.sparkSession)
+    spark = categories.sparkSession
+    accepted = f"{run_dir(spark, 'category-names')}/accepted"
     names = categories.where(F.col("name").isNotNull()).select("id", "name")
     undecided = wishes.checkpoint()
-    accepted = undecided.limit(0)
+    undecided.limit(0).write.parquet(accepted)
     while not undecided.isEmpty():
         judged = _judged(undecided, names).checkpoint()
         won = judged.where("ready and free").select("order", "id", "name")
-        accepted = accepted.unionByName(won)
+        won.write.mode("append").parquet(accepted)
         renamed = won.where(F.col("id").isNotNull()).groupBy("id").agg(F.max_by("name", "order").alias("new_name"))
         names = (names.join(renamed, "id", "left").select("id", F.coalesce("new_name", "name").alias("name"))
                  .unionByName(renamed.join(names, "id", "left_anti").select("id", F.col("new_name").alias("name")))
                  .unionByName(won.where(F.col("id").isNull()).select("id", "name"))).checkpoint()
         undecided = judged.where(~F.col("ready")).select("order", "id", "name")
-    return accepted
+    return spark.read.schema(undecided.schema).parquet(accepted)
 
 
-def apply_category_changes(categories: DataFrame, dimension_changes: DataFrame) -> DataFrame:
-    """Categories after adds, edits and archive toggles in (changed_at, change_id) order.
+def check_category_changes(categories: DataFrame, dimension_changes: DataFrame) -> DataFrame:
+    """Every distinct category change with its ``order`` and the first ``reason`` to reject it.
 
-    New categories get the next ids in order. Changes can only name categories
-    of the given table; changes to other ids have no effect.
+    Changes can name only categories of the given table, not ones that the same feed adds.
     """
     details = ["op", "id", "name", "description", "color"]
     changes = (dimension_changes.where(F.col("op").isin(list(CATEGORY_OPS)))
                .select("changed_at", "change_id", *details, "archived").distinct()
                .withColumn("order", F.struct("changed_at", "change_id", *details)))
-    adds = changes.where(F.col("op") == "add_category").withColumn("id", F.lit(None).cast("long"))
-    edits = changes.where(F.col("op") == "update_category").join(categories.select("id"), "id", "left_semi")
-    wishes = adds.unionByName(edits).where(F.col("name").isNotNull()).select("order", "id", "name").distinct()
-    accepted = accepted_names(categories, wishes)
-    last_edit = (accepted.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("order").alias("edit")))
-    last_toggle = (changes.where((F.col("op") == "archive_category") & F.col("archived").isNotNull())
-                   .groupBy("id").agg(F.max_by("archived", "order").alias("toggled")))
+    known = categories.select("id", F.lit(True).alias("known"))
+    adds, toggles = F.col("op") == "add_category", F.col("op") == "archive_category"
+    reason = (F.when(~adds & F.col("known").isNull(), "unknown_id")
+              .when(~toggles & F.col("name").isNull(), "missing_name").when(toggles & F.col("archived").isNull(), "missing_value"))
+    judged = materialise(changes.join(known, "id", "left").withColumn("reason", reason).drop("known"),
+                         f"{run_dir(categories.sparkSession, 'category-changes')}/judged")
+    wishes = (judged.where(F.col("reason").isNull() & ~toggles)
+              .select("order", F.when(~adds, F.col("id")).alias("id"), "name").distinct())
+    won = accepted_names(categories, wishes).select("order", F.lit(True).alias("won"))
+    lost = F.when(~toggles & F.col("won").isNull(), "name_taken")
+    return judged.join(won, "order", "left").withColumn("reason", F.coalesce("reason", lost)).drop("won")
+
+
+def apply_category_changes(categories: DataFrame, dimension_changes: DataFrame) -> DataFrame:
+    """Categories after adds, edits and archive toggles in (changed_at, change_id) order."""
+    return changed_categories(categories, check_category_changes(categories, dimension_changes))
+
+
+def changed_categories(categories: DataFrame, checked: DataFrame) -> DataFrame:
+    """The categories after the accepted ones of the checked changes; new ones get the next ids in order."""
+    accepted = checked.where(F.col("reason").isNull())
+    of = lambda op: accepted.where(F.col("op") == op)
+    last_edit = of("update_category").groupBy("id").agg(F.max("order").alias("edit"))
+    last_toggle = of("archive_category").groupBy("id").agg(F.max_by("archived", "order").alias("toggled"))
     edited = lambda field: F.when(F.col("edit").isNotNull(), F.col("edit")[field]).otherwise(F.col(field)).alias(field)
     kept = categories.join(last_edit, "id", "left").join(last_toggle, "id", "left").select(
         "id", edited("name"), edited("description"), edited("color"),
         F.coalesce("toggled", "archived").alias("archived"), "created_at")
-    added = with_position(accepted.where(F.col("id").isNull()).select("order"), [F.col("order")]).select(
+    added = with_position(of("add_category").select("order"), [F.col("order")]).select(
         (F.lit(high_water_mark(categories)) + F.col("position")).alias("id"), "order.name", "order.description",
         "order.color", F.lit(False).alias("archived"), F.col("order.changed_at").alias("created_at"))
     return kept.unionByName(added)
@@ -98,7 +117,10 @@ def apply_priority_updates(priorities: DataFrame, dimension_changes: DataFrame)
 
 
 def sla_batches(setting_changes: DataFrame, priorities: DataFrame) -> DataFrame:
-    """SLA rows with ``batch_ok``: a batch fails whole on a NULL or negative hour or unknown priority."""
+    """SLA rows with ``batch_ok``: a batch fails whole on a NULL or negative hour or unknown priority.
+
+    Rows that belong to no batch fail.
+    """
     rows = setting_changes.where(F.col("kind") == "sla")
     known = priorities.select(F.col("id").alias("priority_id"), F.lit(True).alias("_known"))
     rows = rows.join(known, "priority_id", "left")
@@ -106,7 +128,7 @@ def sla_batches(setting_changes: DataFrame, priorities: DataFrame) -> DataFrame:
            | (F.col("response_time_hours") < 0) | (F.col("resolution_time_hours") < 0)
            | F.col("_known").isNull())
     flags = rows.groupBy("batch_id").agg(F.max(bad.cast("int")).alias("_bad"))
-    return rows.join(flags, "batch_id", "left").withColumn("batch_ok", F.col("_bad") == 0) \
+    return rows.join(flags, "batch_id", "left").withColumn("batch_ok", F.coalesce(F.col("_bad") == 0, F.lit(False))) \
         .drop("_bad", "_known")
 
 
@@ -145,10 +167,14 @@ def sla_audit_rows(checked: DataFrame) -> DataFrame:
                          F.lit(" priorities")).alias("details"), "timestamp"))
 
 
+def setting_writes(setting_changes: DataFrame) -> DataFrame:
+    """The writes of single settings; one without a key does nothing and is not logged."""
+    return setting_changes.where((F.col("kind") == "system") & F.col("setting_key").isNotNull())
+
+
 def upsert_system_settings(system_settings: DataFrame, setting_changes: DataFrame) -> DataFrame:
     """The last write per setting_key replaces the stored row, recording when and by whom."""
-    writes = setting_changes.where(F.col("kind") == "system")
-    win = writes.groupBy("setting_key").agg(
+    win = setting_writes(setting_changes).groupBy("setting_key").agg(
         F.max_by(F.struct("setting_value", "changed_at", "actor_id"), change_order()).alias("_w"))
     j = system_settings.join(win, "setting_key", "full_outer")
     has = F.col("_w").isNotNull()
@@ -160,9 +186,8 @@ def upsert_system_settings(system_settings: DataFrame, setting_changes: DataFram
 
 def setting_audit_rows(setting_changes: DataFrame) -> DataFrame:
     """One setting_updated row per system write."""
-    return setting_changes.where(F.col("kind") == "system").select(
+    return setting_writes(setting_changes).select(
         F.lit("setting_change").alias("source"), F.col("change_id").alias("source_id"),
         F.col("actor_id").alias("user_id"), F.lit("setting_updated").alias("action_type"),
         F.lit("system_settings").alias("resource_type"), F.lit(None).cast("long").alias("resource_id"),
-        F.concat(F.lit("Updated setting "), F.coalesce(F.col("setting_key"), F.lit("None")))
-        .alias("details"), F.col("changed_at").alias("timestamp"))
+        F.concat(F.lit("Updated setting "), F.col("setting_key")).alias("details"), F.col("changed_at").alias("timestamp"))

@@ -51,6 +51,7 @@ def delete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_category_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply category adds, edits and archive toggles."""
     t = load_tables(spark, tables_dir)
     return reference_data.apply_category_changes(t.categories, t.dimension_changes)
 
@@ -89,7 +90,7 @@ FROM priorities p LEFT JOIN c ON c.id = p.id
 """
 
 UPSERT_SYSTEM_SETTINGS_SQL = """
-WITH w AS (SELECT * FROM setting_changes WHERE kind = 'system'
+WITH w AS (SELECT * FROM setting_changes WHERE kind = 'system' AND setting_key IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY setting_key ORDER BY changed_at DESC, change_id DESC) = 1)
 SELECT coalesce(s.setting_key, w.setting_key) AS setting_key,
        CASE WHEN w.change_id IS NULL THEN s.setting_value ELSE w.setting_value END AS setting_value,
