@@ -7,13 +7,17 @@ slice of the sum downwards. Rows near the boundary, which the dropped bits
 might still lift, are settled by their exact integer inner product.
 
 Defined results: NULL or empty vectors, and vectors with a NULL or non-finite component,
-take no part; nor do those with a component of 2 ** 18 or more, whose scores would
-not fit a 64-bit number. Equal scores rank by the smaller id. An empty table
-gives no rows.
+take no part. Vectors with a component of 2 ** 18 or more stay out of the index and are scored
+one by one; a score that does not fit 64 bits counts as the nearest number that does. Equal
+scores rank by the smaller id. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+import operator
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +29,8 @@ BEST = 5
 QUERY_SHARE = 50
 STEPS = 256        # a component x is indexed as floor(STEPS * x)
 KEPT_BITS = 8      # leading bits that have a slice each
-LARGEST = 2.0 ** 18
+LARGEST = 2.0 ** 18  # component in the index
+LIMIT = (1 << 63) - 1
 
 
 def bitmaps(values: np.ndarray, bits: int) -> np.ndarray:
@@ -84,8 +89,32 @@ def at_least(total: np.ndarray, rows: np.ndarray, value: int) -> np.ndarray:
     return more | tied
 
 
+def whole(vector: np.ndarray) -> list[int]:
+    """floor(STEPS * x) of each component, however large; doubles beyond 2 ** 53 have no fraction."""
+    return [math.floor(x) * STEPS if abs(x) >= 2 ** 53 else math.floor(x * STEPS) for x in vector.tolist()]
+
+
+def top_one_by_one(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> list[tuple]:
+    """The best rows of each query by unbounded arithmetic."""
+    known, found = [(i, whole(row)) for i, row in zip(ids.tolist(), rows)], []
+    for query_id, query in zip(query_ids.tolist(), map(whole, queries)):
+        scores = ((max(-LIMIT - 1, min(LIMIT, sum(map(operator.mul, query, row)))), i) for i, row in known if i != query_id)
+        found += [(query_id, i, score) for score, i in heapq.nsmallest(k, scores, key=lambda s: (-s[0], s[1]))]
+    return found
+
+
 def top_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray,
                 k: int) -> list[tuple]:
+    """Up to ``k`` rows for each query from the index, and as many from the vectors outside it."""
+    fit, fit_queries = np.abs(rows).max(axis=1) < LARGEST, np.abs(queries).max(axis=1) < LARGEST
+    found = top_one_by_one(query_ids[~fit_queries], queries[~fit_queries], ids, rows, k)
+    query_ids, queries = query_ids[fit_queries], queries[fit_queries]
+    found += top_one_by_one(query_ids, queries, ids[~fit], rows[~fit], k)
+    return found + (top_by_slices(query_ids, queries, ids[fit], rows[fit], k) if len(query_ids) and fit.any() else [])
+
+
+def top_by_slices(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray,
+                  k: int) -> list[tuple]:
     order = np.argsort(ids, kind="stable")
     ids, rows = ids[order], np.floor(rows[order] * STEPS).astype(np.int64)
     weights = np.floor(queries * STEPS).astype(np.int64)
@@ -120,7 +149,7 @@ def top_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, row
 
 def top_scores(vectors: DataFrame, k: int = BEST, query_share: int = QUERY_SHARE,
                id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    return best_of_tiles(usable(vectors, id_column, vector_column, LARGEST),
+    return best_of_tiles(usable(vectors, id_column, vector_column),
                          F.col("vec_id") % query_share == 0, k, "long", top_in_tile)
 
 

@@ -25,11 +25,12 @@ NEIGHBOURS = 20
 QUERY_SHARE = 20   # every row whose id is divisible by this is a query
 STRIP = 256        # queries whose products are held at once
 LEVELS = 127
+SMALLEST = 1e-300  # products below it may be rounded away, so they count as undecided
 
 
 def int8_codes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes, scale and sum of absolute codes of each row: ``rows`` is within half a scale of codes * scale."""
-    scale = np.abs(rows).max(axis=1) / LEVELS
+    scale = np.maximum(np.abs(rows).max(axis=1) / LEVELS, np.nextafter(0.0, 1.0))
     codes = np.rint(rows / scale[:, None])
     return codes, scale, np.abs(codes).sum(axis=1)
 
@@ -47,7 +48,7 @@ def nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
         q_codes, q_scale, q_weight = int8_codes(strip)
         unit = q_scale[:, None] * scale
         middle = (q_codes.astype(exact) @ codes) * unit
-        bound = unit * (0.5 * (q_weight[:, None] + weight) + 0.25 * dims) * (1 + 1e-9)
+        bound = unit * (0.5 * (q_weight[:, None] + weight) + 0.25 * dims) * (1 + 1e-9) + SMALLEST
         own = strip_ids[:, None] == ids
         lower = np.where(own, -np.inf, middle - bound)
         if len(ids) > k:

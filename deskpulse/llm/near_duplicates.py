@@ -15,7 +15,8 @@ Only connected groups are reported, so no group is ever expanded into all its pa
 
 Defined results: letters A to Z count as a to z; a text with fewer words than
 a shingle has its whole sequence as the one shingle; NULL, empty and blank texts have none and are linked
-with nothing; repeated rows fall into one group; an empty table gives no rows.
+with nothing, and neither are rows without a ``doc_id``, which all stay; repeated rows fall into one
+group; further columns, whatever their names, are kept; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -290,7 +291,8 @@ def links_of_outsiders(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept``: the first document of each group is kept."""
     sketches = stored(sketched(docs, words), "sketches")
-    full = sketches.where(F.col("n_shingles") > 0)
+    has_links = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    full = sketches.where(has_links)
     of_set = ["set_a", "set_b", "n_shingles"]
     first = F.min(F.struct(F.col("doc_id").alias("id"), "high", "low", "path")).alias("first")
     classes = stored(full.groupBy(*of_set).agg(first).select(*of_set, "first.*"), "equal-sets")
@@ -308,7 +310,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     if not last.isEmpty():
         labels = smallest_reachable(links.union(last))
     grouped = classes.join(labels, "id", "left").select(*of_set, F.coalesce("component", "id").alias("component_id"))
-    alone = sketches.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    alone = sketches.where(~has_links).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (full.join(grouped, of_set).select("doc_id", "n_shingles", "component_id").unionByName(alone)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

@@ -10,7 +10,8 @@ but the first document.
 
 Defined results: words are runs of anything but white space; a NULL text has
 none; texts of fewer than 50 words lose nothing; a repeat inside one document
-stays; rows that share a ``doc_id`` count as one document when compared; an empty table gives no rows.
+stays; rows that share a ``doc_id`` are not compared with each other; rows without one lose
+nothing; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ PASSAGE_WORDS = 50
 SEED_WORDS = 8
 _PLACE_BITS = np.uint64(30)  # of an anchor's key: where it stands, to settle equal hashes
 
-RUNS = "doc_id long, anchor long, surroundings long, first int, windows int"
+RUNS = "doc_id long, text_key long, anchor long, surroundings long, first int, windows int"
+ROW = ["doc_id", "text_key"]  # tells texts apart that share an id
 
 
 def anchored_runs(chunk: TextChunk) -> tuple[np.ndarray, ...]:
@@ -60,21 +62,27 @@ def anchored_runs(chunk: TextChunk) -> tuple[np.ndarray, ...]:
 def seeded(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(2)):
                 text, anchor, surroundings, first, count = anchored_runs(chunk)
-                ids = batch.column(0).slice(chunk.first_row, chunk.rows).take(pa.array(text))
+                ids = [batch.column(c).slice(chunk.first_row, chunk.rows).take(pa.array(text)) for c in range(2)]
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(anchor), pa.array(surroundings), pa.array(first, pa.int32()), pa.array(count, pa.int32())],
-                    ["doc_id", "anchor", "surroundings", "first", "windows"])
+                    [*ids, pa.array(anchor), pa.array(surroundings), pa.array(first, pa.int32()), pa.array(count, pa.int32())],
+                    [*ROW, "anchor", "surroundings", "first", "windows"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, RUNS)
+    return docs.select(*ROW, "text").mapInArrow(find, RUNS)
+
+
+def with_text_keys(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``text``; where ids are unique, the key is the same for all."""
+    known = docs.select(F.col("doc_id").cast("long"), "text")
+    unique = known.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    return known.select("doc_id", (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("text_key"), "text")
 
 
 def with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """``doc_id``, ``text`` and the ``runs`` of each document; the texts are dealt out but not sorted."""
-    grouped = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(grouped.hint("shuffle_hash"), "doc_id", how)
-            .select("doc_id", "text", "runs"))
+    """``doc_id``, ``text_key``, ``text`` and the ``runs`` of each document; the texts are dealt out but not sorted."""
+    grouped = runs.groupBy(*ROW).agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
+    return docs.join(grouped.hint("shuffle_hash"), ROW, how).select(*ROW, "text", "runs")
 
 
 def window_starts(chunk: TextChunk, runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,19 +99,19 @@ def window_rows(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
-                text, start = window_starts(chunk, batch.column(2).slice(chunk.first_row, chunk.rows))
+            for chunk in chunks(batch.column(2)):
+                text, start = window_starts(chunk, batch.column(3).slice(chunk.first_row, chunk.rows))
                 hashes = span_hasher(chunk.hashes())(start, start + PASSAGE_WORDS)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(chunk.first_row, chunk.rows).take(pa.array(text)),
+                    [*[batch.column(c).slice(chunk.first_row, chunk.rows).take(pa.array(text)) for c in range(2)],
                      pa.array(start - chunk.bounds[text], pa.int32()), pa.array(hashes.view(np.int64))],
-                    ["doc_id", "first", "window"])
+                    [*ROW, "first", "window"])
 
-    return with_runs(docs, runs, "inner").mapInArrow(extend, "doc_id long, first int, window long")
+    return with_runs(docs, runs, "inner").mapInArrow(extend, "doc_id long, text_key long, first int, window long")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first`` and ``windows``: runs of windows that also start in an earlier document."""
+    """``doc_id``, ``text_key``, ``first`` and ``windows``: runs of windows that also start in an earlier document."""
     runs = stored(seeded(docs), "anchored-runs")
     shared = (runs.groupBy("anchor").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
               .where(F.col("earliest") < F.col("latest")).select("anchor"))
@@ -112,12 +120,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     differing = owners.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("differs"))
     judged = stored(seeds.join(owners.join(differing, "anchor"), ["anchor", "surroundings"])
                     .where((F.col("owner") < F.col("doc_id")) | F.col("differs"))
-                    .select("doc_id", "first", "windows", (F.col("owner") < F.col("doc_id")).alias("settled")), "judged-runs")
+                    .select(*ROW, "first", "windows", (F.col("owner") < F.col("doc_id")).alias("settled")), "judged-runs")
     windows = stored(window_rows(docs, judged.where(~F.col("settled"))), "differing-windows")
     before = windows.groupBy("window").agg(F.min("doc_id").alias("owner"))
     single = (windows.join(before, "window").where(F.col("owner") < F.col("doc_id"))
-              .select("doc_id", "first", F.lit(1).alias("windows")))
-    return judged.where("settled").select("doc_id", "first", "windows").unionByName(single)
+              .select(*ROW, "first", F.lit(1).alias("windows")))
+    return judged.where("settled").select(*ROW, "first", "windows").unionByName(single)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -125,8 +133,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
-                _, start = window_starts(chunk, batch.column(2).slice(chunk.first_row, chunk.rows).fill_null([]))
+            for chunk in chunks(batch.column(2)):
+                _, start = window_starts(chunk, batch.column(3).slice(chunk.first_row, chunk.rows).fill_null([]))
                 size = len(chunk.start) + 1
                 change = np.bincount(start, minlength=size) - np.bincount(start + PASSAGE_WORDS, minlength=size)
                 kept = np.cumsum(change)[:-1] == 0
@@ -143,6 +151,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                      pa.array(n_words - n_kept, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
                     ["doc_id", "n_words", "n_removed", "kept"])
 
+    docs = with_text_keys(docs)
     return with_runs(docs, repeated_windows(docs), "left").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string")
 

@@ -4,7 +4,8 @@ Every version of a text is addressed by the SHA-256 of its content. A ledger
 table remembers which blobs were scanned under which version of each rule, so
 a run reads only unseen (blob, rule version) pairs, however many paths or
 historical versions share a text. The findings are then joined back to all
-paths. Everything runs as DataFrame expressions.
+paths. Everything runs as DataFrame expressions. Further columns of a table, whatever
+their names, stay as they are when secrets are masked.
 
 Spans count code points; the end is exclusive. Defined results: a NULL text
 counts as empty; repeated rows each get the findings of their text; an empty
@@ -131,7 +132,7 @@ def redacted(docs: DataFrame, ledger_path: str) -> DataFrame:
     versions = stored(addressed(docs).select("doc_id", "blob_id"), "versions")
     hits = (findings_by_version(versions, scan_unseen(docs, versions, ledger_path)).where(F.col("found").isNotNull())
             .select(F.coalesce("doc_id", F.lit(-1)).alias("holder"), "blob_id", "found").distinct())
-    text = F.col("text")
+    text = F.col("row.text")
 
     def mask(done: Column, span: Column) -> Column:
         kept = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
@@ -140,14 +141,15 @@ def redacted(docs: DataFrame, ledger_path: str) -> DataFrame:
 
     masked = F.aggregate("found", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), mask,
                          lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    marked = (docs.withColumn("holder", F.coalesce("doc_id", F.lit(-1)))
-              .withColumn("blob_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    # The row travels as one column, so its names cannot clash with those used here.
+    marked = (docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(-1)).alias("holder"),
+                          F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob_id"))
               .join(hits.hint("shuffle_hash"), ["holder", "blob_id"], "left"))
-    cleaned = marked.withColumn("text", F.when(F.col("found").isNull(), text).otherwise(masked))
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("found").isNull(), F.col("n_chars"))
-                                     .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    cleaned = marked.select("row", F.when(F.col("found").isNotNull(), masked).alias("masked"))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked")}
+    column = lambda name: F.col("row").getField(name)
+    return cleaned.select(*[F.coalesce(new[c].cast(docs.schema[c].dataType), column(c)).alias(c) if c in new else column(c).alias(c)
+                            for c in docs.columns])
 
 
 def secret_findings(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,19 @@ class SlotMap:
             shard_of[slot] = empty
         return SlotMap(self.version + 1, shards, tuple(shard_of))
 
+    @classmethod
+    def latest(cls, spark: SparkSession, path: str) -> SlotMap | None:
+        """The last version stored at ``path``, or None if there is none."""
+        try:
+            stored_maps = spark.read.schema("virtual_slot int, shard int, version int").parquet(path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        version = stored_maps.agg(F.max("version")).first()[0]
+        rows = stored_maps.where(F.col("version") == version).orderBy("virtual_slot").collect()
+        return cls(version, max(row.shard for row in rows) + 1, tuple(row.shard for row in rows))
+
     def frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(self.version, slot, shard) for slot, shard in enumerate(self.shard_of)],
@@ -107,11 +121,15 @@ def placed(records: DataFrame, slot_map: SlotMap) -> DataFrame:
             .withColumn("slot", F.col("first") + F.col("place")).drop("first", "place"))
 
 
-def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Put every document into one of eight shards of near-equal bytes."""
+def balanced_shards(spark: SparkSession, tables_dir: str, map_path: str | None = None) -> DataFrame:
+    """Put every document into one of eight shards of near-equal bytes.
+
+    With ``map_path`` the run starts from the slot map stored there last, so most records stay where they are.
+    """
     records = stored(hashed_to_slots(read(spark, tables_dir, "documents")), "slotted-records")
-    slot_map = SlotMap.first().rebalanced(slot_sizes(records))
-    slot_map.frame(spark).write.partitionBy("version").parquet(f"{run_dir(spark, 'slot-map')}/versions")
+    map_path = map_path or f"{run_dir(spark, 'slot-map')}/versions"
+    slot_map = (SlotMap.latest(spark, map_path) or SlotMap.first()).rebalanced(slot_sizes(records))
+    slot_map.frame(spark).write.mode("append").partitionBy("version").parquet(map_path)
     return placed(records, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -1,13 +1,15 @@
 """Toxicity scores from a chain of linear classifiers.
 
-The chain predicts ``toxic``, then ``severe``, then ``extreme``. Each later
-model also gets the probabilities of the earlier categories; in training these
-come from models that did not see the row (out-of-fold), so they are as
-uncertain as they will be on new texts. Features are beginnings of words,
-which also catch inflected forms; the ones most telling for the labels are kept.
+The chain predicts whether a text is ``loud``, then whether it is ``repetitive`` and
+last whether it is ``toxic``, which decides. Each later model also gets the
+probabilities of the earlier categories; in training these come from models
+that did not see the row (out-of-fold), so they are as uncertain as they will be
+on new texts. Features are beginnings of words, which also catch inflected
+forms; the ones most telling for the labels are kept.
 
-Only ``toxic`` is labelled. ``severe`` and ``extreme`` are learned from toxic rows with
-at least the median and the 80th percentile of telling word beginnings.
+Only ``toxic`` is labelled. The tone of the training rows, which the features do not show, teaches the others:
+loud texts are the fifth with the most capitals and exclamation marks for their
+length, repetitive ones the fifth that repeat their words most often.
 
 Defined results: NULL and empty texts have no features and get the chain's
 base rates; without toxic and clean labels both, every score is 0; repeated
@@ -27,14 +29,17 @@ from pyspark.sql import functions as F
 from deskpulse.llm.tables import read, stored
 from deskpulse.llm.text_arrays import LETTERS, TextChunk, chunks
 
-CATEGORIES = ("toxic", "severe", "extreme")
+CATEGORIES = ("loud", "repetitive", "toxic")
+MARKED_SHARE = 0.8      # of the training rows, those with less of a tone than the rest
 TRAINING_ROWS = 8000    # labelled rows that the models are fitted on, at most
 FEATURES = 256          # telling word beginnings that are kept
 LEAST_DOCUMENTS = 3     # in which a word beginning must occur to count
 PREFIX_BYTES = (4, 5, 6, 7)
 FOLDS = 3
 RIDGE = 0.1
-THRESHOLD = 0.5         # of the first category, from which a document counts as toxic
+THRESHOLD = 0.5         # of the last category, from which a document counts as toxic
+LOUD = np.zeros(256, dtype=bool)
+LOUD[ord("A"):ord("Z") + 1] = LOUD[ord("!")] = True
 
 
 def word_beginnings(chunk: TextChunk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,6 +90,15 @@ def present(chunk: TextChunk, features: np.ndarray) -> np.ndarray:
     return out
 
 
+def tones(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the share of its bytes that are loud and that of its words that repeat an earlier one."""
+    row_of = np.repeat(np.arange(chunk.rows), np.diff(chunk.bounds))
+    words = np.unique(np.rec.fromarrays([row_of, chunk.hashes(fold_case=True)], names="row,hash"))
+    distinct = np.bincount(words.row.astype(np.int64), minlength=chunk.rows)
+    return (chunk.count(LOUD[chunk.data]) / np.maximum(np.diff(chunk.offsets), 1),
+            1 - distinct / np.maximum(np.diff(chunk.bounds), 1))
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 12) -> np.ndarray:
     """Weights of a ridge logistic model by Newton steps; the last one is the intercept."""
     x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float64)
@@ -155,17 +169,17 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Chai
                 part = batch.slice(chunk.first_row, chunk.rows)
                 bits = np.packbits(present(chunk, features).astype(bool), axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array([b.tobytes() for b in bits], pa.binary())],
-                    ["doc_id", "toxic", "bits"])
+                    [part.column(0), part.column(2), pa.array([b.tobytes() for b in bits], pa.binary()),
+                     *map(pa.array, tones(chunk))], ["doc_id", "toxic", "bits", "loud", "repetitive"])
 
     known = sample.select(F.col("doc_id").cast("long"), "text", "toxic").mapInArrow(
-        extract, "doc_id long, toxic int, bits binary").toPandas().sort_values(["doc_id", "toxic"])
+        extract, "doc_id long, toxic int, bits binary, loud double, repetitive double").toPandas().sort_values(
+        ["doc_id", "toxic", "loud", "repetitive"])
     packed = np.frombuffer(b"".join(known["bits"]), dtype=np.uint8).reshape(len(known), -1)
     x = np.unpackbits(packed, axis=1)[:, :len(features)].astype(np.float32)
-    toxic = known["toxic"].to_numpy().astype(np.float64)
-    hits = x.sum(axis=1)
-    levels = np.quantile(hits[toxic == 1], [0.5, 0.8])
-    return fit_chain(features, x, [toxic, *[toxic * (hits >= level) for level in levels]], np.arange(len(x)) % FOLDS)
+    marked = [(known[tone] > known[tone].quantile(MARKED_SHARE)).to_numpy() for tone in CATEGORIES[:-1]]
+    labelled_as = [y.astype(np.float64) for y in (*marked, known["toxic"].to_numpy())]
+    return fit_chain(features, x, labelled_as, np.arange(len(x)) % FOLDS)
 
 
 def scored(docs: DataFrame, chain: Chain | None) -> DataFrame:
@@ -192,7 +206,7 @@ def without_toxic(docs: DataFrame, chain: Chain | None) -> DataFrame:
         for batch in batches:
             for chunk in chunks(batch.column(text), LETTERS):
                 part = batch.slice(chunk.first_row, chunk.rows)
-                toxic = chain.scores(present(chunk, chain.features))[:, 0] >= THRESHOLD
+                toxic = chain.scores(present(chunk, chain.features))[:, -1] >= THRESHOLD
                 yield part.filter(pa.array(~toxic))
 
     return docs if chain is None else docs.mapInArrow(keep, docs.schema)

@@ -18,13 +18,10 @@ SLICE_ROWS = 8192
 GROUP_QUERIES = 4096
 
 
-def usable(vectors: DataFrame, id_column: str, vector_column: str, largest: float = float("inf")) -> DataFrame:
-    """``vec_id`` and ``vector`` of rows whose components are all finite and not NULL.
-
-    ``largest`` also leaves out vectors with a component of that magnitude or more.
-    """
+def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """``vec_id`` and ``vector`` of rows whose components are all finite and not NULL."""
     values = F.col(vector_column).cast("array<double>")
-    fits = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(largest)))
+    fits = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     return (vectors.select(F.col(id_column).cast("long").alias("vec_id"), values.alias("vector"))
             .where(F.col("vec_id").isNotNull() & fits & (F.size("vector") > 0)))
 

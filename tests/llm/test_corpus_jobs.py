@@ -255,6 +255,69 @@ def test_classifiers_are_accurate(spark, data_root, job, guess, label):
     assert sum(hits) / len(hits) > 0.95
 
 
+def test_toxicity_depends_on_the_earlier_categories(spark, data_root):
+    """Without the loud and repetitive texts' probabilities, the last model of the chain gives other scores."""
+    folder = os.path.join(data_root, "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    chain = toxicity.train(docs, labels)
+    deaf = toxicity.Chain(chain.features, (*[m * 0 - 30 for m in chain.models[:-1]], chain.models[-1]))
+    scores = lambda c: np.array([r.toxic for r in toxicity.scored(docs, c).orderBy("doc_id").collect()])
+    assert np.abs(scores(chain) - scores(deaf)).max() > 0.01
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch_dir):
+    """Columns named like the operators' own helpers, rows without an id, and made-up secrets."""
+    names = ["found", "holder", "blob_id", "id", "row_key", "copies", "copy", "row", "masked", "component_id", "kept", "start"]
+    rows = [(None if i == 3 else i, f"text number {i} " * 9 + "token: abcdef123456" * (i % 2), "a", 1, *range(i, i + len(names)))
+            for i in range(40)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int, "
+                                        + ", ".join(f"{name} long" for name in names)), "documents")
+    for stage in (lambda d: toxicity.without_toxic(d, None), near_duplicates.first_of_each,
+                  lambda d: secret_ledger.redacted(d, os.path.join(scratch_dir, "names-ledger")), mixing.repeated_documents):
+        out = stage(docs)
+        assert sorted(out.columns) == sorted(docs.columns)
+        for r in out.collect():
+            assert r.id is not None and [r[n] for n in names] == list(range(r.found, r.found + len(names)))
+            assert r.doc_id == (None if r.found == 3 else r.found)
+
+
+def test_rows_that_share_an_id_keep_their_own_passages(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(1, f"first {passage}"), (2, f"{passage} second"), (2, "short"), (2, f"other words {passage} end"), (None, passage), (1, passage)]
+    got = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed, r.kept) for r in got) == [
+        (0, 0, passage), (1, 0, f"first {passage}"), (1, 0, passage), (2, 0, "short"), (2, 60, "other words end"), (2, 60, "second")]
+
+
+def test_rows_without_an_id_are_linked_with_nothing(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    frame = spark.createDataFrame([(None, text), (None, text), (7, text), (9, text)], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_duplicates.near_duplicates(frame).collect())
+    assert got == [(0, 0, True), (0, 0, True), (7, 7, True), (9, 7, False)]
+
+
+def test_tiny_and_huge_vectors_take_part(spark):
+    tiny = spark.createDataFrame([(20, [5e-324, 0.0]), (1, [5e-324, 5e-324]), (2, [-1.0, 0.0]), (3, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    got = [(r.vec_id, r.score) for r in block_search.nearest(tiny).orderBy("rank").collect()]
+    assert got == [(3, 5e-324), (1, 0.0), (2, -5e-324)]
+    rows = [(50, [1.0, 2.0]), (1, [2.0 ** 20, 0.0]), (2, [3.0, 0.5]), (3, [-2.0 ** 30, 2.0 ** 31]), (4, [1e300, 0.0]), (100, [2.0 ** 19, 1.0])]
+    got = {}
+    for r in bit_sliced.top_scores(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    score = lambda a, b: max(-2 ** 63, min(2 ** 63 - 1, sum(int(x * 256) * int(y * 256) for x, y in zip(a, b))))
+    for query in (50, 100):
+        own = dict(rows)[query]
+        assert got[query] == sorted(((i, score(own, v)) for i, v in rows if i != query), key=lambda s: (-s[1], s[0]))[:5]
+
+
+def test_next_sharding_starts_from_the_stored_map(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    path = f"{scratch_dir}/slot-map"
+    first = {r.doc_id: r.shard for r in sharding.balanced_shards(spark, scratch_dir, path).collect()}
+    again = {r.doc_id: r.shard for r in sharding.balanced_shards(spark, scratch_dir, path).collect()}
+    assert first == again and sharding.SlotMap.latest(spark, path).version == 2
+
+
 def test_empty_tables_give_no_rows(no_docs, spark):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
     assert repeated_passages.without_repeats(no_docs).count() == 0
