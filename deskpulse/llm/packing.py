@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -31,7 +32,8 @@ from deskpulse.llm.tables import read, stored
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000   # pieces that one task packs together; more groups, not larger ones, for more data
-KNOWN_WORDS = 1_000_000   # words whose ids a worker remembers; it then starts afresh
+KNOWN_BYTES = 8 << 20   # that a worker spends on remembering words; it then starts afresh
+ENTRY_BYTES = 200       # of a remembered word besides its text and ids
 VOCABULARY = "byte_bpe_50k"
 #: The split pattern that belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,16 +65,24 @@ class WordEncoder:
     def __init__(self, folder: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.vocabulary = os.path.join(folder, f"{VOCABULARY}.json")
+        with open(self.vocabulary, encoding="utf-8") as described:
+            self.special = [token["content"] for token in json.load(described)["added_tokens"]]
         with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding(VOCABULARY, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
+
+    @functools.cached_property
+    def tokenizer(self):
+        """Loaded with the first text that needs it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.vocabulary)
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of words that each follow a space."""
@@ -83,6 +93,7 @@ class WordEncoder:
         data, start = ids.tobytes(), 0
         for word, cut in zip(words, cuts.tolist()):
             self.known[word] = data[start:cut]
+            self.known_bytes += ENTRY_BYTES + len(word) + cut - start
             start = cut
 
     def ids(self, text: str) -> bytes:
@@ -95,8 +106,9 @@ class WordEncoder:
             whole = self.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(whole, dtype="<u4").tobytes()
         if new:
-            if len(self.known) > KNOWN_WORDS:
+            if self.known_bytes > KNOWN_BYTES:
                 self.known.clear()
+                self.known_bytes = 0
                 new = set(parts)
             self._learn(list(new))
         head = np.array(self.fast.encode_ordinary(first), dtype="<u4").tobytes()
