@@ -189,7 +189,7 @@ def change_audit_rows(accepted: DataFrame) -> DataFrame:
 EVENT_COLUMNS = ["event", "source_id", "ticket_id", "event_at"]
 
 
-def _with_states(d: DataFrame) -> DataFrame:
+def with_states(d: DataFrame) -> DataFrame:
     """Agent and status just before each change, and priority just after it (one shared scan)."""
     d = with_previous_values(d, "ticket_id", change_order(), minute_chunk(F.col("changed_at")), [
         Tracked(F.col("sets_agent_id"), F.col("agent_id"), "_prev_agent"),
@@ -213,7 +213,7 @@ def change_event_context(accepted: DataFrame) -> DataFrame:
     set) and priority (after the change). Deletes end a ticket's sequence and
     set none of the tracked fields, so only updates and reassignments are scanned.
     """
-    d = _with_states(accepted.where(F.col("op").isin("update", "reassign")))
+    d = with_states(accepted.where(F.col("op").isin("update", "reassign")))
     op = F.col("op")
     assigned = F.col("agent_id").isNotNull() & (
         (op == "reassign")

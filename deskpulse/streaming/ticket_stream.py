@@ -1,53 +1,64 @@
-"""Structured Streaming jobs over the change feeds, with exactly-once effects across restarts.
+"""Structured Streaming jobs over the change feeds, with results that do not depend on the batches.
 
-The result does not depend on how the feed is cut into batches. A change may
-arrive later than newer changes of its ticket, or more than once. So each
+A change may arrive later than newer changes of its ticket, or more than once. So each
 micro-batch, under ``foreachBatch``,
 
-* adds its changes to a log;
-* gathers the whole logged history of the tickets it touches, and only of
-  those, and applies it to their rows of the initial ticket table with the
-  batch operators;
-* writes what comes out (ticket rows, rejects, audit rows, events, mails) as
-  that batch's version of these tickets into a fresh folder, and appends one
-  record to the commit log.
-
-Readers take each ticket's latest committed version, and tickets that no
-change ever touched from the initial table. After ``COMPACT_AFTER`` batches the
-latest versions are merged into one folder, which stands for all earlier ones.
-
-A batch that is replayed after a restart finds its commit record and does
-nothing, so outputs are published once. A crash between writing and committing
-leaves an unreferenced folder and no visible effect. Replayed changes fall
-together with their first copies in the history. Submissions are never revised,
-so replays of them are dropped by the stream itself, whose state lives in its checkpoint.
+* adds its changes to a log, which is partitioned by a hash of the ticket;
+* gathers the logged history of the tickets it touches, from their partitions only, and
+  works out anew what follows from it with the batch operators;
+* appends the outcome to ordinary Parquet tables as the tickets' latest version, and
+  last of all the list of the tickets touched.
+
+Readers take each ticket's latest listed version, found by an aggregate. A batch that is repeated after a
+stop adds a newer version of the same rows, so nothing is lost or counted twice,
+and one that stopped half-way is not listed. Submissions are never revised; the stream's own state drops their
+replays, and readers drop the copies of a repeated batch.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from deskpulse.operators import changes as ch
-from deskpulse.operators import intake, notifications
-from deskpulse.operators.sla import read_settings
+from deskpulse.operators import intake
 from deskpulse.schemas import NEW_TICKETS, TICKET_CHANGES
+from deskpulse.session import run_dir
 from deskpulse.sources.tables import DeskTables, materialise
 
-COMPACT_AFTER = 20  # batches
-COMMITS = "batch_id long, folder string, parts map<string,string>, compacted boolean"
-TOUCHED = StructType([StructField("ticket", LongType()), StructField("version", LongType())])
-LOG = "changes"
-CREATED_MAILS = "created_mails"
-REVISED = ("tickets", "rejected_changes", "audit_rows", "notification_events", "outbox")
+LOG_PARTS = 64
+TOUCHED = "ticket long, version struct<batch:bigint,started:bigint>"
+
+
+@dataclass(frozen=True)
+class History:
+    """The tickets that a batch touches: their rows in the initial table and all their checked changes."""
+
+    tickets: DataFrame
+    checked: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.checked.where("accepted")
+
+
+#: What follows from a ticket's history: rows, and their column with the ticket's id.
+Derived = Callable[[History], tuple[DataFrame, str]]
+
+TICKET_TABLES: dict[str, Derived] = {
+    "tickets": lambda h: (ch.fold_accepted(h.tickets, h.accepted), "id"),
+    "rejected_changes": lambda h: (h.checked.where(~F.col("accepted")).select("change_id", "ticket_id", "op", "reason"), "ticket_id"),
+    "audit_rows": lambda h: (ch.change_audit_rows(h.accepted), "resource_id"),
+    "notification_events": lambda h: (ch.change_events(h.accepted), "ticket_id"),
+}
 
 
-def stream_source(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
+def stream_source(spark: SparkSession, tables_dir: str, name: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over one table: its folder, or its single file via a name filter."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -60,189 +71,114 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str, schema: Struc
     return reader.parquet(path)
 
 
-class StreamState:
-    """Committed batch folders under ``root`` and the tables derived from them.
+def of_tickets(rows: DataFrame, column: str, tickets: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among the ``ticket`` values; NULL counts as a value."""
+    return rows.join(tickets.select(F.col("ticket").alias("_ticket")),
+                     F.col(column).eqNullSafe(F.col("_ticket")), "left_semi")
 
-    A commit record names the parts its folder holds, each with its schema.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.commits_path = f"{self.root}/commits"
+class TicketStream:
+    """Keeps the ``derived`` tables current under ``root`` as changes and submissions arrive."""
+
+    def __init__(self, tables: DeskTables, root: str, derived: dict[str, Derived]):
+        self.t, self.spark, self.root, self.derived = tables, tables.spark, root.rstrip("/"), derived
+        self.id_base = intake.high_water_mark(tables.tickets)
 
-    def commits(self) -> list[Row]:
-        """The last compaction, if any, and the commits after it, in order."""
+    def rows(self, name: str) -> DataFrame | None:
+        """All rows that batches have appended to a table, or None before the first ones."""
         try:
-            log = self.spark.read.schema(COMMITS).parquet(self.commits_path)
+            return self.spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []  # no commit yet
-        merged = log.where("compacted").agg(F.max("batch_id")).first()[0]
-        if merged is not None:
-            log = log.where((F.col("batch_id") > merged) | (F.col("compacted") & (F.col("batch_id") == merged)))
-        return sorted(log.collect(), key=lambda commit: commit.batch_id)
-
-    def committed(self, batch_id: int) -> bool:
-        return any(commit.batch_id >= batch_id for commit in self.commits())
-
-    def new_folder(self, batch_id: int) -> str:
-        return f"{self.root}/batches/batch={batch_id}-{uuid.uuid4().hex[:12]}"
-
-    def commit(self, batch_id: int, folder: str, parts: dict[str, DataFrame], compacted: bool = False) -> None:
-        """Write the parts into ``folder`` and publish them together."""
-        for name, rows in parts.items():
-            rows.write.parquet(f"{folder}/{name}")
-        schemas = {name: rows.schema.json() for name, rows in parts.items()}
-        self.spark.createDataFrame([(batch_id, folder, schemas, compacted)], COMMITS).coalesce(1) \
-            .write.mode("append").parquet(self.commits_path)
-
-    def part(self, name: str) -> DataFrame | None:
-        """All committed rows of a part, or None if no batch has written it."""
-        homes = [commit for commit in self.commits() if name in commit.parts]
-        if not homes:
             return None
-        schema = StructType.fromJson(json.loads(homes[-1].parts[name]))
-        return self.spark.read.schema(schema).parquet(*[f"{commit.folder}/{name}" for commit in homes])
 
     def versions(self) -> DataFrame:
         """The latest version of every ticket that was ever touched."""
-        touched = self.part("touched")
+        touched = self.rows("touched")
         touched = self.spark.createDataFrame([], TOUCHED) if touched is None else touched
         return touched.groupBy("ticket").agg(F.max("version").alias("version"))
 
     def latest(self, name: str) -> DataFrame | None:
-        """Rows of a revised part in their tickets' latest versions, with ``ticket`` and ``version``."""
-        rows = self.part(name)
+        """The rows of a derived table in their tickets' latest versions."""
+        rows = self.rows(name)
         if rows is None:
             return None
         last = self.versions().select(F.col("ticket").alias("_ticket"), F.col("version").alias("_version"))
         return rows.join(last, F.col("ticket").eqNullSafe(F.col("_ticket")) & (F.col("version") == F.col("_version")),
-                         "left_semi")
-
-    def compact(self, batch_id: int) -> None:
-        """Merge what is still current into one folder that stands for all commits up to ``batch_id``."""
-        parts = {name: self.latest(name) for name in REVISED}
-        parts |= {name: self.part(name) for name in (LOG, CREATED_MAILS, "accepted_submissions")}
-        parts["touched"] = self.versions()
-        self.commit(batch_id, self.new_folder(batch_id), {n: rows for n, rows in parts.items() if rows is not None},
-                    compacted=True)
+                         "left_semi").drop("ticket", "version")
 
-
-def of_tickets(rows: DataFrame, column: str, tickets: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is among the ``ticket`` values; NULL counts as a value."""
-    return rows.join(tickets.select(F.col("ticket").alias("_ticket")),
-                     F.col(column).eqNullSafe(F.col("_ticket")), "left_semi")
-
-
-class TicketChangeStream:
-    """Apply ticket changes (and optionally submissions) continuously, with an outbox."""
-
-    def __init__(self, tables: DeskTables, state_root: str, with_outbox: bool = False):
-        self.t = tables
-        self.spark = tables.spark
-        self.state = StreamState(self.spark, state_root)
-        settings = read_settings(tables.system_settings, ("email_enabled", "from_name"))
-        self.sends_mail = with_outbox and notifications.email_enabled(settings)
-        self.from_name = settings.get("from_name")
-        self.id_base = intake.high_water_mark(tables.tickets)
+    def untouched(self) -> DataFrame:
+        """The rows of the initial ticket table that no change was received for."""
+        return self.t.tickets.join(self.versions(), F.col("id") == F.col("ticket"), "left_anti")
 
     def snapshot(self) -> DataFrame:
         """The current ticket table."""
-        changed = self.state.latest("tickets")
-        if changed is None:
-            return self.t.tickets
-        untouched = self.t.tickets.join(self.state.versions(), F.col("id") == F.col("ticket"), "left_anti")
-        return untouched.unionByName(changed.drop("ticket", "version"))
-
-    def rejects(self) -> DataFrame | None:
-        """The rejected changes received so far, with reasons."""
-        rows = self.state.latest("rejected_changes")
-        return rows if rows is None else rows.select("change_id", "ticket_id", "op", "reason")
-
-    def outbox(self) -> DataFrame:
-        """Every mail that follows from what was received so far."""
-        out = notifications.empty_outbox(self.spark)
-        for rows in (self.state.latest("outbox"), self.state.part(CREATED_MAILS)):
-            if rows is not None:
-                out = out.unionByName(rows.select(out.columns))
-        return out
+        changed = self.latest("tickets")
+        return self.t.tickets if changed is None else self.untouched().unionByName(changed)
+
+    def created(self) -> DataFrame:
+        """The accepted submissions received so far, as new tickets with their ``seq``."""
+        rows = self.rows("created")
+        return intake.new_tickets_from(self.t.new_tickets.limit(0), 0) if rows is None else rows.dropDuplicates(["seq"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.committed(batch_id):
-            return
-        folder = self.state.new_folder(batch_id)
-        batch = materialise(batch, f"{folder}/received")
+        scratch = run_dir(self.spark, "ticket-stream")
+        batch = materialise(batch, f"{scratch}/received")
         changes = batch.where(F.col("kind") == "change").select(*TICKET_CHANGES.fieldNames())
-        submissions = batch.where(F.col("kind") == "submission")
-        parts = {}
-        if not changes.isEmpty():
-            parts |= self._revised(changes, batch_id, folder)
+        submissions = batch.where(F.col("kind") == "submission").select(*NEW_TICKETS.fieldNames())
         if not submissions.isEmpty():
-            parts |= self._created(submissions.select(*NEW_TICKETS.fieldNames()), folder)
-        self.state.commit(batch_id, folder, parts)
-        if len(self.state.commits()) > COMPACT_AFTER:
-            self.state.compact(batch_id)
-
-    def _revised(self, changes: DataFrame, batch_id: int, folder: str) -> dict[str, DataFrame]:
-        """New versions of everything that follows from the touched tickets' changes."""
-        touched = materialise(changes.select(F.col("ticket_id").alias("ticket")).distinct(), f"{folder}/touched_tickets")
-        earlier = self.state.part(LOG)
-        history = changes if earlier is None else changes.unionByName(of_tickets(earlier, "ticket_id", touched))
-        history = materialise(history.distinct(), f"{folder}/history")
-        start = materialise(of_tickets(self.t.tickets, "id", touched), f"{folder}/initial_tickets")
+            checked = intake.check_submissions(submissions, self.t.users, self.t.categories, self.t.priorities)
+            self._append("created", intake.new_tickets_from(checked.where("accepted"), self.id_base))
+        if not changes.isEmpty():
+            self._revise(changes, batch_id, scratch)
+
+    def _append(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(f"{self.root}/{name}")
+
+    def _history(self, changes: DataFrame, touched: DataFrame) -> DataFrame:
+        """Log the changes and return all that is logged for the touched tickets."""
+        part = F.pmod(F.xxhash64("ticket_id"), F.lit(LOG_PARTS)).alias("part")
+        changes.select("*", part).write.mode("append").partitionBy("part").parquet(f"{self.root}/changes")
+        parts = [row.part for row in changes.select(part).distinct().collect()]  # at most LOG_PARTS numbers
+        logged = self.spark.read.parquet(f"{self.root}/changes").where(F.col("part").isin(parts))
+        return of_tickets(logged.select(*TICKET_CHANGES.fieldNames()), "ticket_id", touched).distinct()
+
+    def _revise(self, changes: DataFrame, batch_id: int, scratch: str) -> None:
+        """Append a new version of everything that follows from the touched tickets' changes."""
+        touched = materialise(changes.select(F.col("ticket_id").alias("ticket")).distinct(), f"{scratch}/touched")
+        history = materialise(self._history(changes, touched), f"{scratch}/history")
+        start = materialise(of_tickets(self.t.tickets, "id", touched), f"{scratch}/initial_tickets")
         checked = materialise(ch.check_changes(start, history, self.t.users, self.t.categories, self.t.priorities),
-                              f"{folder}/checked_changes")
-        accepted = checked.where("accepted")
-        context = materialise(ch.change_event_context(accepted), f"{folder}/event_context")
-        rows = {"tickets": (ch.fold_accepted(start, accepted), "id"),
-                "rejected_changes": (checked.where(~F.col("accepted"))
-                                     .select("change_id", "ticket_id", "op", "reason"), "ticket_id"),
-                "audit_rows": (ch.change_audit_rows(accepted), "resource_id"),
-                "notification_events": (context.select(*ch.EVENT_COLUMNS), "ticket_id")}
-        if self.sends_mail:
-            mails = context.withColumn("category", F.lit(None).cast("string"))
-            rows["outbox"] = (notifications.render_outbox(mails, self.t.users, self.from_name, keep=["ticket_id"]),
-                              "ticket_id")
-        parts = {name: part.withColumns({"ticket": F.col(ticket), "version": F.lit(batch_id).cast("long")})
-                 for name, (part, ticket) in rows.items()}
-        return parts | {LOG: changes, "touched": touched.withColumn("version", F.lit(batch_id).cast("long"))}
-
-    def _created(self, submissions: DataFrame, folder: str) -> dict[str, DataFrame]:
-        """The accepted submissions and their mails."""
-        checked = intake.check_submissions(submissions, self.t.users, self.t.categories, self.t.priorities)
-        created = materialise(intake.new_tickets_from(checked.where("accepted"), self.id_base), f"{folder}/created")
-        parts = {"accepted_submissions": created}
-        if self.sends_mail:
-            parts[CREATED_MAILS] = notifications.render_outbox(
-                notifications.created_context(created), self.t.users, self.from_name)
-        return parts
-
-
-def _tagged(df: DataFrame, kind: str, all_cols: list[tuple[str, str]]) -> DataFrame:
-    present = set(df.columns)
+                              f"{scratch}/checked_changes")
+        version = F.struct(F.lit(batch_id).cast("long").alias("batch"), F.lit(time.time_ns()).alias("started")).alias("version")
+        for name, derive in self.derived.items():
+            rows, ticket = derive(History(start, checked))
+            self._append(name, rows.select("*", F.col(ticket).alias("ticket"), version))
+        self._append("touched", touched.select("ticket", version))
+
+
+def tagged(df: DataFrame, kind: str) -> DataFrame:
+    """A feed's rows with their ``kind`` and the columns of both feeds, so that one stream can carry both."""
+    columns = {field.name: field.dataType for feed in (TICKET_CHANGES, NEW_TICKETS) for field in feed}
     return df.select(F.lit(kind).alias("kind"), *[
-        (F.col(c) if c in present else F.lit(None).cast(t)).alias(c) for c, t in all_cols])
+        (F.col(name) if name in df.columns else F.lit(None).cast(of_type)).alias(name) for name, of_type in columns.items()])
 
 
-def run_ticket_stream(tables: DeskTables, state_root: str, checkpoint: str,
-                      with_submissions: bool = False, with_outbox: bool = False,
-                      max_files_per_trigger: int | None = None) -> TicketChangeStream:
-    """Run the stream until every available file is consumed (``availableNow``); resumable."""
+def run_ticket_stream(tables: DeskTables, root: str, derived: dict[str, Derived] | None = None,
+                      with_submissions: bool = False, max_files_per_trigger: int | None = None) -> TicketStream:
+    """Run the stream until every available file is consumed (``availableNow``).
+
+    A run with the ``root`` of an earlier one goes on where that stopped.
+    """
     spark = tables.spark
-    job = TicketChangeStream(tables, state_root, with_outbox)
-    changes = stream_source(spark, tables.tables_dir, "ticket_changes", TICKET_CHANGES,
-                            max_files_per_trigger)
-    cols = [(f.name, f.dataType.simpleString()) for f in TICKET_CHANGES.fields] + [
-        (f.name, f.dataType.simpleString()) for f in NEW_TICKETS.fields
-        if f.name not in {c.name for c in TICKET_CHANGES.fields}]
-    source = _tagged(changes, "change", cols)
+    job = TicketStream(tables, f"{root}/tables", TICKET_TABLES if derived is None else derived)
+    source = tagged(stream_source(spark, tables.tables_dir, "ticket_changes", TICKET_CHANGES, max_files_per_trigger), "change")
     if with_submissions:
         subs = stream_source(spark, tables.tables_dir, "new_tickets", NEW_TICKETS, max_files_per_trigger)
-        source = source.unionByName(_tagged(subs.dropDuplicates(), "submission", cols))
+        source = source.unionByName(tagged(subs.dropDuplicates(), "submission"))
     query = (source.writeStream.foreachBatch(job.process)
-             .option("checkpointLocation", checkpoint)
+             .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return job

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.plans import change_jobs, stream_jobs
 from deskpulse.sources.tables import load_tables
-from deskpulse.streaming import ticket_stream
-from deskpulse.streaming.ticket_stream import run_ticket_stream
+from deskpulse.streaming.ticket_stream import run_ticket_stream, tagged
 from oracle import rows_of
 
 STATIC = ("tickets", "users", "categories", "priorities", "sla_settings", "system_settings",
@@ -61,19 +60,17 @@ def test_stream_equals_batch_with_restart(spark, small_dir, scratch_dir):
     # A replayed delivery: the first slice's rows arrive again in the last slice's folder.
     _place(parts, data, 2)
     tables = load_tables(spark, data)
-    run_ticket_stream(tables, f"{scratch_dir}/state", f"{scratch_dir}/ck", max_files_per_trigger=1)
+    run_ticket_stream(tables, f"{scratch_dir}/state", max_files_per_trigger=1)
     _place(parts, data, len(parts))
     _arrive(next(f"{parts[0]}/{f}" for f in os.listdir(parts[0]) if f.endswith(".parquet")),
             f"{data}/ticket_changes.parquet/replay-0.parquet", len(parts))
-    job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/state", f"{scratch_dir}/ck",
-                            max_files_per_trigger=1)
-    assert len(job.state.commits()) >= 4
+    job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/state", max_files_per_trigger=1)
+    assert job.rows("touched").select("version").distinct().count() >= 4
     assert rows_of(job.snapshot())[1] == rows_of(change_jobs.apply_ticket_updates(spark, small_dir))[1]
-    assert rows_of(job.rejects())[1] == rows_of(change_jobs.ticket_change_rejects(spark, small_dir))[1]
+    assert rows_of(job.latest("rejected_changes"))[1] == rows_of(change_jobs.ticket_change_rejects(spark, small_dir))[1]
 
 
-def test_late_changes_count_at_their_own_time(spark, small_dir, scratch_dir, monkeypatch):
-    monkeypatch.setattr(ticket_stream, "COMPACT_AFTER", 2)
+def test_late_changes_count_at_their_own_time(spark, small_dir, scratch_dir):
     data = f"{scratch_dir}/late"
     os.makedirs(f"{data}/ticket_changes.parquet", exist_ok=True)
     for name in STATIC:
@@ -83,12 +80,32 @@ def test_late_changes_count_at_their_own_time(spark, small_dir, scratch_dir, mon
         feed.where(F.pmod(F.xxhash64("change_id"), F.lit(4)) == i).coalesce(1).write.parquet(f"{scratch_dir}/late-{i}")
         src = next(f for f in os.listdir(f"{scratch_dir}/late-{i}") if f.endswith(".parquet"))
         _arrive(f"{scratch_dir}/late-{i}/{src}", f"{data}/ticket_changes.parquet/part-{i}.parquet", i)
-    job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/late-state", f"{scratch_dir}/late-ck",
-                            with_submissions=True, with_outbox=True, max_files_per_trigger=1)
-    assert any(commit.compacted for commit in job.state.commits())
+    job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/late-state", max_files_per_trigger=1)
     assert rows_of(job.snapshot())[1] == rows_of(change_jobs.apply_ticket_updates(spark, small_dir))[1]
-    assert rows_of(job.rejects())[1] == rows_of(change_jobs.ticket_change_rejects(spark, small_dir))[1]
-    assert rows_of(job.outbox())[1] == rows_of(change_jobs.notification_outbox(spark, small_dir))[1]
+    assert rows_of(job.latest("rejected_changes"))[1] == rows_of(change_jobs.ticket_change_rejects(spark, small_dir))[1]
+    outbox = stream_jobs.stream_notification_outbox(spark, data, f"{scratch_dir}/late-mails", max_files_per_trigger=1)
+    assert rows_of(outbox)[1] == rows_of(change_jobs.notification_outbox(spark, small_dir))[1]
+    for job in (stream_jobs.live_daily_counts, stream_jobs.breach_warnings):
+        cut = job(spark, data, f"{scratch_dir}/late-{job.__name__}", max_files_per_trigger=1)
+        assert rows_of(cut)[1] == rows_of(job(spark, small_dir))[1]
+
+
+def test_a_repeated_batch_changes_nothing(spark, small_dir, scratch_dir):
+    """A batch that ran before a stop runs again afterwards, and one that stopped half-way leaves no trace."""
+    t = load_tables(spark, small_dir)
+    job = run_ticket_stream(t, f"{scratch_dir}/repeat", with_submissions=True)
+    before, created = rows_of(job.snapshot())[1], job.created().count()
+    feed = tagged(t.ticket_changes, "change").unionByName(tagged(t.new_tickets, "submission"))
+    job.process(feed, 0)
+    assert rows_of(job.snapshot())[1] == before and job.created().count() == created
+
+    def stop(history):
+        raise RuntimeError("stopped")
+
+    job.derived = {**job.derived, "stopped": stop}
+    with pytest.raises(RuntimeError):
+        job.process(feed, 1)
+    assert rows_of(job.snapshot())[1] == before
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
@@ -117,8 +134,8 @@ def test_a_batch_writes_only_the_tickets_it_touches(spark, small_dir, scratch_di
     feed.coalesce(1).write.parquet(f"{scratch_dir}/one-feed")
     src = next(f for f in os.listdir(f"{scratch_dir}/one-feed") if f.endswith(".parquet"))
     _arrive(f"{scratch_dir}/one-feed/{src}", f"{data}/ticket_changes.parquet/part-0.parquet", 0)
-    job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/one-state", f"{scratch_dir}/one-ck")
-    assert {r["id"] for r in job.state.part("tickets").collect()} <= {42}
+    job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/one-state")
+    assert {r["id"] for r in job.rows("tickets").collect()} <= {42}
     snap = {r["id"]: r for r in job.snapshot().collect()}
     assert len(snap) == load_tables(spark, data).tickets.count()
 
@@ -136,7 +153,5 @@ def test_outbox_with_submission_only_batches(spark, small_dir, scratch_dir):
         subs.where(cond).coalesce(1).write.parquet(f"{scratch_dir}/subs-{i}")
         src = next(f for f in os.listdir(f"{scratch_dir}/subs-{i}") if f.endswith(".parquet"))
         _arrive(f"{scratch_dir}/subs-{i}/{src}", f"{data}/new_tickets.parquet/part-{i}.parquet", i)
-    job = run_ticket_stream(load_tables(spark, data), f"{scratch_dir}/subs-state", f"{scratch_dir}/subs-ck",
-                            with_submissions=True, with_outbox=True, max_files_per_trigger=1)
-    assert len(job.state.commits()) == 3
-    assert rows_of(job.outbox())[1] == rows_of(change_jobs.notification_outbox(spark, small_dir))[1]
+    outbox = stream_jobs.stream_notification_outbox(spark, data, f"{scratch_dir}/subs-state", max_files_per_trigger=1)
+    assert rows_of(outbox)[1] == rows_of(change_jobs.notification_outbox(spark, small_dir))[1]
