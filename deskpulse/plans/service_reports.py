@@ -1,17 +1,21 @@
-"""Management reports: SLA compliance and the backlog trend."""
+"""Management reports: SLA compliance, the backlog trend, resolution percentiles and common ticket paths."""
 
 from __future__ import annotations
 
+import math
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.timecols import in_range, ts_lit
-from deskpulse.operators import backlog, compliance, sla
+from deskpulse.operators import backlog, compliance, metrics, paths, percentiles, sla
+from deskpulse.operators.changes import ticket_versions
 from deskpulse.plans.change_jobs import TICKET_HISTORY_SQL, TICKET_INTAKE_SQL, accepted_intake, materialised_changes
 from deskpulse.plans.common import AS_OF, RANGE_END, RANGE_START
 from deskpulse.plans.sla_reports import RESOLUTION_SLA_STATUS_SQL
 from deskpulse.session import run_dir
-from deskpulse.sources.tables import load_tables
+from deskpulse.sources.tables import load_tables, materialise
 
 
 def sla_compliance_report(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END,
@@ -36,6 +40,24 @@ def daily_backlog(spark: SparkSession, tables_dir: str, first_day: str = "2024-0
     return backlog.daily_backlog(t.tickets, accepted, accepted_intake(t), first_day, last_day)
 
 
+def resolution_percentiles(spark: SparkSession, tables_dir: str, as_of: date = date(2024, 3, 20)) -> DataFrame:
+    """Median and 90th percentile of resolution hours per priority for each standard period.
+
+    Writes a summary per day and priority, from which any other range can be answered too.
+    """
+    t = load_tables(spark, tables_dir)
+    summaries = materialise(percentiles.daily_summaries(t.tickets), f"{run_dir(spark, 'resolution_percentiles')}/daily_summaries")
+    return percentiles.period_percentiles(summaries, metrics.preset_bounds(as_of))
+
+
+def common_ticket_paths(spark: SparkSession, tables_dir: str, least_share: float = 0.01) -> DataFrame:
+    """The status sequences that at least two tickets and ``least_share`` of all tickets go through."""
+    t, out = load_tables(spark, tables_dir), run_dir(spark, "common_ticket_paths")
+    accepted = materialised_changes(t, out).where("accepted")
+    least = max(2, math.ceil(round(least_share * t.tickets.count(), 6)))
+    return paths.common_paths(materialise(ticket_versions(t.tickets, accepted), f"{out}/versions"), least)
+
+
 SLA_COMPLIANCE_REPORT_SQL = f"""
 WITH t AS (
   SELECT t.*, d.resolution_due,

@@ -1,12 +1,15 @@
-"""Compliance and backlog figures on hand-made tickets, with the results written out."""
+"""Management reports on hand-made tickets with the results written out, and against plain counts."""
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 
-from deskpulse.operators import backlog, compliance, intake
+from deskpulse.operators import backlog, compliance, intake, metrics
 from deskpulse.operators.changes import check_changes
+from deskpulse.plans import change_jobs, service_reports
 from deskpulse.schemas import TABLE_SCHEMAS
+from deskpulse.sources.tables import load_tables
 
 
 def frame(spark, name, rows):
@@ -62,3 +65,37 @@ def test_backlog_by_hand(spark):
     assert got == {(1, "Open"): (2, 1), (1, None): (1, 1), (1, "Closed"): (1, 0),
                    (2, "Open"): (2, 0), (2, None): (2, 1),
                    (3, "Open"): (2, 1), (3, None): (2, 1), (4, "Open"): (2, 1), (4, None): (2, 1)}
+
+
+def test_percentiles_are_within_a_hundredth_in_rank(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    tickets = [(r.priority, r.resolved_at, (r.resolved_at - r.created_at).total_seconds() / 3600)
+               for r in load_tables(spark, tables).tickets.where("status in ('Resolved', 'Closed')").collect() if r.resolved_at and r.created_at]
+    periods = {name: (first, last) for name, first, last in metrics.preset_bounds(date(2024, 3, 20))}
+    got = {(r.preset, r.priority): r for r in service_reports.resolution_percentiles(spark, tables).collect()}
+    want = {}
+    for priority, resolved, hours in tickets:
+        for name, (first, last) in periods.items():
+            if first <= resolved.date() <= last:
+                want.setdefault((name, priority), []).append(hours)
+    assert got.keys() == want.keys()
+    for key, hours in want.items():
+        assert got[key].tickets == len(hours)
+        for share, value in ((0.5, got[key].median_hours), (0.9, got[key].p90_hours)):
+            assert sum(h < value - 1e-9 for h in hours) / len(hours) <= share + 0.01
+            assert sum(h <= value + 1e-9 for h in hours) / len(hours) >= share - 0.01
+
+
+def test_common_paths_match_a_count_of_every_sequence(spark, small_dir):
+    history = {}
+    for r in sorted(change_jobs.ticket_history(spark, small_dir).collect(), key=lambda r: (r.ticket_id, r.version)):
+        path = history.setdefault(r.ticket_id, [])
+        if not path or path[-1] != str(r.status):
+            path.append(str(r.status))
+    follows = Counter()
+    for path in history.values():
+        follows.update({tuple(path[i:j]) for i in range(len(path)) for j in range(i + 2, min(len(path), i + 12) + 1)})
+    for share in (0.01, 0.05):
+        least = max(2, share * len(history))
+        got = {r.path: (r.length, r.tickets) for r in service_reports.common_ticket_paths(spark, small_dir, share).collect()}
+        assert got == {" > ".join(p): (len(p), n) for p, n in follows.items() if n >= least}
