@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm.tables import read, stored
+from deskpulse.llm.tables import read, smaller_side, stored
 from deskpulse.llm.text_arrays import TextChunk, chunks, span_hasher
 
 PASSAGE_WORDS = 50
@@ -110,20 +110,28 @@ def window_rows(docs: DataFrame, runs: DataFrame) -> DataFrame:
     return with_runs(docs, runs, "inner").mapInArrow(extend, "doc_id long, text_key long, first int, window long")
 
 
+def joined(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the stored facts about their keys."""
+    return rows.join(smaller_side(facts, len(facts.columns) * facts.count()), keys)
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``first`` and ``windows``: runs of windows that also start in an earlier document."""
+    """``doc_id``, ``text_key``, ``first`` and ``windows``: runs of windows that also start in an earlier document.
+
+    What is known of a key is written before it is joined, so that the rows of a very common passage need not meet in one task.
+    """
     runs = stored(seeded(docs), "anchored-runs")
     shared = (runs.groupBy("anchor").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
               .where(F.col("earliest") < F.col("latest")).select("anchor"))
-    seeds = stored(runs.join(shared, "anchor"), "shared-anchors")
+    seeds = stored(joined(runs, stored(shared, "shared-anchor-keys"), ["anchor"]), "shared-anchors")
     owners = stored(seeds.groupBy("anchor", "surroundings").agg(F.min("doc_id").alias("owner")), "surroundings")
     differing = owners.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("differs"))
-    judged = stored(seeds.join(owners.join(differing, "anchor"), ["anchor", "surroundings"])
+    judged = stored(joined(seeds, stored(owners.join(differing, "anchor"), "judged-surroundings"), ["anchor", "surroundings"])
                     .where((F.col("owner") < F.col("doc_id")) | F.col("differs"))
                     .select(*ROW, "first", "windows", (F.col("owner") < F.col("doc_id")).alias("settled")), "judged-runs")
     windows = stored(window_rows(docs, judged.where(~F.col("settled"))), "differing-windows")
-    before = windows.groupBy("window").agg(F.min("doc_id").alias("owner"))
-    single = (windows.join(before, "window").where(F.col("owner") < F.col("doc_id"))
+    before = stored(windows.groupBy("window").agg(F.min("doc_id").alias("owner")), "window-owners")
+    single = (joined(windows, before, ["window"]).where(F.col("owner") < F.col("doc_id"))
               .select(*ROW, "first", F.lit(1).alias("windows")))
     return judged.where("settled").select(*ROW, "first", "windows").unionByName(single)
 
