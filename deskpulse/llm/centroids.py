@@ -40,7 +40,7 @@ BOUNDED = "vec_id long, vector array<int>, cluster int, taken int, distances arr
 def whole_vectors(vectors: DataFrame, dimensions: int = DIMENSIONS, steps: int = STEPS,
                   id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``vec_id`` and ``vector``, the components as whole numbers."""
-    whole = lambda x: F.floor(F.greatest(F.lit(-float(LARGEST)), F.least(F.lit(float(LARGEST)), x * steps))).cast("int")
+    whole = lambda x: F.floor(F.greatest(F.lit(-float(LARGEST)), F.least(F.lit(float(LARGEST)), x.cast("double") * steps))).cast("int")
     return (usable(vectors, id_column, vector_column).where(F.size("vector") == dimensions)
             .select("vec_id", F.transform("vector", whole).alias("vector")))
 

@@ -13,23 +13,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 SLICE_ROWS = 8192
 GROUP_QUERIES = 4096
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``vec_id`` and ``vector`` of rows whose components are all finite and not NULL."""
-    values = F.col(vector_column).cast("array<double>")
+    """``vec_id`` and ``vector`` of rows whose components are all finite and not NULL.
+
+    Single-precision vectors stay so, which halves what is moved; others become double.
+    """
+    values = F.col(vector_column)
+    if vectors.schema[vector_column].dataType != ArrayType(FloatType()):
+        values = values.cast("array<double>")
     fits = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     return (vectors.select(F.col(id_column).cast("long").alias("vec_id"), values.alias("vector"))
             .where(F.col("vec_id").isNotNull() & fits & (F.size("vector") > 0)))
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """A list column of equal lengths as a matrix."""
+    """A list column of equal lengths as a matrix; single precision becomes double."""
     lists = column.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    values = lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    return values.astype(np.float64) if values.dtype == np.float32 else values
 
 
 def best_of_tiles(vectors: DataFrame, is_query: Column, k: int, score_type: str,
