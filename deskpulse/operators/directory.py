@@ -12,6 +12,7 @@ from deskpulse.schemas import USER_COLUMNS
 
 DEFAULT_RESPONSE_HOURS = 24
 DEFAULT_RESOLUTION_HOURS = 48
+TOP_ROWS = 100_000  # log rows that a page and those before it may take in one task
 
 
 def user_search(users: DataFrame, pattern: str | None = None, role: str | None = None,
@@ -91,17 +92,21 @@ def activity_log_page(rows: DataFrame, limit: int | None = 10, offset: int | Non
 
     Only the first ``offset + limit`` rows in log order are needed, so they are
     taken as a top-k (each partition keeps that many rows) instead of sorting
-    the whole log; the total is a count. Without both limit and offset the
-    whole log is numbered.
+    the whole log; the total is a count. Beyond ``TOP_ROWS`` such rows, the log is
+    numbered by a distributed sort instead, so that no task gathers them. Without
+    both limit and offset the whole log is numbered.
     """
     total = rows.count()
     if limit is None or offset is None:
         return with_position(rows, _log_order()).withColumns({
             "total_rows": F.lit(total).cast("long"), "total_pages": F.lit(1).cast("long")})
     pages = -(-total // limit) if limit > 0 else 0
-    head = rows.orderBy(*_log_order()).limit(offset + limit)
-    # The window sees at most offset + limit rows: the page and the rows before it.
-    numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*_log_order())).cast("long"))
+    if offset + limit > TOP_ROWS:
+        numbered = with_position(rows, _log_order()).where(F.col("position") <= F.lit(offset + limit))
+    else:
+        head = rows.orderBy(*_log_order()).limit(offset + limit)
+        # The window sees at most TOP_ROWS rows: the page and the rows before it.
+        numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*_log_order())).cast("long"))
     return numbered.where(F.col("position") > F.lit(offset)).withColumns({
         "total_rows": F.lit(total).cast("long"), "total_pages": F.lit(pages).cast("long")})
 
