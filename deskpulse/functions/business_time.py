@@ -131,16 +131,23 @@ class BusinessCalendar:
     def _sums(self) -> list[int]:
         return [0, *accumulate(extra for _, extra in self.changed)]
 
-    def real_due(self, df: DataFrame, prefix: str, ts_col: str, hours: str, out: str) -> DataFrame:
-        """Add ``out``, the deadline in real time, for a calendar with changed days."""
-        b, q, t, n = (f"{prefix}_{name}" for name in ("b", "q", "t", "n"))
+    def real_elapsed(self, df: DataFrame, prefix: str, ts_col: str) -> DataFrame:
+        """Add ``<prefix>_q``, the business day that ``ts_col`` is in or before, and ``<prefix>_t``, the real working time before it."""
+        b, q = f"{prefix}_b", f"{prefix}_q"
         days = [day for day, _ in self.changed]
-        ends = [(day + 1) * self.length + total for day, total in zip(days, self._sums()[1:])]
         df = df.withColumn(q, F.expr(_floordiv(f"`{b}`", self.length)))
-        df = df.withColumn(t, F.expr(
+        return df.withColumn(f"{prefix}_t", F.expr(
             f"`{q}` * {self.length} + {self.extra(self.changed_before(f'`{q}`', days))} "
             f"+ CASE WHEN `{prefix}_open` THEN timestampdiff(MICROSECOND, {self.at(f'`{q}`', '0')}, `{ts_col}`) "
-            f"ELSE 0 END + CAST(`{hours}` AS BIGINT) * {MICROS_PER_HOUR}"))
+            f"ELSE 0 END"))
+
+    def real_due(self, df: DataFrame, prefix: str, ts_col: str, hours: str, out: str) -> DataFrame:
+        """Add ``out``, the deadline in real time, for a calendar with changed days."""
+        q, t, n = (f"{prefix}_{name}" for name in ("q", "t", "n"))
+        days = [day for day, _ in self.changed]
+        ends = [(day + 1) * self.length + total for day, total in zip(days, self._sums()[1:])]
+        df = self.real_elapsed(df, prefix, ts_col).withColumn(
+            t, F.expr(f"`{t}` + CAST(`{hours}` AS BIGINT) * {MICROS_PER_HOUR}"))
         df = df.withColumn(n, F.expr(self.changed_before(f"`{t}`", ends)))
         df = df.withColumn(t, F.expr(f"`{t}` - {self.extra(f'`{n}`')}"))
         # A lengthened day ends later than its usual length says.
@@ -202,3 +209,13 @@ def with_business_due(df: DataFrame, ts_col: str, outputs: dict[str, str], cal:
             f"THEN {cal.at(f'`{q}`', f'`{t}` - `{q}` * {cal.length}')} END"))
         df = df.drop(t, q)
     return _settle(df.drop(f"{p}_b", f"{p}_open"), list(outputs))
+
+
+def with_working_time(df: DataFrame, start_col: str, end_col: str, out: str, cal: BusinessCalendar) -> DataFrame:
+    """Add ``out``: the microseconds of working time from ``start_col`` to ``end_col``."""
+    begin, end = "_bt_begin", "_bt_end"
+    for prefix, ts_col in ((begin, start_col), (end, end_col)):
+        df = cal.elapsed(ts_col, prefix, df)
+        df = cal.real_elapsed(df, prefix, ts_col) if cal.changed else df.withColumn(f"{prefix}_t", F.col(f"{prefix}_b"))
+    helpers = [f"{prefix}_{name}" for prefix in (begin, end) for name in ("b", "q", "t", "open")]
+    return _settle(df.withColumn(out, F.col(f"{end}_t") - F.col(f"{begin}_t")).drop(*helpers), [out])

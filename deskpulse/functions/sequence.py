@@ -74,3 +74,20 @@ def with_previous_value(df: DataFrame, key: str, order: Column, chunk: Column, s
                         value: Column, out: str, inclusive: bool = False) -> DataFrame:
     """Single-value form of :func:`with_previous_values`."""
     return with_previous_values(df, key, order, chunk, [Tracked(sets, value, out, inclusive)])
+
+
+def with_earlier_sums(df: DataFrame, keys: list[str], order: Column, chunk: Column, sums: dict[str, str]) -> DataFrame:
+    """Add one column per ``{out: column}``: the column's sum over all earlier rows with the same keys.
+
+    Rows are summed within chunks and chunks within a key, so no task holds a whole busy key.
+    ``chunk`` must not decrease along ``order``.
+    """
+    d = df.withColumn("_sq_o", order).withColumn("_sq_c", chunk)
+    within = Window.partitionBy(*keys, "_sq_c").orderBy("_sq_o").rowsBetween(Window.unboundedPreceding, -1)
+    d = d.select("*", *[F.sum(value).over(within).alias(f"_sq_in_{out}") for out, value in sums.items()])
+    totals = d.groupBy(*keys, "_sq_c").agg(*[F.sum(value).alias(f"_sq_sum_{out}") for out, value in sums.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_sq_c").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*keys, "_sq_c", *[F.sum(f"_sq_sum_{out}").over(earlier).alias(f"_sq_k_{out}") for out in sums])
+    total = lambda out: F.coalesce(f"_sq_in_{out}", F.lit(0)) + F.coalesce(f"_sq_k_{out}", F.lit(0))
+    return (d.join(carried, [*keys, "_sq_c"], "left").withColumns({out: total(out) for out in sums})
+            .drop("_sq_o", "_sq_c", *[f"_sq_{part}_{out}" for out in sums for part in ("in", "k")]))

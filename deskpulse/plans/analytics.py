@@ -282,14 +282,14 @@ def open_age_histogram(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     return ageing.open_age_histogram(open_ticket_age(spark, tables_dir, as_of))
 
 
-_STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in STOP_WORDS)
+STOP_WORD_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in STOP_WORDS)
 TOP_KEYWORDS_SQL = f"""
 WITH w AS (
   SELECT unnest(regexp_extract_all(lower(title || ' ' || coalesce(description, '')), '[a-z]+'))
          AS keyword
   FROM tickets)
 SELECT keyword, count(*) AS count FROM w
-WHERE length(keyword) >= 3 AND keyword NOT IN ({_STOP_LIST})
+WHERE length(keyword) >= 3 AND keyword NOT IN ({STOP_WORD_LIST})
 GROUP BY keyword ORDER BY count DESC, keyword LIMIT 10
 """
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators import accounts, reference_data
+from deskpulse.operators import account_merge, accounts, reference_data
 from deskpulse.operators.intake import high_water_mark
 from deskpulse.session import run_dir
+from deskpulse.sources.published import publish
 from deskpulse.sources.tables import load_tables, materialise, write_appended
 
 
@@ -145,3 +146,35 @@ def upsert_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     system = upsert_system_settings(spark, tables_dir)
     return spark.createDataFrame([("sla_settings", sla.count()), ("system_settings", system.count())],
                                  "table string, rows bigint")
+
+
+def merge_duplicate_accounts(spark: SparkSession, tables_dir: str, published_dir: str | None = None) -> DataFrame:
+    """Merge customer accounts whose e-mail addresses differ only in case; all their references move to the account kept.
+
+    The new tables, with unchanged copies of the small ones, are published together as the last step.
+    """
+    t, out = load_tables(spark, tables_dir), run_dir(spark, "merge_duplicate_accounts")
+    merged = materialise(account_merge.duplicate_accounts(t.users), f"{out}/merged")
+    report = materialise(account_merge.merge_report(merged, t.tickets, t.activity_logs), f"{out}/report")
+    tables = {
+        "users": t.users.join(merged, t.users["id"] == merged["user_id"], "left_anti"),
+        "tickets": account_merge.redirected(t.tickets, merged, "customer_id", "agent_id"),
+        "activity_logs": account_merge.redirected(t.activity_logs, merged, "user_id"),
+        "system_settings": account_merge.redirected(t.system_settings, merged, "updated_by"),
+        "categories": t.categories, "priorities": t.priorities, "sla_settings": t.sla_settings,
+    }
+    for name, rows in tables.items():
+        _write(rows, f"{out}/tables/{name}.parquet")
+    publish(spark, published_dir or out, f"{out}/tables")
+    return report
+
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = """
+WITH g AS (
+  SELECT id AS user_id, first_value(id) OVER (PARTITION BY lower(email) ORDER BY status <> 'active', id) AS kept_id
+  FROM users WHERE role = 'customer' AND email IS NOT NULL)
+SELECT user_id, kept_id,
+       (SELECT count(*) FROM tickets t WHERE t.customer_id = g.user_id OR t.agent_id = g.user_id) AS tickets_moved,
+       (SELECT count(*) FROM activity_logs l WHERE l.user_id = g.user_id) AS logs_moved
+FROM g WHERE user_id <> kept_id
+"""

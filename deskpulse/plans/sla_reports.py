@@ -131,7 +131,7 @@ def dashboard_summary(spark: SparkSession, tables_dir: str, agent_id: int = 12,
 # working window of every local day as UTC intervals with running totals of
 # business time, finds each ticket's starting window by a range join, and
 # finds the window in which its hours run out.
-_SLA_CTE = """
+WORKING_WINDOWS_CTE = """
 WITH st AS (
   SELECT max(setting_value) FILTER (WHERE setting_key = 'sla_calculation_mode') AS mode_raw,
          max(setting_value) FILTER (WHERE setting_key = 'timezone') AS tz_raw,
@@ -160,7 +160,9 @@ day_list AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi A
 win AS (
   SELECT CAST(timezone(cal.tz, CAST(day AS TIMESTAMP) + to_minutes(cal.s)) AS TIMESTAMP) AS w_start,
          CAST(timezone(cal.tz, CAST(day AS TIMESTAMP) + to_minutes(cal.e)) AS TIMESTAMP) AS w_end
-  FROM day_list, cal WHERE list_contains(cal.days, isodow(day) - 1)),
+  FROM day_list, cal WHERE list_contains(cal.days, isodow(day) - 1))
+"""
+_SLA_CTE = WORKING_WINDOWS_CTE + """,
 run AS (
   SELECT w_start, w_end, date_diff('microsecond', w_start, w_end) AS len,
          CAST(sum(date_diff('microsecond', w_start, w_end)) OVER (ORDER BY w_start)
