@@ -218,7 +218,7 @@ def test_mix_reaches_its_targets(docs, texts):
     rows = mixing.mix_documents(docs).toPandas()
     assert dict(zip(rows.doc_id, rows["size"])) == {i: len(WORD.findall(t or "")) for i, t in enumerate(texts)}
     assert (rows.taken <= 3 * rows["size"]).all()
-    by_source = rows.groupby(rows.sources.map(lambda s: s[0]), dropna=False).agg({"taken": "sum", "target": "first"})
+    by_source = rows.groupby("source", dropna=False).agg({"taken": "sum", "target": "first"})
     assert (by_source.taken - by_source.target).abs().max() <= 1
 
 
@@ -230,7 +230,7 @@ def test_mix_repeats_rows_without_an_id(spark):
     docs = stored(spark.createDataFrame(rows, SCHEMA), "documents")
     want = {}
     for r in mixing.mix_documents(docs).collect():
-        want[r.sources[0], r.doc_id] = want.get((r.sources[0], r.doc_id), 0) + round(r.taken / r.size)
+        want[r.source, r.doc_id] = want.get((r.source, r.doc_id), 0) + round(r.taken / r.size)
     got = {}
     for r in mixing.repeated_documents(docs).collect():
         got[r.source, r.doc_id] = got.get((r.source, r.doc_id), 0) + 1
@@ -239,8 +239,30 @@ def test_mix_repeats_rows_without_an_id(spark):
 
 
 def test_flow_shares_overlapping_sources():
-    flow = mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 10, "b": 10})
-    assert flow == {(("a",), "a"): 10, (("a", "b"), "a"): 0, (("a", "b"), "b"): 10}
+    """What only one source holds is read once before a shared text is read twice."""
+    alone, shared = ("a",), ("a", "b")
+    flow = mixing.route({alone: {"a": 10}, shared: {"a": 5, "b": 5}}, {"a": 10, "b": 10})
+    assert flow == {(alone, "a"): 10, (shared, "a"): 0, (shared, "b"): 10}
+    # Twice as many words are wanted as there are, so both patterns are read twice; b can only take shared ones.
+    flow = mixing.route({shared: {"a": 5, "b": 5}, alone: {"a": 10}}, {"a": 25, "b": 15})
+    assert flow == {(shared, "a"): 5, (shared, "b"): 15, (alone, "a"): 20}
+
+
+def test_mix_reads_shared_texts_for_the_source_that_needs_them(spark):
+    """Sources a and b share some texts, and one text stands in every source."""
+    rows = [("a", f"only a {i}") for i in range(20)] + [("b", f"only b {i}") for i in range(4)]
+    rows += [(s, f"in both {i}") for i in range(6) for s in ("a", "b")] + [(s, "everywhere is this") for s in ("a", "b", "c", None)]
+    docs = stored(spark.createDataFrame([(i, text, "en", source, 1) for i, (source, text) in enumerate(rows)],
+                                        "doc_id long, text string, lang string, source string, n_chars long"), "documents")
+    got = mixing.mix_documents(docs).collect()
+    assert {(r.source, tuple(r.sources)) for r in got} == {
+        ("a", ("a",)), ("b", ("b",)), ("a", ("a", "b")), ("b", ("a", "b")), ("a", ()), ("b", ()), ("c", ()), (None, ())}
+    taken = lambda source, *sources: sum(r.taken for r in got if r.source == source and tuple(r.sources) == sources)
+    for source in ("a", "b", "c", None):
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1 and all(r.taken <= 3 * r.size for r in own)
+    # a's quota is filled from its own texts, so the shared ones are left to b.
+    assert taken("a", "a", "b") < taken("b", "a", "b")
 
 
 @pytest.mark.parametrize("job, guess, label", [(quality.quality_scores, "predicted", "quality"),
