@@ -23,7 +23,7 @@ from deskpulse.llm.vector_tiles import best_of_tiles, usable
 
 NEIGHBOURS = 20
 QUERY_SHARE = 20   # every row whose id is divisible by this is a query
-STRIP = 256        # queries whose products are held at once
+PRODUCTS = 1 << 21  # inner products held at once
 LEVELS = 127
 SMALLEST = 1e-300  # products below it may be rounded away, so they count as undecided
 
@@ -42,9 +42,9 @@ def nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     exact = np.float32 if dims * LEVELS ** 2 < 1 << 24 else np.float64
     codes, scale, weight = int8_codes(rows)
     codes = codes.astype(exact).T.copy()
-    found = []
-    for first in range(0, len(queries), STRIP):
-        strip, strip_ids = queries[first:first + STRIP], query_ids[first:first + STRIP]
+    found, at_once = [], max(1, PRODUCTS // len(ids))
+    for first in range(0, len(queries), at_once):
+        strip, strip_ids = queries[first:first + at_once], query_ids[first:first + at_once]
         q_codes, q_scale, q_weight = int8_codes(strip)
         unit = q_scale[:, None] * scale
         middle = (q_codes.astype(exact) @ codes) * unit

@@ -3,6 +3,7 @@
 Vectors are dealt by hash into slices and queries into groups; each pair of a slice
 and a group is one tile, small enough for a task. A tile returns its own best
 rows for each query, so what is merged afterwards is a few rows for each query and slice.
+The larger the tiles, the fewer copies of each vector are sent, so a tile holds as many vectors as memory allows.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-SLICE_ROWS = 8192
-GROUP_QUERIES = 4096
+TILE_VALUES = 1 << 20  # components of either side of a tile, 8 MB in double precision
+LEAST_ROWS = 1024      # rows of a slice when a small table is spread over all cores
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -48,8 +49,12 @@ def best_of_tiles(vectors: DataFrame, is_query: Column, k: int, score_type: str,
     rank by the smaller ``vec_id``. Vectors meet only vectors of their own length.
     """
     queries = vectors.where(is_query)
-    slices = vectors.count() // SLICE_ROWS + 1
-    groups = queries.count() // GROUP_QUERIES + 1
+    total = vectors.agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_query).alias("queries"),
+                        F.max(F.size("vector")).alias("dims")).first()
+    tile_rows = max(1, TILE_VALUES // (total.dims or 1))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    slices = max(total.rows // tile_rows, min(2 * cores, total.rows // LEAST_ROWS)) + 1
+    groups = total.queries // tile_rows + 1
     length = F.size("vector").alias("dims")
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt_rows = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(slices)).cast("int").alias("slice"),

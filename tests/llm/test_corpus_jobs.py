@@ -21,6 +21,7 @@ from deskpulse.llm import (
     secret_ledger,
     sharding,
     toxicity,
+    vector_tiles,
 )
 from deskpulse.llm.tables import stored
 
@@ -71,8 +72,11 @@ def vectors(spark):
     return spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), rows
 
 
+@pytest.mark.parametrize("tile_values", [vector_tiles.TILE_VALUES, 48])
 @pytest.mark.parametrize("search, share, k, steps", [(block_search.nearest, 20, 20, None), (bit_sliced.top_scores, 50, 5, 256)])
-def test_search_finds_the_true_best(spark, search, share, k, steps):
+def test_search_finds_the_true_best(spark, monkeypatch, search, share, k, steps, tile_values):
+    """In one tile, and merged from many small ones."""
+    monkeypatch.setattr(vector_tiles, "TILE_VALUES", tile_values)
     frame, rows = vectors(spark)
     ids, values = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
     if steps:
