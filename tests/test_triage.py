@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from deskpulse.functions.business_time import BusinessCalendar
@@ -90,7 +91,7 @@ def test_working_time_across_a_clock_change(spark):
 
 def test_similar_tickets_in_several_tiles(spark, monkeypatch):
     """Many small tiles give the same rows as comparing every pair of word sets."""
-    for name, value in (("SLICE_TICKETS", 16), ("GROUP_QUERIES", 8), ("STRIP", 3), ("WORDS_AT_ONCE", 5)):
+    for name, value in (("SLICE_TICKETS", 16), ("GROUP_QUERIES", 8), ("STRIP", 3), ("BLOCK", 4), ("BUCKETS", 5), ("PAIRS_AT_ONCE", 7)):
         monkeypatch.setattr(similar, name, value)
     rng = random.Random(4)
     text = lambda: " ".join(rng.choices(["printer", "login", "invoice", "export", "crash", "Printer", "the", "ox", "mobile", "sync"],
@@ -107,6 +108,35 @@ def test_similar_tickets_in_several_tiles(spark, monkeypatch):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_few_pairs_of_a_tile_are_compared_word_by_word(monkeypatch):
+    """The bounds rule out nearly all pairs and lose none of the best ones."""
+    rng = random.Random(5)
+    topics = [rng.sample(range(400), 18) for _ in range(40)]
+    sets = [sorted({*rng.sample(rng.choice(topics), 12), *rng.sample(range(400), 4)}) for _ in range(3300)]
+    new, old = sets[:300], sets[300:]
+    table = lambda key, rows: pa.table({key: pa.array(range(len(rows)), pa.int64()), "words": pa.array(rows, pa.list_(pa.int64()))})
+    compared = []
+
+    def counting(*args):
+        rate = exact(*args)
+        return lambda query, ticket: compared.append(len(query)) or rate(query, ticket)
+
+    exact = similar.similarities
+    monkeypatch.setattr(similar, "similarities", counting)
+    found = similar.most_similar_in_tile(table("seq", new).append_column("least", pa.array([0.0] * len(new))), table("ticket_id", old), 3)
+    want = set()
+    for seq, words in enumerate(map(set, new)):
+        rated = sorted((-len(words.intersection(o)) / len(words.union(o)), i) for i, o in enumerate(old))
+        want |= {(seq, i, -s) for s, i in rated[:3]}
+    assert {tuple(r.values()) for r in found.to_pylist()} == want
+    assert sum(compared) < 0.05 * len(new) * len(old)
+
+
+def test_slices_hold_few_sizes(monkeypatch):
+    monkeypatch.setattr(similar, "SLICE_TICKETS", 10)
+    assert similar.slices_by_size([(5, 4), (2, 3), (3, 7), (7, 25), (8, 1)]) == [(2, 0, 1), (3, 0, 1), (5, 1, 1), (7, 2, 3), (8, 5, 1)]
+
+
 def chances(df):
     return {r.id: r for r in df.collect()}
 
