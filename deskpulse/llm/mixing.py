@@ -1,7 +1,7 @@
 """Mix overlapping sources to target weights by a min-cost flow.
 
 A text may stand in several sources. Documents are summed by the set of sources that hold
-their text, so the flow works on a few totals, however many documents there are. Words flow from these
+their text, so the flow works on one total for each such set, however many documents share it. Words flow from these
 patterns to the sources' quotas, and each source takes its part from its own rows. Repeating text costs more with every repeat, so a second or third
 reading is used only where first readings cannot fill the quotas. Each pattern's words are
 then taken along a seeded order of its documents, and the same seed gives the
@@ -28,7 +28,6 @@ from deskpulse.llm.text_arrays import chunks
 
 WEIGHTS = (1, 2, 3)  # of the sources in order, repeating
 REPEATS = 3          # how often a document may be read at most
-EXACT_SOURCES = 2    # texts in more sources than this share one pattern, which bounds the number of patterns
 RINGS = 4096         # parts of a pattern's seeded order, each summed on its own
 SEED = 17
 
@@ -56,10 +55,9 @@ def with_word_counts(docs: DataFrame) -> DataFrame:
 
 
 def with_patterns(records: DataFrame) -> DataFrame:
-    """Add ``sources``, the sources that hold an equal text; it is empty for texts in more than a few."""
+    """Add ``sources``, all sources that hold an equal text."""
     held = records.groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct("source"))).alias("held"))
-    shared = stored(held.where(F.size("held") > 1).select(
-        "text_key", F.when(F.size("held") <= EXACT_SOURCES, F.col("held.source")).otherwise(F.array()).alias("sources")), "shared-texts")
+    shared = stored(held.where(F.size("held") > 1).select("text_key", F.col("held.source").alias("sources")), "shared-texts")
     return (records.join(smaller_side(shared, shared.count()), "text_key", "left")
             .withColumn("sources", F.coalesce("sources", F.array("source"))))
 
@@ -89,41 +87,51 @@ def route(patterns: dict[Pattern, dict[str | None, int]], quotas: dict[str | Non
     ``patterns`` gives the words that each source's own rows hold of a pattern; a source takes at most ``repeats``
     times as many. The cost depends only on how often a pattern was read before, by whichever source. So filling the
     quotas as far as they go with first readings, then adding second ones, and
-    so on, along augmenting paths, gives the cheapest flow.
+    so on, along augmenting paths, gives the cheapest flow. Paths are sought from source to source, of which there are
+    far fewer than patterns.
     """
     limit = {(p, s): repeats * words for p, held in patterns.items() for s, words in held.items()}
     flow = dict.fromkeys(limit, 0)
-    givers: dict[str | None, list[Pattern]] = {}
-    for p, s in flow:
-        givers.setdefault(s, []).append(p)
     room, need = dict.fromkeys(patterns, 0), dict(quotas)
+    # For two sources, patterns that may move words from the first to the second; some may no longer be able to.
+    movers: dict[str | None, dict[str | None, list[Pattern]]] = {}
+    stuck: set[str | None] = set()  # sources that no path leads on from; none ever will
+
+    def can_move(p: Pattern, a: str | None, b: str | None) -> bool:
+        return a != b and flow[p, a] > 0 and flow[p, b] < limit[p, b]
+
+    def change(p: Pattern, s: str | None, words: int) -> None:
+        flow[p, s] += words
+        for other in patterns[p]:
+            for a, b in ((s, other), (other, s)):
+                if can_move(p, a, b):
+                    movers.setdefault(a, {}).setdefault(b, []).append(p)
 
     def push(path: list[tuple[Pattern, str | None]]) -> None:
         given, taken_back = path[::2], path[1::2]
         words = min(room[path[0][0]], need[path[-1][1]], *(limit[arc] - flow[arc] for arc in given), *(flow[arc] for arc in taken_back))
         for arc in given:
-            flow[arc] += words
+            change(*arc, words)
         for arc in taken_back:
-            flow[arc] -= words
+            change(*arc, -words)
         room[path[0][0]] -= words
         need[path[-1][1]] -= words
 
     def path_from(start: Pattern) -> list[tuple[Pattern, str | None]] | None:
         """Arcs given to and, in between, taken back from a source, up to one that still needs words."""
-        waiting, seen, reached = deque([(start, [])]), {start}, set()
+        paths = {s: [(start, s)] for s in patterns[start] if s not in stuck and flow[start, s] < limit[start, s]}
+        waiting = deque(paths)
         while waiting:
-            pattern, path = waiting.popleft()
-            for source in patterns[pattern]:
-                if source in reached or flow[pattern, source] == limit[pattern, source]:
-                    continue
-                reached.add(source)
-                longer = [*path, (pattern, source)]
-                if need.get(source, 0) > 0:
-                    return longer
-                for other in givers[source]:
-                    if other not in seen and len(patterns[other]) > 1 and flow[other, source] > 0:
-                        seen.add(other)
-                        waiting.append((other, [*longer, (other, source)]))
+            source = waiting.popleft()
+            if need.get(source, 0) > 0:
+                return paths[source]
+            for other, able in movers.get(source, {}).items():
+                while able and not can_move(able[-1], source, other):
+                    able.pop()
+                if able and other not in paths and other not in stuck:
+                    paths[other] = [*paths[source], (able[-1], source), (able[-1], other)]
+                    waiting.append(other)
+        stuck.update(paths)
         return None
 
     for _ in range(repeats):

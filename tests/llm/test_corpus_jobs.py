@@ -259,8 +259,9 @@ def test_mix_reads_shared_texts_for_the_source_that_needs_them(spark):
     docs = stored(spark.createDataFrame([(i, text, "en", source, 1) for i, (source, text) in enumerate(rows)],
                                         "doc_id long, text string, lang string, source string, n_chars long"), "documents")
     got = mixing.mix_documents(docs).collect()
+    everywhere = (None, "a", "b", "c")
     assert {(r.source, tuple(r.sources)) for r in got} == {
-        ("a", ("a",)), ("b", ("b",)), ("a", ("a", "b")), ("b", ("a", "b")), ("a", ()), ("b", ()), ("c", ()), (None, ())}
+        ("a", ("a",)), ("b", ("b",)), ("a", ("a", "b")), ("b", ("a", "b")), *((source, everywhere) for source in everywhere)}
     taken = lambda source, *sources: sum(r.taken for r in got if r.source == source and tuple(r.sources) == sources)
     for source in ("a", "b", "c", None):
         own = [r for r in got if r.source == source]
@@ -269,6 +270,28 @@ def test_mix_reads_shared_texts_for_the_source_that_needs_them(spark):
     assert taken("a", "a", "b") < taken("b", "a", "b")
 
 
+def test_texts_in_many_sources_are_told_apart(spark):
+    """A text in a, b and c cannot fill the quota of d, which shares other texts with e and f."""
+    rows = [(s, "first shared text") for s in "abc"] + [(s, "second shared text") for s in "def"]
+    docs = stored(spark.createDataFrame([(i, text, "en", source, 1) for i, (source, text) in enumerate(rows)],
+                                        "doc_id long, text string, lang string, source string, n_chars long"), "documents")
+    got = mixing.mix_documents(docs).collect()
+    assert {r.source: "".join(r.sources) for r in got} == dict.fromkeys("abc", "abc") | dict.fromkeys("def", "def")
+    assert all(abs(r.taken - r.target) <= 1 for r in got)
+
+
+def test_flow_is_quick_for_many_patterns():
+    """Thousands of source sets that overlap are routed within their limits, up to every quota."""
+    pick, names = random.Random(3), [f"s{i:02}" for i in range(20)]
+    patterns = {tuple(sorted(pick.sample(names, pick.randint(1, 9)))): None for _ in range(6000)}
+    patterns = {p: {s: pick.randint(0, 50) for s in p} for p in patterns}
+    sizes = {s: sum(held.get(s, 0) for held in patterns.values()) for s in names}
+    quotas = {s: round(words) for s, words in mixing.target_words(sizes).items()}
+    flow = mixing.route(patterns, quotas)
+    assert all(0 <= words <= 3 * patterns[p][s] for (p, s), words in flow.items())
+    assert {s: sum(flow.get((p, s), 0) for p in patterns) for s in names} == quotas
+
+
 @pytest.mark.parametrize("job, guess, label", [(quality.quality_scores, "predicted", "quality"),
                                                 (toxicity.toxicity_scores, "is_toxic", "toxic")])
 def test_classifiers_are_accurate(spark, data_root, job, guess, label):
