@@ -95,7 +95,8 @@ def check_changes(tickets: DataFrame, changes: DataFrame, users: DataFrame,
     changes are rejected as ``deleted_ticket``.
     """
     c = distinct_changes(changes)
-    c = c.withColumns({f"sets_{f}": _sets(f) for f in PATCH_FIELDS})
+    # The flags say all that the list of names does, and are shorter to move.
+    c = c.withColumns({f"sets_{f}": _sets(f) for f in PATCH_FIELDS}).drop("set_fields")
     c = key_exists(c, "agent_id", users, "id", "agent_known", salt_by=["change_id"], keys_from=changes)
     c = _name_flag(c, "category", categories.where(~F.coalesce(F.col("archived"), F.lit(False))),
                    "category_known")
@@ -241,11 +242,11 @@ def ticket_versions(tickets: DataFrame, accepted: DataFrame) -> DataFrame:
     d = accepted.where(F.col("op").isin("update", "reassign")).join(
         tickets.select(F.col("id").alias("ticket_id"), F.col("category").alias("snap_category")), "ticket_id")
     d = with_previous_values(d, "ticket_id", change_order(), minute_chunk(F.col("changed_at")), [
-        Tracked(F.col(f"sets_{f}"), F.col(f), f"_{when}_{f}", inclusive=when == "after")
-        for f in PATCH_FIELDS for when in ("before", "after")])
+        Tracked(F.col(f"sets_{f}"), F.col(f), f"_before_{f}") for f in PATCH_FIELDS])
 
     def state(when: str, f: str) -> Column:
-        return F.when(F.col(f"_{when}_{f}").isNotNull(), F.col(f"_{when}_{f}.v")).otherwise(F.col(f"snap_{f}"))
+        before = F.when(F.col(f"_before_{f}").isNotNull(), F.col(f"_before_{f}.v")).otherwise(F.col(f"snap_{f}"))
+        return before if when == "before" else F.when(F.col(f"sets_{f}"), F.col(f)).otherwise(before)
 
     same = F.lit(True)
     for f in PATCH_FIELDS:

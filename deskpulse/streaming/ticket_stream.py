@@ -137,12 +137,12 @@ class TicketStream:
         rows.write.mode("append").parquet(f"{self.root}/{name}")
 
     def _history(self, changes: DataFrame, touched: DataFrame) -> DataFrame:
-        """Log the changes and return all that is logged for the touched tickets."""
+        """Log the changes and return all that is logged for the touched tickets, copies too."""
         part = F.pmod(F.xxhash64("ticket_id"), F.lit(LOG_PARTS)).alias("part")
         changes.select("*", part).write.mode("append").partitionBy("part").parquet(f"{self.root}/changes")
         parts = [row.part for row in changes.select(part).distinct().collect()]  # at most LOG_PARTS numbers
         logged = self.spark.read.parquet(f"{self.root}/changes").where(F.col("part").isin(parts))
-        return of_tickets(logged.select(*TICKET_CHANGES.fieldNames()), "ticket_id", touched).distinct()
+        return of_tickets(logged.select(*TICKET_CHANGES.fieldNames()), "ticket_id", touched)
 
     def _revise(self, changes: DataFrame, batch_id: int, scratch: str) -> None:
         """Append a new version of everything that follows from the touched tickets' changes."""
