@@ -44,7 +44,9 @@ def priority_chances(tickets: DataFrame) -> DataFrame:
     blank = spark.createDataFrame([(None, float(i), ["blank"], -1) for i in range(len(PRIORITIES))], rows.schema)
     out = run_dir(spark, "priority-model")
     rows = materialise(rows.unionByName(blank), f"{out}/signs")
-    counted = CountVectorizer(inputCol="signs", outputCol="features", binary=True, minDF=LEAST_SHARE, vocabSize=MOST_SIGNS).fit(rows)
+    # Given a number instead of a share, the vectorizer need not keep all words of all tickets in memory to count the tickets.
+    least = max(1.0, LEAST_SHARE * rows.count())
+    counted = CountVectorizer(inputCol="signs", outputCol="features", binary=True, minDF=least, vocabSize=MOST_SIGNS).fit(rows)
     rows = materialise(counted.transform(rows).drop("signs"), f"{out}/features")
     judged = []
     for fold in range(FOLDS):

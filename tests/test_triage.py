@@ -171,6 +171,16 @@ def test_title_words_that_decide_the_priority_are_found(spark):
     assert tuple(again[0])[1:5] == pytest.approx(tuple(first[0])[1:5], abs=1e-6)
 
 
+def test_signs_are_counted_without_keeping_all_words(spark, monkeypatch):
+    """A share as the least frequency would make the vectorizer hold every ticket's words in memory."""
+    asked = []
+    vectorizer = suggestions.CountVectorizer
+    monkeypatch.setattr(suggestions, "CountVectorizer", lambda **settings: asked.append(settings["minDF"]) or vectorizer(**settings))
+    rows = [{"id": i, "title": "a b"[i % 2 * 2:][:1], "description": "d", "customer_id": 1, "priority": "Low"} for i in range(396)]
+    suggestions.priority_chances(frame(spark, "tickets", rows))
+    assert asked == [pytest.approx(0.005 * 400)]
+
+
 def test_merged_accounts_are_gone_everywhere(spark, odd_dir, scratch_dir):
     report = reference_jobs.merge_duplicate_accounts(spark, odd_dir, published_dir=scratch_dir).collect()
     merged, kept = {r.user_id for r in report}, {r.kept_id for r in report}
