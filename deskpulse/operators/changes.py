@@ -17,20 +17,22 @@ ticket's first delete. So the plan is:
   joined once to the snapshot on its unique id.
 
 Hot tickets are pre-aggregated on the map side before any shuffle of
-per-ticket facts; the joins of per-change rows to per-ticket facts are left
-to adaptive execution, which splits oversized partitions.
+per-ticket facts. Changes are dealt out by ticket once, for the removal of
+copies and the join to the ticket's facts alike; a hot ticket's changes are
+dealt over several parts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.functions import sequence
 from deskpulse.functions.lookup import broadcast_if_small, key_exists
 from deskpulse.functions.ordering import with_position
-from deskpulse.functions.sequence import Tracked, minute_chunk, with_previous_values
+from deskpulse.functions.sequence import Tracked, with_chunks, with_previous_values
 from deskpulse.functions.text import shown
 from deskpulse.schemas import TERMINAL_STATUSES, TICKET_COLUMNS, TICKET_STATUSES
 
@@ -94,7 +96,12 @@ def check_changes(tickets: DataFrame, changes: DataFrame, users: DataFrame,
     ticket ids (column ``ticket_id``) removed by earlier batches; their
     changes are rejected as ``deleted_ticket``.
     """
-    c = distinct_changes(changes)
+    # Changes move once, to their ticket; a busy ticket's are dealt over several parts, each with a copy of its facts.
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(sequence.BUSY_ROWS)).alias("_parts")
+    busy = F.broadcast(changes.groupBy(F.col("ticket_id").alias("_busy_id")).agg(parts).where(F.col("_parts") > 1))
+    of_busy = F.col("ticket_id").eqNullSafe(F.col("_busy_id"))
+    part = F.pmod(F.xxhash64("change_id"), F.coalesce("_parts", F.lit(1))).alias("_part")
+    c = distinct_changes(changes.join(busy, of_busy, "left").select(*changes.columns, part).repartition("ticket_id", "_part"))
     # The flags say all that the list of names does, and are shorter to move.
     c = c.withColumns({f"sets_{f}": _sets(f) for f in PATCH_FIELDS}).drop("set_fields")
     c = key_exists(c, "agent_id", users, "id", "agent_known", salt_by=["change_id"], keys_from=changes)
@@ -117,7 +124,9 @@ def check_changes(tickets: DataFrame, changes: DataFrame, users: DataFrame,
         facts = facts.join(gone, "ticket_id", "full_outer")
     else:
         facts = facts.withColumn("_gone", F.lit(None).cast("boolean"))
-    c = c.join(facts, "ticket_id", "left")
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1)).alias("_part")
+    facts = facts.join(busy, of_busy, "left").select(*facts.columns, every_part)
+    c = c.join(facts, ["ticket_id", "_part"], "left").drop("_part")
     gone_before = F.coalesce(F.col("_gone"), F.lit(False))
 
     status_ok = ~F.col("sets_status") | F.col("status").isNull() | F.col("status").isin(TICKET_STATUSES)
@@ -192,7 +201,7 @@ EVENT_COLUMNS = ["event", "source_id", "ticket_id", "event_at"]
 
 def with_states(d: DataFrame) -> DataFrame:
     """Agent and status just before each change, and priority just after it (one shared scan)."""
-    d = with_previous_values(d, "ticket_id", change_order(), minute_chunk(F.col("changed_at")), [
+    d = with_previous_values(with_chunks(d, "ticket_id", F.col("changed_at")), "ticket_id", change_order(), [
         Tracked(F.col("sets_agent_id"), F.col("agent_id"), "_prev_agent"),
         Tracked(F.col("sets_status"), F.col("status"), "_prev_status"),
         Tracked(F.col("sets_priority"), F.col("priority"), "_prio_after", inclusive=True),
@@ -204,7 +213,7 @@ def with_states(d: DataFrame) -> DataFrame:
         .otherwise(F.col("snap_status")),
         "priority_after": F.when(F.col("_prio_after").isNotNull(), F.col("_prio_after.v"))
         .otherwise(F.col("snap_priority")),
-    }).drop("_prev_agent", "_prev_status", "_prio_after")
+    }).drop("_prev_agent", "_prev_status", "_prio_after", "_sq_c")
 
 
 def change_event_context(accepted: DataFrame) -> DataFrame:
@@ -234,33 +243,35 @@ def change_events(accepted: DataFrame) -> DataFrame:
     return change_event_context(accepted).select(*EVENT_COLUMNS)
 
 
+def _numbered_across_tasks(steps: DataFrame) -> DataFrame:
+    """Number each ticket's steps from one global sort, so that a busy ticket's may span several tasks."""
+    rows = with_position(steps, [F.col(c).asc_nulls_first() for c in ("ticket_id", "valid_from", "change_id")])
+    starts = rows.groupBy("ticket_id").agg(F.min("position").alias("start"))
+    following = rows.select("ticket_id", (F.col("position") - 1).alias("position"), F.col("valid_from").alias("valid_to"))
+    return (rows.join(following, ["ticket_id", "position"], "left").join(starts, "ticket_id")
+            .withColumn("version", F.col("position") - F.col("start") + 1).drop("position", "start"))
+
+
 def ticket_versions(tickets: DataFrame, accepted: DataFrame) -> DataFrame:
     """Every state a ticket went through: the snapshot row, then one version for each change that altered it.
 
-    Versions are numbered from one global sort, so a busy ticket's history may span several tasks.
+    The snapshot row opens a ticket's sequence and sets every field; a delete ends it.
     """
-    d = accepted.where(F.col("op").isin("update", "reassign")).join(
-        tickets.select(F.col("id").alias("ticket_id"), F.col("category").alias("snap_category")), "ticket_id")
-    d = with_previous_values(d, "ticket_id", change_order(), minute_chunk(F.col("changed_at")), [
-        Tracked(F.col(f"sets_{f}"), F.col(f), f"_before_{f}") for f in PATCH_FIELDS])
-
-    def state(when: str, f: str) -> Column:
-        before = F.when(F.col(f"_before_{f}").isNotNull(), F.col(f"_before_{f}.v")).otherwise(F.col(f"snap_{f}"))
-        return before if when == "before" else F.when(F.col(f"sets_{f}"), F.col(f)).otherwise(before)
-
-    same = F.lit(True)
+    first = tickets.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("ticket_id"), F.lit(None).cast("long").alias("change_id"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit("snapshot").alias("op"), *PATCH_FIELDS,
+        *[F.lit(True).alias(f"sets_{f}") for f in PATCH_FIELDS])
+    changes = accepted.withColumn("valid_from", F.col("changed_at")).select(first.columns)
+    rows = with_chunks(first.unionByName(changes), "ticket_id", F.col("valid_from"))
+    order = F.struct("valid_from", "change_id")
+    d = with_previous_values(rows, "ticket_id", order, [Tracked(F.col(f"sets_{f}"), F.col(f), f"_before_{f}") for f in PATCH_FIELDS])
+    same = F.col("op").isin("update", "reassign")
     for f in PATCH_FIELDS:
-        same = same & state("before", f).eqNullSafe(state("after", f))
-    altered = d.where(~same).select("ticket_id", *[state("after", f).alias(f) for f in PATCH_FIELDS], "change_id",
-                                    F.col("changed_at").alias("valid_from"))
-    first = tickets.select(F.col("id").alias("ticket_id"), *PATCH_FIELDS, F.lit(None).cast("long").alias("change_id"),
-                           F.lit(None).cast("timestamp_ntz").alias("valid_from"))
-    rows = with_position(first.unionByName(altered), [F.col(c).asc_nulls_first()
-                                                      for c in ("ticket_id", "valid_from", "change_id")])
-    starts = rows.groupBy("ticket_id").agg(F.min("position").alias("start"))
-    following = rows.select("ticket_id", (F.col("position") - 1).alias("position"), F.col("valid_from").alias("next_from"))
-    deleted = accepted.where(F.col("op") == "delete").select("ticket_id", F.col("changed_at").alias("deleted_at"))
-    return (rows.join(following, ["ticket_id", "position"], "left").join(starts, "ticket_id")
-            .join(deleted, "ticket_id", "left")
-            .select("ticket_id", (F.col("position") - F.col("start") + 1).alias("version"), *PATCH_FIELDS, "change_id",
-                    "valid_from", F.coalesce("next_from", "deleted_at").alias("valid_to")))
+        same = same & (~F.col(f"sets_{f}") | F.col(f).eqNullSafe(F.col(f"_before_{f}.v")))
+    state = [F.when(F.col(f"sets_{f}"), F.col(f)).otherwise(F.col(f"_before_{f}.v")).alias(f) for f in PATCH_FIELDS]
+    steps = d.where(~same).select("ticket_id", "_sq_c", "op", *state, "change_id", "valid_from")
+    sequence_of = Window.partitionBy("ticket_id", "_sq_c").orderBy(order)
+    numbered = steps.where(F.col("_sq_c").isNull()).withColumns({
+        "valid_to": F.lead("valid_from").over(sequence_of), "version": F.row_number().over(sequence_of).cast("long")})
+    return (numbered.unionByName(_numbered_across_tasks(steps.where(F.col("_sq_c").isNotNull()))).where(F.col("op") != "delete")
+            .select("ticket_id", "version", *PATCH_FIELDS, "change_id", "valid_from", "valid_to"))

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.sequence import minute_chunk, with_earlier_sums
+from deskpulse.functions.sequence import BEGINNING, with_chunks, with_earlier_sums
 from deskpulse.functions.timecols import ts_lit
 from deskpulse.schemas import TERMINAL_STATUSES
 
-BEGINNING = "0001-01-01 00:00:00"  # stands for "since before the history begins"
-
 
 def submission_context(submissions: DataFrame, versions: DataFrame, tickets: DataFrame) -> DataFrame:
     """Each submission with its customer's unfinished and finished tickets at that moment.
@@ -19,20 +17,24 @@ def submission_context(submissions: DataFrame, versions: DataFrame, tickets: Dat
     submission. The counts are running sums of these, so a customer's tickets never meet each other in a join.
     """
     finished = F.coalesce(F.col("status").isin(TERMINAL_STATUSES), F.lit(False))
-    moments = F.inline(F.array(
-        F.struct(F.coalesce("valid_from", ts_lit(BEGINNING)).alias("at"), F.lit(1).alias("step")),
-        F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("step"))))
-    steps = (versions.join(tickets.select(F.col("id").alias("ticket_id"), "customer_id"), "ticket_id")
-             .select("customer_id", "category", finished.alias("done"), moments).where(F.col("at").isNotNull())
-             .groupBy("customer_id", "category", "at")
-             .agg(F.sum(F.when(~F.col("done"), F.col("step")).otherwise(0)).alias("opened"),
-                  F.sum(F.when(F.col("done"), F.col("step")).otherwise(0)).alias("closed")))
+    owned = (versions.join(tickets.select(F.col("id").alias("ticket_id"), "customer_id"), "ticket_id")
+             .select("customer_id", "category", finished.alias("done"), "valid_from", "valid_to"))
+    step = lambda counts, by: F.when(counts, F.lit(by)).otherwise(0)
+    # States without a beginning are one sum for each customer and category, however many tickets there are.
+    initial = (owned.where(F.col("valid_from").isNull()).groupBy("customer_id", "category")
+               .agg(F.sum(step(~F.col("done"), 1)).alias("opened"), F.sum(step(F.col("done"), 1)).alias("closed"))
+               .withColumn("at", ts_lit(BEGINNING)))
+    moments = F.inline(F.array(F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("by")),
+                               F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("by"))))
+    steps = (owned.select("customer_id", "category", "done", moments).where(F.col("at").isNotNull())
+             .select("customer_id", "category", "at", step(~F.col("done"), F.col("by")).alias("opened"),
+                     step(F.col("done"), F.col("by")).alias("closed")))
     arrivals = submissions.select("customer_id", "category", F.col("submitted_at").alias("at"), F.lit(1).alias("opened"),
                                   F.lit(0).alias("closed"), "seq")
-    rows = steps.withColumn("seq", F.lit(None).cast("long")).unionByName(arrivals)
+    rows = steps.unionByName(initial).withColumn("seq", F.lit(None).cast("long")).unionByName(arrivals)
     # At the same moment, changes of tickets come before submissions.
     order = F.struct("at", F.col("seq").isNotNull().alias("arrives"), "seq")
-    rows = with_earlier_sums(rows, ["customer_id"], order, minute_chunk(F.col("at")),
-                             {"unfinished": "opened", "finished": "closed"})
-    rows = with_earlier_sums(rows, ["customer_id", "category"], order, minute_chunk(F.col("at")), {"same_category": "opened"})
+    rows = with_chunks(rows, "customer_id", F.col("at"))
+    rows = with_earlier_sums(rows, "customer_id", order, {"unfinished": "opened", "finished": "closed"})
+    rows = with_earlier_sums(rows, "customer_id", order, {"same_category": "opened"}, within=["category"])
     return rows.where(F.col("seq").isNotNull()).select("seq", "customer_id", "unfinished", "same_category", "finished")
