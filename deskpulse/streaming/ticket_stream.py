@@ -136,18 +136,21 @@ class TicketStream:
     def _append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.root}/{name}")
 
-    def _history(self, changes: DataFrame, touched: DataFrame) -> DataFrame:
-        """Log the changes and return all that is logged for the touched tickets, copies too."""
+    def _history(self, changes: DataFrame, touched: DataFrame, scratch: str) -> DataFrame:
+        """Log the changes and return them with all that was logged before for the touched tickets, copies too."""
         part = F.pmod(F.xxhash64("ticket_id"), F.lit(LOG_PARTS)).alias("part")
+        logged = self.rows("changes")
+        if logged is not None:
+            parts = [row.part for row in changes.select(part).distinct().collect()]  # at most LOG_PARTS numbers
+            earlier = logged.where(F.col("part").isin(parts)).select(*TICKET_CHANGES.fieldNames())
+            earlier = materialise(of_tickets(earlier, "ticket_id", touched), f"{scratch}/earlier_changes")
         changes.select("*", part).write.mode("append").partitionBy("part").parquet(f"{self.root}/changes")
-        parts = [row.part for row in changes.select(part).distinct().collect()]  # at most LOG_PARTS numbers
-        logged = self.spark.read.parquet(f"{self.root}/changes").where(F.col("part").isin(parts))
-        return of_tickets(logged.select(*TICKET_CHANGES.fieldNames()), "ticket_id", touched)
+        return changes if logged is None else changes.unionByName(earlier)
 
     def _revise(self, changes: DataFrame, batch_id: int, scratch: str) -> None:
         """Append a new version of everything that follows from the touched tickets' changes."""
         touched = materialise(changes.select(F.col("ticket_id").alias("ticket")).distinct(), f"{scratch}/touched")
-        history = materialise(self._history(changes, touched), f"{scratch}/history")
+        history = self._history(changes, touched, scratch)
         start = materialise(of_tickets(self.t.tickets, "id", touched), f"{scratch}/initial_tickets")
         checked = materialise(ch.check_changes(start, history, self.t.users, self.t.categories, self.t.priorities),
                               f"{scratch}/checked_changes")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.plans import change_jobs, stream_jobs
 from deskpulse.sources.tables import load_tables
+from deskpulse.streaming import ticket_stream
 from deskpulse.streaming.ticket_stream import run_ticket_stream, tagged
 from oracle import rows_of
 
@@ -155,3 +156,14 @@ def test_outbox_with_submission_only_batches(spark, small_dir, scratch_dir):
         _arrive(f"{scratch_dir}/subs-{i}/{src}", f"{data}/new_tickets.parquet/part-{i}.parquet", i)
     outbox = stream_jobs.stream_notification_outbox(spark, data, f"{scratch_dir}/subs-state", max_files_per_trigger=1)
     assert rows_of(outbox)[1] == rows_of(change_jobs.notification_outbox(spark, small_dir))[1]
+
+
+def test_new_changes_are_not_looked_up_in_the_log(spark, small_dir, scratch_dir, monkeypatch):
+    """Only what was logged before is matched with the touched tickets."""
+    matched, of_tickets = [], ticket_stream.of_tickets
+    monkeypatch.setattr(ticket_stream, "of_tickets", lambda rows, column, tickets: matched.append(column) or of_tickets(rows, column, tickets))
+    t = load_tables(spark, small_dir)
+    job = run_ticket_stream(t, f"{scratch_dir}/first")
+    assert "ticket_id" not in matched
+    job.process(tagged(t.ticket_changes.limit(5), "change"), 1)
+    assert "ticket_id" in matched
