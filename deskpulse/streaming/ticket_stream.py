@@ -151,7 +151,7 @@ class TicketStream:
         """Append a new version of everything that follows from the touched tickets' changes."""
         touched = materialise(changes.select(F.col("ticket_id").alias("ticket")).distinct(), f"{scratch}/touched")
         history = self._history(changes, touched, scratch)
-        start = materialise(of_tickets(self.t.tickets, "id", touched), f"{scratch}/initial_tickets")
+        start = of_tickets(self.t.tickets, "id", touched)  # not written: each use reads only the columns that it needs
         checked = materialise(ch.check_changes(start, history, self.t.users, self.t.categories, self.t.priorities),
                               f"{scratch}/checked_changes")
         version = F.struct(F.lit(batch_id).cast("long").alias("batch"), F.lit(time.time_ns()).alias("started")).alias("version")

@@ -167,3 +167,12 @@ def test_new_changes_are_not_looked_up_in_the_log(spark, small_dir, scratch_dir,
     assert "ticket_id" not in matched
     job.process(tagged(t.ticket_changes.limit(5), "change"), 1)
     assert "ticket_id" in matched
+
+
+def test_initial_tickets_are_not_copied(spark, small_dir, scratch_dir, monkeypatch):
+    """A batch reads the columns that it needs from the initial table and writes no copy of the touched tickets."""
+    written, materialise = [], ticket_stream.materialise
+    monkeypatch.setattr(ticket_stream, "materialise", lambda df, path: written.append(df.columns) or materialise(df, path))
+    job = run_ticket_stream(load_tables(spark, small_dir), f"{scratch_dir}/no-copy")
+    assert job.rows("tickets").count() and written
+    assert not any("resolved_at" in columns for columns in written)
